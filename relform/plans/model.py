@@ -71,25 +71,26 @@ def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Names are ``table.column`` or ``table.col1,col2``.  9 primary keys (NULL or
     repeated), 4 unique keys (rows with a NULL part exempt), 10 foreign keys (NULL
-    references exempt).
+    references exempt).  Constraints of tables absent from ``tables`` are skipped.
     """
+    present = [table for table in MODEL if table.name in tables]
     parts = []
-    for table in MODEL:
-        df = tables[table.name]
-        parts.append(count_primary_key(df, table.primary_key, f"{table.name}.{table.primary_key}"))
-    for table in MODEL:
+    for table in present:
+        parts.append(count_primary_key(tables[table.name], table.primary_key, f"{table.name}.{table.primary_key}"))
+    for table in present:
         if table.name in ("addresses", "categories"):
             for col in table.unique:
                 parts.append(count_unique(tables[table.name], [col], f"{table.name}.{col}"))
         elif table.unique:
             parts.append(count_unique(tables[table.name], table.unique, f"{table.name}.{','.join(table.unique)}"))
-    for table in MODEL:
+    for table in present:
         for fk in table.references:
-            parts.append(
-                count_foreign_key(
-                    tables[table.name], fk.column, tables[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
+            if fk.parent in tables:
+                parts.append(
+                    count_foreign_key(
+                        tables[table.name], fk.column, tables[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
+                    )
                 )
-            )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

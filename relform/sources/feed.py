@@ -135,19 +135,28 @@ def empty_feed(spark: SparkSession) -> DataFrame:
 def scan_feed(spark: SparkSession, directory: str) -> DataFrame:
     """Every Parquet drop file of ``directory`` as one typed, positioned feed.
 
-    Names starting with ``_`` or ``.`` are skipped, as Spark does.  Each file's
-    footer is checked for the 24 columns, and files are read in groups of equal
-    footer schema, so a column stored as long in one file and as double in another
-    is converted per group before the groups are unioned.  An empty folder gives an
-    empty feed.
+    Names starting with ``_`` or ``.`` are skipped, as Spark does.  An empty folder
+    gives an empty feed.
     """
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     try:
-        files = sorted(spark.read.parquet(directory).inputFiles())
+        files = spark.read.parquet(directory).inputFiles()
     except AnalysisException:
         return empty_feed(spark)
+    return scan_files(spark, files)
+
+
+def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The given drop files as one typed, positioned feed, ranked by file name.
+
+    Each file's footer is checked for the 24 columns, and files are read in groups of
+    equal footer schema, so a column stored as long in one file and as double in
+    another is converted per group before the groups are unioned.  Nanosecond
+    timestamps are read as longs and converted to microseconds.
+    """
+    files = sorted(set(files))
     if not files:
         return empty_feed(spark)
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     groups: dict[tuple, list[str]] = {}
     for f in files:
         schema = spark.read.parquet(f).schema
