@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import not_null_all, render
-from relform.operators.joins import join_small
+from relform.operators.joins import join_dimension
 
 
 class ConstraintViolation(RuntimeError):
@@ -72,10 +72,10 @@ def foreign_key_violations(
 
     Columns: ref_column, child_key, missing.  NULL references never violate.  The
     unmatched values are found on the aggregated references and then joined back to
-    the child rows, broadcasting them when few.
+    the child rows; Spark broadcasts them when their measured size is small.
     """
     missing = missing_references(child, column, parent, parent_key).select(column)
-    rows = join_small(child.select(child_key, column), missing, column, "left_semi")
+    rows = join_dimension(child.select(child_key, column), missing, column, "left_semi")
     return rows.select(
         F.lit(ref_name).alias("ref_column"),
         F.col(child_key).cast("long").alias("child_key"),

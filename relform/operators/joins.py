@@ -1,4 +1,13 @@
-"""Joins whose strategy depends on a measured size, not on a guess."""
+"""Joins whose strategy depends on a measured size, not on a guess.
+
+Most joins here are left to Spark: a side is broadcast only when its measured size
+(the Parquet files it reads, or under adaptive execution the shuffle output it
+produced) is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides
+shuffle on the key.  Spark's size estimates for aggregates and filters never fall
+below their input, so the bound holds.  :func:`join_small` adds an explicit row
+count where a side's size must be checked before planning, and :func:`join_local`
+broadcasts relations built on the driver, whose size is known.
+"""
 
 from __future__ import annotations
 
@@ -26,3 +35,14 @@ def join_small(
     if max_rows > 0 and small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact-sized frame with a dimension, leaving the strategy to Spark's
+    measured sizes (broadcast below the threshold, shuffle join above it)."""
+    return big.join(small, on, how)
+
+
+def join_local(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join with a relation built on the driver, whose size is known: always broadcast."""
+    return big.join(F.broadcast(small), on, how)

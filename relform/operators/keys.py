@@ -15,11 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relform.operators.joins import join_small
+from relform.operators.joins import join_local
 
 BUCKET_ROWS = 1 << 20
 
 
+MAX_BUCKETS_ON_DRIVER = 1_000_000
+"""Most bucket counts summed on the driver; beyond that the running sum is a
+distributed window over the counts and the offsets are joined with a shuffle."""
+
+
 def dense_ids(
     df: DataFrame,
     order: Sequence[str],
@@ -39,15 +44,26 @@ def dense_ids(
     keyed = df.withColumn(bucket, F.floor(F.col(fine) / F.lit(bucket_rows)))
     bucket_keys = [*coarse, bucket]
     counts = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
-    # A running sum over the bucket counts: one row per bucket, a small frame.
-    running = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = counts.select(
-        *bucket_keys, (F.sum("_n").over(running) - F.col("_n") + F.lit(start)).alias("_offset")
-    )
+    found = counts.limit(MAX_BUCKETS_ON_DRIVER + 1).collect()
+    if len(found) <= MAX_BUCKETS_ON_DRIVER:
+        # One row per bucket: the running sum is computed on the driver and the
+        # offsets are broadcast as a relation of known size.
+        rows, total = [], start
+        for r in sorted(found, key=lambda r: tuple(r[k] for k in bucket_keys)):
+            rows.append((*[r[k] for k in bucket_keys], total))
+            total += r["_n"]
+        types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
+        ddl = ", ".join(f"{k} {types[k]}" for k in bucket_keys) + ", _offset bigint"
+        offsets = df.sparkSession.createDataFrame(rows, ddl)
+        joined = join_local(keyed, offsets, bucket_keys)
+    else:
+        running = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        offsets = counts.select(
+            *bucket_keys, (F.sum("_n").over(running) - F.col("_n") + F.lit(start)).alias("_offset")
+        )
+        joined = keyed.join(offsets, bucket_keys)
     within = Window.partitionBy(*bucket_keys).orderBy(fine)
-    numbered = join_small(keyed, offsets, bucket_keys).withColumn(
-        id_col, (F.col("_offset") + F.row_number().over(within)).cast("long")
-    )
+    numbered = joined.withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
     return numbered.drop(bucket, "_offset")
 
 

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.operators.constraints import foreign_key_violations, primary_key_violations, unique_violations
-from relform.operators.joins import join_small
-from relform.plans.model import build, constraint_counts, model_plan
+from relform.operators.joins import join_dimension
+from relform.plans.model import DEPENDS, check_all, model_plan
 from relform.schema import MODEL, STATE_NAMES, TABLES
 from relform.sources.catalog import read_feed, read_state
+from relform.sources.snapshot import SnapshotStore
+from relform.sources.work import new_location
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -64,9 +66,17 @@ def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_first_load(spark: SparkSession, root: str) -> DataFrame:
-    """Violated constraints of the nine tables a first load would build from the feed."""
-    tables = build(model_plan(read_feed(spark, root)))
-    return constraint_counts(tables)
+    """Violated constraints of the nine tables a first load would build from the feed.
+
+    The tables are staged in a snapshot that is never committed, so nothing is
+    published whatever the audit finds; the checks then run on the staged tables.
+    """
+    store = SnapshotStore(spark, new_location(spark, "audit"))
+    sid = store.begin()
+    staged = store.stage(sid, model_plan(read_feed(spark, root)), DEPENDS)
+    broken, _ = check_all(staged)
+    store.reject(sid)
+    return spark.createDataFrame(broken, "constraint_name string, violations bigint")
 
 
 def rebuild_wide_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +105,12 @@ def rebuild_wide_order_lines(spark: SparkSession, root: str) -> DataFrame:
     categories = s["categories"].select("category_id", "category_name")
 
     wide = lines.join(orders, "order_id", "left")
-    wide = join_small(wide, users, "user_id", "left")
-    wide = join_small(wide, delivery_address, "address_id", "left")
-    wide = join_small(wide, stores, "store_id", "left")
-    wide = join_small(wide, store_address, "store_address_id", "left")
-    wide = join_small(wide, items, "item_id", "left")
-    wide = join_small(wide, categories, "category_id", "left")
+    wide = join_dimension(wide, users, "user_id", "left")
+    wide = join_dimension(wide, delivery_address, "address_id", "left")
+    wide = join_dimension(wide, stores, "store_id", "left")
+    wide = join_dimension(wide, store_address, "store_address_id", "left")
+    wide = join_dimension(wide, items, "item_id", "left")
+    wide = join_dimension(wide, categories, "category_id", "left")
     return wide.select(
         "order_item_id",
         "order_id",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from relform.functions.scalars import is_fractional, nan_to_null, to_whole_long
 from relform.schema import BATCH, FEED_COLUMNS, FILE_ROW, FLOAT_COLUMNS, ROW, SOURCE_FILE
 from relform.sources.catalog import FEED_TABLE, read_feed, table_path
-from relform.sources.feed import file_ranks, read_feed_table, with_positions
+from relform.sources.feed import read_feed_table, with_positions
 from relform.sources.work import new_location
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
@@ -38,7 +38,7 @@ def write_whole(df: DataFrame, path: str) -> DataFrame:
 def scan_feed_batches(spark: SparkSession, root: str) -> DataFrame:
     """Each feed row's drop file, row and the file's arrival rank ``src_batch``."""
     raw = _raw(spark, root).select(SOURCE_FILE, FILE_ROW)
-    return with_positions(raw, file_ranks(raw)).select(SOURCE_FILE, FILE_ROW, BATCH)
+    return with_positions(raw).select(SOURCE_FILE, FILE_ROW, BATCH)
 
 
 def conform_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.operators.constraints import (
-    assert_no_rows,
+    ConstraintViolation,
     count_foreign_key,
     count_primary_key,
     count_unique,
@@ -66,40 +67,71 @@ def build(plan: Plan) -> dict[str, DataFrame]:
     return built
 
 
-def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per violated constraint of the model: constraint_name, violations.
+def constraint_checks(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """One single-row frame per constraint of the model: constraint_name, violations.
 
     Names are ``table.column`` or ``table.col1,col2``.  9 primary keys (NULL or
     repeated), 4 unique keys (rows with a NULL part exempt), 10 foreign keys (NULL
     references exempt).  Constraints of tables absent from ``tables`` are skipped.
     """
     present = [table for table in MODEL if table.name in tables]
-    parts = []
+    checks = []
     for table in present:
-        parts.append(count_primary_key(tables[table.name], table.primary_key, f"{table.name}.{table.primary_key}"))
+        checks.append(count_primary_key(tables[table.name], table.primary_key, f"{table.name}.{table.primary_key}"))
     for table in present:
         if table.name in ("addresses", "categories"):
             for col in table.unique:
-                parts.append(count_unique(tables[table.name], [col], f"{table.name}.{col}"))
+                checks.append(count_unique(tables[table.name], [col], f"{table.name}.{col}"))
         elif table.unique:
-            parts.append(count_unique(tables[table.name], table.unique, f"{table.name}.{','.join(table.unique)}"))
+            checks.append(count_unique(tables[table.name], table.unique, f"{table.name}.{','.join(table.unique)}"))
     for table in present:
         for fk in table.references:
             if fk.parent in tables:
-                parts.append(
+                checks.append(
                     count_foreign_key(
                         tables[table.name], fk.column, tables[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
                     )
                 )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    return checks
+
+
+def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The violated constraints of ``tables`` as one frame: constraint_name, violations."""
+    checks = constraint_checks(tables)
+    out = checks[0]
+    for p in checks[1:]:
+        out = out.union(p)
     return out.where(F.col("violations") > 0).select("constraint_name", F.col("violations").cast("long"))
 
 
-def audit(tables: Mapping[str, DataFrame]) -> None:
-    """Fail when any of the 23 constraints is violated."""
-    assert_no_rows(constraint_counts(tables), "model constraint audit")
+DEPENDS = {"stores": ("addresses",), "items": ("categories",), "orders": ("addresses",)}
+"""Tables each load is built from; the others only need the feed and their state."""
+
+AUDIT_JOBS = 8
+"""Constraint checks run as this many concurrent small Spark jobs."""
+
+
+def check_all(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, int]], dict[str, int]]:
+    """Violated constraints as (name, violations) and the row count of each table.
+
+    Each check is a small aggregation job over written tables; they run
+    concurrently, which keeps each plan small instead of planning one union of all.
+    """
+    checks = constraint_checks(tables)
+    sizes = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in tables.items()}
+    with ThreadPoolExecutor(max_workers=AUDIT_JOBS) as pool:
+        found = list(pool.map(lambda df: df.first(), checks))
+        counts = dict(zip(sizes, pool.map(lambda df: df.first()["n"], sizes.values())))
+    return [(r["constraint_name"], int(r["violations"])) for r in found if r["violations"]], counts
+
+
+def audit(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Fail when any of the model's constraints is violated; else return row counts."""
+    broken, counts = check_all(tables)
+    if broken:
+        shown = "; ".join(f"{name}: {n}" for name, n in broken)
+        raise ConstraintViolation(f"model constraint audit failed: {shown}")
+    return counts
 
 
 def counts_frame(spark: SparkSession, counts: Mapping[str, int], names=TABLE_NAMES) -> DataFrame:
@@ -117,12 +149,12 @@ def normalize(
     """Build the nine tables from ``feed`` on an empty target and publish them as one
     snapshot, or nothing if a load or any constraint fails."""
     plan = model_plan(feed, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
-    return store.publish(plan, audit=audit, tag=json.dumps({"through": None}))
+    return store.publish(plan, audit=audit, tag=json.dumps({"through": None}), depends=DEPENDS)
 
 
-def seed(store: SnapshotStore, state: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Publish an existing model as the store's first snapshot."""
-    ordered = {name: state[name].select(*TABLES[name].columns) for name in TABLE_NAMES}
+def seed(store: SnapshotStore, state: Mapping[str, DataFrame], names=TABLE_NAMES) -> dict[str, int]:
+    """Publish an existing model (or the tables ``names`` of it) as a first snapshot."""
+    ordered = {name: state[name].select(*TABLES[name].columns) for name in names}
     return store.publish(ordered, tag=json.dumps({"through": None}))
 
 
@@ -173,5 +205,5 @@ def refresh(
         part = feed.where(F.col(SOURCE_FILE).isin(chunk))
         state = store.read(store.latest(), TABLE_NAMES)
         plan = model_plan(part, state, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
-        store.publish(plan, audit=audit, tag=json.dumps({"through": chunk[-1]}))
+        store.publish(plan, audit=audit, tag=json.dumps({"through": chunk[-1]}), depends=DEPENDS)
     return store.latest()["counts"]

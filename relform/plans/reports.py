@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from relform.functions.scalars import nan_to_null, to_whole_long
 from relform.operators.constraints import missing_references
-from relform.operators.joins import join_small
+from relform.operators.joins import join_dimension
 from relform.plans import tables as t
 from relform.schema import FILE_ROW, SOURCE_FILE
 from relform.sources.catalog import FEED_TABLE, read_feed, read_state, table_path
@@ -39,7 +39,7 @@ def store_address_changes(spark: SparkSession, root: str) -> DataFrame:
     feed_address = t.store_addresses(read_feed(spark, root)).withColumnRenamed("store_address", "feed_address")
     known = state["stores"].select("store_id", "store_address_id")
     names = state["addresses"].select(F.col("address_id").alias("store_address_id"), F.col("address").alias("old_address"))
-    old = join_small(known, names, "store_address_id", "left").select("store_id", "old_address")
+    old = join_dimension(known, names, "store_address_id", "left").select("store_id", "old_address")
     both = old.join(feed_address, "store_id", "inner")
     return both.where(~F.col("old_address").eqNullSafe(F.col("feed_address"))).select(
         "store_id", "old_address", "feed_address"
@@ -76,7 +76,7 @@ def resolve_order_address_ids(spark: SparkSession, root: str) -> DataFrame:
     ids = known.where(F.col("address").isNotNull()).select(
         F.col("address").alias("address_text"), "address_id"
     )
-    return join_small(raw, ids, "address_text", "inner").select(SOURCE_FILE, FILE_ROW, "order_id", "address_id")
+    return join_dimension(raw, ids, "address_text", "inner").select(SOURCE_FILE, FILE_ROW, "order_id", "address_id")
 
 
 _ORDER_TUPLE = [

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.operators.dedup import distinct_per_batch, first_arrivals, union_columns
-from relform.operators.joins import join_small
+from relform.operators.joins import join_dimension
 from relform.operators.keys import dense_ids, next_id
 from relform.operators.merge import (
     insert_if_absent,
@@ -113,7 +113,7 @@ def categories_table(feed: DataFrame, known: DataFrame | None = None) -> DataFra
 
 def _lookup(df: DataFrame, dictionary: DataFrame, text: str, value: str, id_col: str, out: str) -> DataFrame:
     ids = dictionary.where(F.col(value).isNotNull()).select(F.col(value).alias(text), F.col(id_col).alias(out))
-    return join_small(df, ids, text, "inner")
+    return join_dimension(df, ids, text, "inner")
 
 
 def store_addresses(feed: DataFrame) -> DataFrame:

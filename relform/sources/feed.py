@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relform.functions import scalars
-from relform.operators.joins import join_small
+from relform.operators.joins import join_local
 from relform.schema import BATCH, FEED_COLUMNS, FEED_TYPES, FILE_ROW, MONEY, ROW, SOURCE_FILE
 
 # Extra columns of the internal feed: money truncated toward zero from the raw value,
@@ -47,21 +47,43 @@ def require_columns(columns: Iterable[str], where: str) -> None:
         raise MissingColumnError(f"{where} lacks required feed columns: {', '.join(missing)}")
 
 
+MAX_FILES_ON_DRIVER = 1_000_000
+"""Most drop-file names ranked on the driver; a feed with more files is ranked and
+joined with a distributed window and a shuffle join instead."""
+
+
 def file_ranks(names: DataFrame) -> DataFrame:
+    return _file_ranks(names)[0]
+
+
+def _file_ranks(names: DataFrame) -> tuple[DataFrame, bool]:
     """``source_file`` -> ``src_batch``, the 0-based rank of the name in ascending order.
 
-    The input is reduced to distinct names first, so the single-partition ranking
-    window sees one row per drop file, never the rows of the feed.
+    Only the distinct names are computed: one row per drop file, a few bytes each,
+    never rows of the feed.  They are ranked on the driver and joined back as a
+    broadcast relation of known size; beyond ``MAX_FILES_ON_DRIVER`` files the
+    ranking stays distributed.
     """
+    spark = names.sparkSession
     distinct = names.select(SOURCE_FILE).distinct()
+    found = distinct.limit(MAX_FILES_ON_DRIVER + 1).collect()
+    if len(found) <= MAX_FILES_ON_DRIVER:
+        ordered = sorted(r[0] for r in found if r[0] is not None)
+        rows = [(name, i) for i, name in enumerate(ordered)]
+        return spark.createDataFrame(rows, f"{SOURCE_FILE} string, {BATCH} int"), True
     w = Window.orderBy(SOURCE_FILE)
-    return distinct.select(SOURCE_FILE, (F.dense_rank().over(w) - 1).cast("int").alias(BATCH))
+    return distinct.select(SOURCE_FILE, (F.dense_rank().over(w) - 1).cast("int").alias(BATCH)), False
+
 
+def with_positions(df: DataFrame, ranks: DataFrame | None = None, ranks_on_driver: bool = True) -> DataFrame:
+    """Add ``src_batch`` and ``src_row`` to rows carrying ``source_file`` and ``file_row``.
 
-def with_positions(df: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
-    """Add ``src_batch`` and ``src_row`` to rows carrying ``source_file`` and ``file_row``."""
-    ranks = file_ranks(df) if ranks is None else ranks
-    joined = join_small(df, ranks, SOURCE_FILE)
+    Ranks built on the driver are broadcast (their size is known); distributed ranks
+    of a feed with very many files are joined with a shuffle.
+    """
+    if ranks is None:
+        ranks, ranks_on_driver = _file_ranks(df)
+    joined = join_local(df, ranks, SOURCE_FILE) if ranks_on_driver else df.join(ranks, SOURCE_FILE)
     return joined.withColumn(ROW, F.col(FILE_ROW).cast("long"))
 
 
@@ -174,6 +196,7 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     typed = parts[0]
     for p in parts[1:]:
         typed = typed.unionByName(p)
-    names = spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in files], f"{SOURCE_FILE} string")
-    positioned = with_positions(typed, file_ranks(names))
+    names = sorted({f.rsplit("/", 1)[-1] for f in files})
+    ranks = spark.createDataFrame([(n, i) for i, n in enumerate(names)], f"{SOURCE_FILE} string, {BATCH} int")
+    positioned = with_positions(typed, ranks)
     return positioned.select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values())

@@ -17,7 +17,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +44,27 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        # Entries read once from storage plus those this process appended since; a
+        # store has one writing job at a time.
+        self._entries: list[dict] | None = None
 
     # -- log ---------------------------------------------------------------
     def _append(self, snapshot_id: str, status: str, tag: str = "", counts: Mapping[str, int] | None = None) -> None:
         at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         row = (snapshot_id, status, at, tag, json.dumps(dict(counts or {}), sort_keys=True))
+        entries = self.log()
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        entries.append(dict(zip(LOG_SCHEMA.fieldNames(), row)))
 
-    def log(self) -> list[dict]:
+    def log(self, reload: bool = False) -> list[dict]:
         """All log entries in the order they were written."""
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r.asDict() for r in rows), key=lambda r: (r["at"], r["status"] != STARTED))
+        if self._entries is None or reload:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._entries = sorted((r.asDict() for r in rows), key=lambda r: (r["at"], r["status"] != STARTED))
+        return self._entries
 
     def _status(self) -> dict[str, dict]:
         state: dict[str, dict] = {}
@@ -111,8 +119,11 @@ class SnapshotStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, snapshot_id: str, names, tag: str = "") -> dict[str, int]:
-        counts = {n: self.spark.read.parquet(self.path(snapshot_id, n)).count() for n in names}
+    def commit(self, snapshot_id: str, names, tag: str = "", counts: Mapping[str, int] | None = None) -> dict[str, int]:
+        """Mark a snapshot complete with its row counts (counted here if not given)."""
+        if counts is None:
+            counts = {n: self.spark.read.parquet(self.path(snapshot_id, n)).count() for n in names}
+        counts = {n: int(counts[n]) for n in names}
         self._append(snapshot_id, COMPLETE, tag, counts)
         return counts
 
@@ -122,26 +133,66 @@ class SnapshotStore:
     def publish(
         self,
         tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
-        audit: Callable[[Mapping[str, DataFrame]], None] | None = None,
+        audit: Callable[[Mapping[str, DataFrame]], Mapping[str, int] | None] | None = None,
         tag: str = "",
+        depends: Mapping[str, Sequence[str]] | None = None,
+        parallel: int = 4,
     ) -> dict[str, int]:
-        """Write ``tables`` in their order as one new snapshot and commit it.
+        """Write ``tables`` as one new snapshot and commit it.
 
         A value may be a function of the tables written so far, so that children are
-        built from their parents as read back.  ``audit`` runs on the written tables
-        and raises to stop the commit; on any failure the snapshot is rejected and the
-        previous one stays the latest.
+        built from their parents as read back; ``depends`` names the parents each
+        table is built from.  Tables whose parents are written go out together, up
+        to ``parallel`` concurrent Spark jobs.  ``audit`` runs on the written tables,
+        raises to stop the commit and may return the row counts it computed.  On any
+        failure the snapshot is rejected and the previous one stays the latest.
         """
         sid = self.begin(tag)
-        written: dict[str, DataFrame] = {}
         try:
-            for name, table in tables.items():
-                df = table(written) if callable(table) else table
-                written[name] = self.write(sid, name, df)
-            if audit is not None:
-                audit(written)
+            written = self.stage(sid, tables, depends, parallel)
+            counts = audit(written) if audit is not None else None
         except Exception:
             # A stopped process records nothing; only failures are logged as rejected.
             self.reject(sid, tag)
             raise
-        return self.commit(sid, list(written), tag)
+        return self.commit(sid, list(tables), tag, counts)
+
+    def stage(
+        self,
+        snapshot_id: str,
+        tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
+        depends: Mapping[str, Sequence[str]] | None = None,
+        parallel: int = 4,
+    ) -> dict[str, DataFrame]:
+        """Write the tables of an open snapshot, parents first, and return them as read
+        back.  Nothing is visible to readers until the snapshot is committed."""
+        written: dict[str, DataFrame] = {}
+
+        def one(name: str) -> DataFrame:
+            table = tables[name]
+            df = table(written) if callable(table) else table
+            return self.write(snapshot_id, name, df)
+
+        for layer in _layers(list(tables), depends or {}):
+            if parallel > 1 and len(layer) > 1:
+                with ThreadPoolExecutor(max_workers=min(parallel, len(layer))) as pool:
+                    done = dict(zip(layer, pool.map(one, layer)))
+            else:
+                done = {name: one(name) for name in layer}
+            written.update(done)
+        return {name: written[name] for name in tables}
+
+
+def _layers(names: list[str], depends: Mapping[str, Sequence[str]]) -> list[list[str]]:
+    """Names grouped so that every name comes after the names it depends on."""
+    placed: set[str] = set()
+    layers = []
+    pending = list(names)
+    while pending:
+        ready = [n for n in pending if all(d in placed or d not in names for d in depends.get(n, ()))]
+        if not ready:
+            raise ValueError(f"circular dependencies among {pending}")
+        layers.append(ready)
+        placed.update(ready)
+        pending = [n for n in pending if n not in placed]
+    return layers

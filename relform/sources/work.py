@@ -42,11 +42,13 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/relform/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into reliable storage and continue from there.
+def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and continue from
+    there.
 
-    Later actions read the checkpoint instead of recomputing the lineage, and a lost
-    executor does not force a recomputation from the source.
+    Later actions read the table instead of recomputing the lineage (with column
+    pruning), and a lost executor does not force a recomputation from the source.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_location(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
