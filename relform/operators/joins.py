@@ -46,3 +46,13 @@ def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "inner") ->
 def join_local(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join with a relation built on the driver, whose size is known: always broadcast."""
     return big.join(F.broadcast(small), on, how)
+
+
+def lookup_key(df: DataFrame, dictionary: DataFrame, text: str, value: str, id_col: str, out: str) -> DataFrame:
+    """Replace nothing, add the dictionary id of ``df.text`` as ``out``.
+
+    An inner equi-join on exact text: rows whose text is NULL or absent from the
+    dictionary drop out, and the dictionary's NULL rows never match.
+    """
+    ids = dictionary.where(F.col(value).isNotNull()).select(F.col(value).alias(text), F.col(id_col).alias(out))
+    return join_dimension(df, ids, text, "inner")

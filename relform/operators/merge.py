@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import any_null, not_null_all
-from relform.schema import BATCH, POS
+from relform.schema import BATCH, POS, ROW
 
 
 def position(order: Sequence[str] = POS) -> Column:
@@ -104,3 +104,58 @@ def insert_if_absent(target: DataFrame | None, entries: DataFrame, keys: Sequenc
 def split_on_null_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows whose key is complete, and rows with a NULL in some key part."""
     return df.where(not_null_all(list(keys))), df.where(any_null(list(keys)))
+
+
+def upsert_nullable_key(
+    target: DataFrame | None,
+    src: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    id_col: str,
+    start: int,
+    nulls_distinct: bool = True,
+    materialize=None,
+    number=None,
+) -> DataFrame:
+    """Upsert ``src`` rows (positioned) on a unique key whose parts may be NULL.
+
+    With ``nulls_distinct`` (how a database unique key treats NULL) a source row with
+    a NULL key part never matches and becomes a new row; complete keys merge with
+    the target and with each other, the latest position giving ``values``.  Without
+    it NULL parts compare equal: one row per key, and only the first target row of a
+    key (lowest ``id_col``) takes part while any other stays as it is.  Target rows
+    keep their ``id_col``; new rows get ids after ``start`` in order of their first
+    position through ``number(frame, id_col, start)``.
+    """
+    keys, values = list(keys), list(values)
+    cols = [id_col, *keys, *values]
+    src = src.select(*POS, *keys, *values, F.lit(None).cast("long").alias(id_col))
+    passthrough = None
+    if nulls_distinct:
+        merging, appended = split_on_null_key(src, keys)
+        if target is not None:
+            complete, passthrough = split_on_null_key(target, keys)
+            merging = merging.unionByName(_before_feed(complete, [*keys, *values, id_col]))
+    else:
+        merging, appended = src, None
+        if target is not None:
+            # A window partition groups NULL key parts together, as this variant wants.
+            first = Window.partitionBy(*keys).orderBy(id_col)
+            ranked = materialize(target.withColumn("_is_first", F.row_number().over(first) == 1))
+            passthrough = ranked.where(~F.col("_is_first")).select(*cols)
+            merging = merging.unionByName(
+                _before_feed(ranked.where(F.col("_is_first")), [*keys, *values, id_col])
+            )
+    merged = latest_per_key(merging, keys, values, keep_first=True, extra={id_col: F.max(id_col)})
+    if appended is not None:
+        merged = merged.unionByName(appended.select(merged.columns))
+    merged = materialize(merged)
+    kept = merged.where(F.col(id_col).isNotNull()).select(*cols)
+    new = number(merged.where(F.col(id_col).isNull()).drop(id_col), id_col, start).select(*cols)
+    out = kept.unionByName(new)
+    return out if passthrough is None else passthrough.select(*cols).unionByName(out)
+
+
+def _before_feed(known: DataFrame, cols: list[str]) -> DataFrame:
+    """Known rows positioned before every feed row."""
+    return known.select(F.lit(-1).cast("int").alias(BATCH), F.lit(-1).cast("long").alias(ROW), *cols)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relform.functions.frames import normalize_missing
 from relform.functions.scalars import is_fractional, nan_to_null, to_whole_long
 from relform.schema import BATCH, FEED_COLUMNS, FILE_ROW, FLOAT_COLUMNS, ROW, SOURCE_FILE
 from relform.sources.catalog import FEED_TABLE, read_feed, table_path
@@ -49,8 +50,8 @@ def conform_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_missing_values(spark: SparkSession, root: str) -> DataFrame:
     """The four float columns with NaN turned into NULL; all other values unchanged."""
-    raw = _raw(spark, root)
-    return raw.select(SOURCE_FILE, FILE_ROW, *[nan_to_null(F.col(c).cast("double")).alias(c) for c in FLOAT_COLUMNS])
+    raw = _raw(spark, root).select(SOURCE_FILE, FILE_ROW, *FLOAT_COLUMNS)
+    return normalize_missing(raw, FLOAT_COLUMNS)
 
 
 def replacement_ids_as_long(spark: SparkSession, root: str) -> DataFrame:

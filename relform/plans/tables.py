@@ -20,18 +20,19 @@ Winners are chosen by position ``(src_batch, src_row)``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from relform.operators.dedup import distinct_per_batch, first_arrivals, union_columns
-from relform.operators.joins import join_dimension
+from relform.functions.frames import project
+from relform.operators.joins import lookup_key
 from relform.operators.keys import dense_ids, next_id
 from relform.operators.merge import (
     insert_if_absent,
     latest_batch_value,
     latest_per_key,
     single_per_batch,
-    split_on_null_key,
+    upsert_nullable_key,
     upsert_rows,
 )
 from relform.schema import (
@@ -111,11 +112,6 @@ def categories_table(feed: DataFrame, known: DataFrame | None = None) -> DataFra
     return _dictionary(entries, [BATCH, ROW], "category_id", "category_name", known)
 
 
-def _lookup(df: DataFrame, dictionary: DataFrame, text: str, value: str, id_col: str, out: str) -> DataFrame:
-    ids = dictionary.where(F.col(value).isNotNull()).select(F.col(value).alias(text), F.col(id_col).alias(out))
-    return join_dimension(df, ids, text, "inner")
-
-
 def store_addresses(feed: DataFrame) -> DataFrame:
     """Per store, the address text of the latest file naming one (never NULL); two
     texts for one store in one file fail the job."""
@@ -127,7 +123,7 @@ def store_addresses(feed: DataFrame) -> DataFrame:
 def stores_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each store pointing at the id of its latest address text."""
     latest = store_addresses(feed)
-    updates = _lookup(latest, addresses, "store_address", "address", "address_id", "store_address_id")
+    updates = lookup_key(latest, addresses, "store_address", "address", "address_id", "store_address_id")
     return upsert_rows(known, updates.select(*STORES.columns), ["store_id"])
 
 
@@ -136,7 +132,7 @@ def items_table(feed: DataFrame, categories: DataFrame, known: DataFrame | None
     rows = feed.where(F.col("item_category").isNotNull())
     per_file = single_per_batch(rows, ["item_id"], ["item_title", "item_category"], "item")
     latest = latest_batch_value(per_file, ["item_id"], ["item_title", "item_category"])
-    updates = _lookup(latest, categories, "item_category", "category_name", "category_id", "category_id")
+    updates = lookup_key(latest, categories, "item_category", "category_name", "category_id", "category_id")
     return upsert_rows(known, updates.select(*ITEMS.columns), ["item_id"])
 
 
@@ -162,27 +158,20 @@ def order_headers(feed: DataFrame) -> DataFrame:
 def orders_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per order; a later file replaces all eight non-key columns."""
     headers = order_headers(feed)
-    updates = _lookup(headers, addresses, "address_text", "address", "address_id", "address_id")
+    updates = lookup_key(headers, addresses, "address_text", "address", "address_id", "address_id")
     return upsert_rows(known, updates.select(*ORDERS.columns), ["order_id"])
 
 
 LINE_VALUES = ["item_quantity", "item_price", "item_canceled_quantity", "item_replaced_id", "item_discount"]
 
 
-def _keyed_with_ids(merged: DataFrame, id_col: str, order: list[str], start: int, out_cols: list[str]) -> DataFrame:
-    """Rows of ``merged`` keep a known ``id_col``; the others get new ids by ``order``."""
-    merged = materialize(merged)
-    kept = merged.where(F.col(id_col).isNotNull()).select(*out_cols)
-    new = merged.where(F.col(id_col).isNull()).drop(id_col)
-    numbered = dense_ids(new, order, id_col, start).select(*out_cols)
-    return kept.unionByName(numbered)
-
-
 def order_items_table(feed: DataFrame, known: DataFrame | None = None, truncate_money: bool = True) -> DataFrame:
     """One row per (order, item): the latest feed row gives every value.
 
-    With ``truncate_money`` price and discount lose their fraction, toward zero.
-    Known lines keep their id; new keys are numbered by their first position.
+    No deduplication, so quantities of repeated lines are not summed.  With
+    ``truncate_money`` price and discount lose their fraction, toward zero.  Known
+    lines keep their id; new keys are numbered by their first position.  A line
+    with a NULL key part never matches, as under a database unique key.
     """
     price, discount = ("item_price", "item_discount")
     src = feed.select(
@@ -195,85 +184,67 @@ def order_items_table(feed: DataFrame, known: DataFrame | None = None, truncate_
         "item_canceled_quantity",
         "item_replaced_id",
         F.col(UNITS[discount] if truncate_money else discount).alias(discount),
-        F.lit(None).cast("long").alias("order_item_id"),
     )
-    keys = ["order_id", "item_id"]
-    start = 0
-    passthrough = None
-    if known is not None:
-        complete, passthrough = split_on_null_key(known, keys)
-        src = src.unionByName(_as_positioned(complete, [*keys, *LINE_VALUES, "order_item_id"]))
-        start = next_id(known, "order_item_id")
-    merged = latest_per_key(
-        src, keys, LINE_VALUES, keep_first=True, extra={"order_item_id": F.max("order_item_id")}
+    out = upsert_nullable_key(
+        known,
+        src,
+        ["order_id", "item_id"],
+        LINE_VALUES,
+        "order_item_id",
+        next_id(known, "order_item_id"),
+        materialize=materialize,
+        number=_number,
     )
-    out = _keyed_with_ids(merged, "order_item_id", list(POS), start, ORDER_ITEMS.columns)
-    return out if passthrough is None else passthrough.select(*ORDER_ITEMS.columns).unionByName(out)
+    return out.select(*ORDER_ITEMS.columns)
 
 
 DELIVERY_KEY = ["order_id", "driver_id", "started_at"]
 
+# Feed columns of a delivery attempt and their names in the model.
+ATTEMPT_COLUMNS = {
+    BATCH: BATCH,
+    ROW: ROW,
+    "order_id": "order_id",
+    "driver_id": "driver_id",
+    "delivery_started_at": "started_at",
+    "delivered_at": "finished_at",
+    "canceled_at": "cancelled_at",
+}
+
+
+def _attempts(feed: DataFrame) -> DataFrame:
+    return project(feed, ATTEMPT_COLUMNS)
+
 
 def delivery_tuples(feed: DataFrame) -> DataFrame:
     """Distinct delivery tuples per file at their first row, in model column names."""
-    attempts = feed.select(
-        BATCH,
-        ROW,
-        "order_id",
-        "driver_id",
-        F.col("delivery_started_at").alias("started_at"),
-        F.col("delivered_at").alias("finished_at"),
-        F.col("canceled_at").alias("cancelled_at"),
-    )
-    return distinct_per_batch(attempts, ["order_id", "driver_id", "started_at", "finished_at", "cancelled_at"])
+    return distinct_per_batch(_attempts(feed), ["order_id", "driver_id", "started_at", "finished_at", "cancelled_at"])
+
+
+def _number(df: DataFrame, id_col: str, start: int) -> DataFrame:
+    return dense_ids(df, list(POS), id_col, start)
 
 
 def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_distinct: bool = True) -> DataFrame:
     """One row per delivery attempt on the key (order_id, driver_id, started_at).
 
-    With ``nulls_distinct`` (a database unique key) a tuple with a NULL key part never
-    matches and becomes its own row in every file holding it; complete keys merge, the
-    latest tuple giving finished_at and cancelled_at.  Without it, NULL key parts
-    compare equal, every key gets one row, and the latest feed row wins.  Known rows
-    keep their ids; new rows are numbered by their first position.
+    With ``nulls_distinct`` (a database unique key) repeated tuples inside a file
+    count once at their first row; a tuple with a NULL key part never matches and
+    becomes its own row in every file holding it; complete keys merge, the latest
+    tuple giving finished_at and cancelled_at.  Without it, NULL key parts compare
+    equal, every key gets one row, and the latest feed row wins.  Known rows keep
+    their ids; new rows are numbered by their first position.
     """
-    values = ["finished_at", "cancelled_at"]
-    cols = DELIVERIES.columns
-    start = next_id(known, "delivery_id")
-    if nulls_distinct:
-        tuples = delivery_tuples(feed).withColumn("delivery_id", F.lit(None).cast("long"))
-        complete, incomplete = split_on_null_key(tuples, DELIVERY_KEY)
-        passthrough = None
-        if known is not None:
-            known_complete, passthrough = split_on_null_key(known, DELIVERY_KEY)
-            complete = complete.unionByName(_as_positioned(known_complete, [*DELIVERY_KEY, *values, "delivery_id"]))
-        merged = latest_per_key(
-            complete, DELIVERY_KEY, values, keep_first=True, extra={"delivery_id": F.max("delivery_id")}
-        )
-        rows = merged.unionByName(incomplete.select(merged.columns))
-        out = _keyed_with_ids(rows, "delivery_id", list(POS), start, cols)
-        return out if passthrough is None else passthrough.select(*cols).unionByName(out)
-    attempts = feed.select(
-        BATCH,
-        ROW,
-        "order_id",
-        "driver_id",
-        F.col("delivery_started_at").alias("started_at"),
-        F.col("delivered_at").alias("finished_at"),
-        F.col("canceled_at").alias("cancelled_at"),
-        F.lit(None).cast("long").alias("delivery_id"),
-    )
-    passthrough = None
-    if known is not None:
-        # Only the first known row of a key takes part in the merge; the others stay.
-        # A window partition groups NULL key parts together, as this variant wants.
-        by_key = Window.partitionBy(*DELIVERY_KEY).orderBy("delivery_id")
-        ranked = materialize(known.withColumn("_is_first", F.row_number().over(by_key) == 1))
-        passthrough = ranked.where(~F.col("_is_first")).select(*cols)
-        merging = ranked.where(F.col("_is_first")).select(*cols)
-        attempts = attempts.unionByName(_as_positioned(merging, [*DELIVERY_KEY, *values, "delivery_id"]))
-    merged = latest_per_key(
-        attempts, DELIVERY_KEY, values, keep_first=True, extra={"delivery_id": F.max("delivery_id")}
+    attempts = delivery_tuples(feed) if nulls_distinct else _attempts(feed)
+    out = upsert_nullable_key(
+        known,
+        attempts,
+        DELIVERY_KEY,
+        ["finished_at", "cancelled_at"],
+        "delivery_id",
+        next_id(known, "delivery_id"),
+        nulls_distinct=nulls_distinct,
+        materialize=materialize,
+        number=_number,
     )
-    out = _keyed_with_ids(merged, "delivery_id", list(POS), start, cols)
-    return out if passthrough is None else passthrough.unionByName(out)
+    return out.select(*DELIVERIES.columns)

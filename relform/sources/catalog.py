@@ -9,8 +9,8 @@ order items, ...).  Tables are conformed to the model schema when read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from relform.functions.frames import conform
 from relform.schema import STATE_NAMES, TABLES
 from relform.sources.feed import feed_from_table
 
@@ -32,8 +32,7 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
 
 def as_model(df: DataFrame, table: str) -> DataFrame:
     """``df`` with exactly the model table's columns and types."""
-    schema = TABLES[table].schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return conform(df, TABLES[table].schema)
 
 
 def read_state(spark: SparkSession, root: str, tables=None) -> dict[str, DataFrame]:
