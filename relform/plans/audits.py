@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from relform.operators.constraints import foreign_key_violations, primary_key_violations, unique_violations
 from relform.operators.joins import join_dimension
+from relform.plans import loads
 from relform.plans.model import DEPENDS, check_all, model_plan
 from relform.schema import MODEL, STATE_NAMES, TABLES
 from relform.sources.catalog import read_feed, read_state
@@ -188,3 +189,44 @@ LEFT JOIN known_stores s ON s.store_id = o.store_id
 LEFT JOIN known_addresses sa ON sa.address_id = s.store_address_id
 LEFT JOIN known_products p ON p.item_id = l.item_id
 LEFT JOIN known_categories c ON c.category_id = p.category_id"""
+
+
+def _first_load_audit_sql() -> str:
+    built = {
+        "users": loads.USERS_LOADED_SQL,
+        "drivers": loads.DRIVERS_LOADED_SQL,
+        "addresses": loads.ADDRESSES_LOADED_SQL,
+        "categories": loads.CATEGORIES_LOADED_SQL,
+        "stores": loads.STORES_LOADED_SQL,
+        "items": loads.ITEMS_LOADED_SQL,
+        "orders": loads.ORDERS_LOADED_SQL,
+        "order_items": loads.ORDER_ITEMS_LOADED_SQL,
+        "deliveries": loads.DELIVERIES_LOADED_SQL,
+    }
+    ctes = ",\n".join(f"t_{name} AS (SELECT * FROM ({sql}))" for name, sql in built.items())
+    checks = []
+    for t in MODEL:
+        k = t.primary_key
+        checks.append(
+            f"SELECT '{t.name}.{k}' AS constraint_name, sum(n) AS violations FROM "
+            f"(SELECT {k}, count(*) AS n FROM t_{t.name} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1)"
+        )
+    for t in MODEL:
+        groups = [[c] for c in t.unique] if t.name in ("addresses", "categories") else ([list(t.unique)] if t.unique else [])
+        for cols in groups:
+            present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+            checks.append(
+                f"SELECT '{t.name}.{','.join(cols)}', sum(n) FROM (SELECT count(*) AS n FROM t_{t.name} "
+                f"WHERE {present} GROUP BY {', '.join(cols)} HAVING count(*) > 1)"
+            )
+    for t in MODEL:
+        for fk in t.references:
+            checks.append(
+                f"SELECT '{t.name}.{fk.column}', count(*) FROM t_{t.name} c WHERE c.{fk.column} IS NOT NULL "
+                f"AND NOT EXISTS (SELECT 1 FROM t_{fk.parent} p WHERE p.{fk.parent_key} = c.{fk.column})"
+            )
+    union = "\nUNION ALL\n".join(checks)
+    return f"WITH {ctes}\nSELECT * FROM ({union}) WHERE violations > 0"
+
+
+FIRST_LOAD_AUDIT_SQL = _first_load_audit_sql()

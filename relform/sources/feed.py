@@ -17,6 +17,7 @@ turns the 24 columns into the model's types.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,6 +48,8 @@ def require_columns(columns: Iterable[str], where: str) -> None:
         raise MissingColumnError(f"{where} lacks required feed columns: {', '.join(missing)}")
 
 
+FOOTER_READERS = 16
+
 MAX_FILES_ON_DRIVER = 1_000_000
 """Most drop-file names ranked on the driver; a feed with more files is ranked and
 joined with a distributed window and a shuffle join instead."""
@@ -179,9 +182,11 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     if not files:
         return empty_feed(spark)
     spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    # Footers are small; reading many of them concurrently hides each read's latency.
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
     groups: dict[tuple, list[str]] = {}
-    for f in files:
-        schema = spark.read.parquet(f).schema
+    for f, schema in zip(files, schemas):
         require_columns(schema.fieldNames(), f)
         key = tuple((n, schema[n].dataType.simpleString()) for n in FEED_COLUMNS)
         groups.setdefault(key, []).append(f)

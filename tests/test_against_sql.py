@@ -47,6 +47,7 @@ PAIRS = [
     (audits.audit_unique_keys, audits.UNIQUE_KEY_AUDIT_SQL),
     (audits.audit_foreign_keys, audits.FOREIGN_KEY_AUDIT_SQL),
     (audits.rebuild_wide_order_lines, audits.WIDE_ORDER_LINES_SQL),
+    (audits.audit_first_load, audits.FIRST_LOAD_AUDIT_SQL),
     (jobs.first_load_model, jobs.FIRST_LOAD_COUNTS_SQL),
     (jobs.refresh_model, jobs.REFRESH_COUNTS_SQL),
     (jobs.publish_snapshot, jobs.SNAPSHOT_COUNTS_SQL),
