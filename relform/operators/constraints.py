@@ -84,9 +84,13 @@ def foreign_key_violations(
 
 
 def count_primary_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows that break a primary key: NULL keys and every row of a repeated key."""
-    v = primary_key_violations(df, key, name)
-    return v.agg(F.sum("row_count").alias("violations")).select(F.lit(name).alias("constraint_name"), "violations")
+    """Rows that break a primary key (NULL keys and every row of a repeated key), and
+    the table's row count from the same aggregation: constraint_name, violations, rows."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    bad = F.col(key).isNull() | (F.col("n") > 1)
+    return counts.agg(
+        F.sum(F.when(bad, F.col("n"))).alias("violations"), F.sum("n").alias("rows")
+    ).select(F.lit(name).alias("constraint_name"), "violations", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
 
 
 def count_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

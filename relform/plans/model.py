@@ -98,9 +98,9 @@ def constraint_checks(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
 def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The violated constraints of ``tables`` as one frame: constraint_name, violations."""
     checks = constraint_checks(tables)
-    out = checks[0]
+    out = checks[0].select("constraint_name", "violations")
     for p in checks[1:]:
-        out = out.union(p)
+        out = out.union(p.select("constraint_name", "violations"))
     return out.where(F.col("violations") > 0).select("constraint_name", F.col("violations").cast("long"))
 
 
@@ -118,10 +118,11 @@ def check_all(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, int]], d
     concurrently, which keeps each plan small instead of planning one union of all.
     """
     checks = constraint_checks(tables)
-    sizes = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in tables.items()}
     with ThreadPoolExecutor(max_workers=AUDIT_JOBS) as pool:
         found = list(pool.map(lambda df: df.first(), checks))
-        counts = dict(zip(sizes, pool.map(lambda df: df.first()["n"], sizes.values())))
+    # Primary-key checks also count their table's rows in the same aggregation.
+    keyed = {f"{t.name}.{t.primary_key}": t.name for t in MODEL if t.name in tables}
+    counts = {keyed[r["constraint_name"]]: int(r["rows"]) for r in found if r["constraint_name"] in keyed}
     return [(r["constraint_name"], int(r["violations"])) for r in found if r["violations"]], counts
 
 
