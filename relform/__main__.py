@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from relform.plans.model import check_all, normalize, refresh, seed
 from relform.schema import TABLE_NAMES
+from relform.session import apply_recommended
 from relform.sources.catalog import read_state
 from relform.sources.feed import scan_feed
 from relform.sources.snapshot import SnapshotStore
@@ -56,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"relform {args.command}").getOrCreate()
+    apply_recommended(spark)
     store = SnapshotStore(spark, args.store)
     if args.command == "first-load":
         result = normalize(scan_feed(spark, args.feed), store)
