@@ -79,6 +79,25 @@ def latest_batch_value(df: DataFrame, keys: Sequence[str], values: Sequence[str]
     return df.groupBy(*keys).agg(w).select(*keys, *[F.col("_last." + v).alias(v) for v in values])
 
 
+def upsert_last_wins(
+    target: DataFrame | None, src: DataFrame, keys: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Row-by-row ``ON CONFLICT DO UPDATE`` semantics on positioned ``src`` rows: per
+    key, the row at the latest position replaces the whole payload, NULLs included;
+    target rows take part before every source row, so keys the source does not
+    mention keep their row."""
+    if target is not None:
+        src = src.unionByName(_before_feed(target, [*keys, *values]))
+    return latest_per_key(src, keys, values)
+
+
+def latest_strict(src: DataFrame, keys: Sequence[str], values: Sequence[str], label: str) -> DataFrame:
+    """One set-based ``INSERT ... ON CONFLICT DO UPDATE`` per batch: two different
+    ``values`` tuples for one key in one batch fail the job; across batches the latest
+    batch's tuple wins."""
+    return latest_batch_value(single_per_batch(src, keys, values, label), keys, values)
+
+
 def upsert_rows(target: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``updates`` replace target rows with the same key; other target rows stay.
 

@@ -29,16 +29,13 @@ from relform.operators.joins import lookup_key
 from relform.operators.keys import dense_ids, next_id
 from relform.operators.merge import (
     insert_if_absent,
-    latest_batch_value,
-    latest_per_key,
-    single_per_batch,
+    latest_strict,
+    upsert_last_wins,
     upsert_nullable_key,
     upsert_rows,
 )
 from relform.schema import (
-    ADDRESSES,
     BATCH,
-    CATEGORIES,
     DELIVERIES,
     DRIVERS,
     ITEMS,
@@ -52,37 +49,16 @@ from relform.schema import (
 from relform.sources.feed import UNITS
 from relform.sources.work import materialize
 
-_BEFORE_FEED = -1  # position of known rows: before every feed row
-
-
-def _as_positioned(known: DataFrame, cols: list[str], row: F.Column | None = None) -> DataFrame:
-    return known.select(
-        F.lit(_BEFORE_FEED).cast("int").alias(BATCH),
-        (row if row is not None else F.lit(_BEFORE_FEED)).cast("long").alias(ROW),
-        *cols,
-    )
-
-
-def _phone_table(feed: DataFrame, key: str, phone: str, table, known: DataFrame | None) -> DataFrame:
-    rows = feed.where(F.col(key).isNotNull())
-    pairs = distinct_per_batch(rows, [key, phone])
-    if known is not None:
-        pairs = pairs.unionByName(_as_positioned(known, [key, phone]))
-    latest = latest_per_key(pairs, [key], [phone])
-    return latest.select(*table.columns)
-
-
 def users_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per user with the phone of the latest remaining (user, phone) pair."""
     pairs = distinct_per_batch(feed, ["user_id", "user_phone"])
-    if known is not None:
-        pairs = pairs.unionByName(_as_positioned(known, ["user_id", "user_phone"]))
-    return latest_per_key(pairs, ["user_id"], ["user_phone"]).select(*USERS.columns)
+    return upsert_last_wins(known, pairs, ["user_id"], ["user_phone"]).select(*USERS.columns)
 
 
 def drivers_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per non-NULL driver id with its winning phone; NULL ids are skipped."""
-    return _phone_table(feed, "driver_id", "driver_phone", DRIVERS, known)
+    pairs = distinct_per_batch(feed.where(F.col("driver_id").isNotNull()), ["driver_id", "driver_phone"])
+    return upsert_last_wins(known, pairs, ["driver_id"], ["driver_phone"]).select(*DRIVERS.columns)
 
 
 def _dictionary(entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None) -> DataFrame:
@@ -116,8 +92,7 @@ def store_addresses(feed: DataFrame) -> DataFrame:
     """Per store, the address text of the latest file naming one (never NULL); two
     texts for one store in one file fail the job."""
     rows = feed.where(F.col("store_address").isNotNull())
-    per_file = single_per_batch(rows, ["store_id"], ["store_address"], "store")
-    return latest_batch_value(per_file, ["store_id"], ["store_address"])
+    return latest_strict(rows, ["store_id"], ["store_address"], "store")
 
 
 def stores_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -130,8 +105,7 @@ def stores_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None
 def items_table(feed: DataFrame, categories: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Each item with the title and category id of the latest file naming a category."""
     rows = feed.where(F.col("item_category").isNotNull())
-    per_file = single_per_batch(rows, ["item_id"], ["item_title", "item_category"], "item")
-    latest = latest_batch_value(per_file, ["item_id"], ["item_title", "item_category"])
+    latest = latest_strict(rows, ["item_id"], ["item_title", "item_category"], "item")
     updates = lookup_key(latest, categories, "item_category", "category_name", "category_id", "category_id")
     return upsert_rows(known, updates.select(*ITEMS.columns), ["item_id"])
 
@@ -151,8 +125,7 @@ ORDER_HEADER = [
 def order_headers(feed: DataFrame) -> DataFrame:
     """One header per order from the latest file that gives it a delivery address."""
     rows = feed.where(F.col("address_text").isNotNull())
-    per_file = single_per_batch(rows, ["order_id"], ORDER_HEADER, "order")
-    return latest_batch_value(per_file, ["order_id"], ORDER_HEADER)
+    return latest_strict(rows, ["order_id"], ORDER_HEADER, "order")
 
 
 def orders_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None = None) -> DataFrame:
