@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import any_null, not_null_all
-from relform.schema import BATCH, POS, ROW
+from relform.schema import BATCH, POS, ROW, SOURCE_FILE
 
 
 def position(order: Sequence[str] = POS) -> Column:
@@ -61,13 +61,16 @@ def single_per_batch(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     runs whenever the result is computed, including when only rows are counted.
     """
     t = F.struct(*[F.col(v) for v in values])
-    g = df.groupBy(BATCH, *keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"))
+    named = SOURCE_FILE in df.columns
+    extra = [F.min(SOURCE_FILE).alias("_file")] if named else []
+    g = df.groupBy(BATCH, *keys).agg(F.min(t).alias("_lo"), F.max(t).alias("_hi"), *extra)
     who = [F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys]
+    where = F.col("_file") if named else F.concat(F.lit("number "), F.col(BATCH).cast("string"))
     message = F.concat(
         F.lit(f"{label} "),
         F.concat_ws(",", *who),
-        F.lit(" has two different rows in file number "),
-        F.col(BATCH).cast("string"),
+        F.lit(" has two different rows in file "),
+        where,
     )
     checked = g.where(F.when(~F.col("_lo").eqNullSafe(F.col("_hi")), F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(BATCH, *keys, *[F.col("_lo." + v).alias(v) for v in values])

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -201,7 +202,8 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     typed = parts[0]
     for p in parts[1:]:
         typed = typed.unionByName(p)
-    names = sorted({f.rsplit("/", 1)[-1] for f in files})
+    # File URIs may be percent-encoded; Parquet metadata gives the decoded name.
+    names = sorted({unquote(f.rsplit("/", 1)[-1]) for f in files})
     ranks = spark.createDataFrame([(n, i) for i, n in enumerate(names)], f"{SOURCE_FILE} string, {BATCH} int")
     positioned = with_positions(typed, ranks)
     return positioned.select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values())
