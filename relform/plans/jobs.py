@@ -9,12 +9,14 @@ every constraint holds.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from relform.plans import loads
-from relform.plans.model import counts_frame, normalize, refresh, seed
+from relform.plans.model import counts_frame, normalize, refresh
 from relform.schema import STATE_NAMES, TABLE_NAMES
-from relform.sources.catalog import read_feed, read_state, read_table
+from relform.sources.catalog import read_feed, read_table, state_paths
 from relform.sources.snapshot import SnapshotStore
 from relform.sources.work import new_location
 
@@ -33,11 +35,12 @@ def first_load_model(spark: SparkSession, root: str) -> DataFrame:
 def refresh_model(spark: SparkSession, root: str) -> DataFrame:
     """Apply the feed to the stored state: inserts and updates, ids unchanged.
 
-    The state is published as the store's first snapshot; the refresh reads it back
-    from there, as it would read the last complete snapshot of an earlier run.
+    The stored tables are adopted (by reference, not copied) as the store's first
+    snapshot; the refresh reads them from there, as it would read the last complete
+    snapshot of an earlier run.
     """
     store = model_store(spark)
-    seed(store, read_state(spark, root))
+    store.adopt(state_paths(root), tag=json.dumps({"through": None}))
     counts = refresh(read_feed(spark, root), store)
     return counts_frame(spark, counts)
 

@@ -26,6 +26,7 @@ from relform.operators.constraints import (
     count_primary_key,
     count_unique,
 )
+from relform.functions.frames import conform
 from relform.plans import tables as t
 from relform.schema import MODEL, SOURCE_FILE, TABLE_NAMES, TABLES
 from relform.sources.snapshot import SnapshotStore
@@ -204,7 +205,7 @@ def refresh(
     for i in range(0, len(files), step):
         chunk = files[i : i + step]
         part = feed.where(F.col(SOURCE_FILE).isin(chunk))
-        state = store.read(store.latest(), TABLE_NAMES)
+        state = {n: conform(df, TABLES[n].schema) for n, df in store.read(store.latest(), TABLE_NAMES).items()}
         plan = model_plan(part, state, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
         store.publish(plan, audit=audit, tag=json.dumps({"through": chunk[-1]}), depends=DEPENDS)
     return store.latest()["counts"]

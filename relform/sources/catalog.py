@@ -39,3 +39,8 @@ def read_state(spark: SparkSession, root: str, tables=None) -> dict[str, DataFra
     """The existing model stored under its state names, keyed by model table name."""
     names = tables or list(STATE_NAMES)
     return {t: as_model(read_table(spark, root, STATE_NAMES[t]), t) for t in names}
+
+
+def state_paths(root: str, tables=None) -> dict[str, str]:
+    """Paths of the existing model's tables, keyed by model table name."""
+    return {t: table_path(root, STATE_NAMES[t]) for t in (tables or list(STATE_NAMES))}

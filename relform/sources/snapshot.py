@@ -31,6 +31,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("at", T.StringType()),
         T.StructField("tag", T.StringType()),
         T.StructField("counts", T.StringType()),
+        T.StructField("paths", T.StringType()),
     ]
 )
 
@@ -49,9 +50,23 @@ class SnapshotStore:
         self._entries: list[dict] | None = None
 
     # -- log ---------------------------------------------------------------
-    def _append(self, snapshot_id: str, status: str, tag: str = "", counts: Mapping[str, int] | None = None) -> None:
+    def _append(
+        self,
+        snapshot_id: str,
+        status: str,
+        tag: str = "",
+        counts: Mapping[str, int] | None = None,
+        paths: Mapping[str, str] | None = None,
+    ) -> None:
         at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        row = (snapshot_id, status, at, tag, json.dumps(dict(counts or {}), sort_keys=True))
+        row = (
+            snapshot_id,
+            status,
+            at,
+            tag,
+            json.dumps(dict(counts or {}), sort_keys=True),
+            json.dumps(dict(paths or {}), sort_keys=True),
+        )
         entries = self.log()
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         entries.append(dict(zip(LOG_SCHEMA.fieldNames(), row)))
@@ -74,6 +89,7 @@ class SnapshotStore:
             entry["tag"] = r["tag"] or entry.get("tag", "")
             if r["status"] == COMPLETE:
                 entry["counts"] = json.loads(r["counts"] or "{}")
+                entry["paths"] = json.loads(r.get("paths") or "{}")
                 entry["at"] = r["at"]
         return state
 
@@ -103,9 +119,22 @@ class SnapshotStore:
 
     def read(self, snapshot: dict | str, names=None) -> dict[str, DataFrame]:
         sid = snapshot if isinstance(snapshot, str) else snapshot["snapshot_id"]
+        entry = self._status()[sid]
         if names is None:
-            names = list(self._status()[sid].get("counts", {}))
-        return {n: self.spark.read.parquet(self.path(sid, n)) for n in names}
+            names = list(entry.get("counts", {}))
+        adopted = entry.get("paths") or {}
+        return {n: self.spark.read.parquet(adopted.get(n) or self.path(sid, n)) for n in names}
+
+    def adopt(self, paths: Mapping[str, str], tag: str = "") -> dict[str, int]:
+        """Commit a snapshot made of existing Parquet tables, by reference.
+
+        Nothing is copied and the store never writes to those paths; later snapshots
+        are written below the store as usual.
+        """
+        sid = self.begin(tag)
+        counts = {n: self.spark.read.parquet(p).count() for n, p in paths.items()}
+        self._append(sid, COMPLETE, tag, counts, paths)
+        return counts
 
     def begin(self, tag: str = "") -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -136,7 +165,7 @@ class SnapshotStore:
         audit: Callable[[Mapping[str, DataFrame]], Mapping[str, int] | None] | None = None,
         tag: str = "",
         depends: Mapping[str, Sequence[str]] | None = None,
-        parallel: int = 4,
+        parallel: int = 8,
     ) -> dict[str, int]:
         """Write ``tables`` as one new snapshot and commit it.
 
@@ -162,7 +191,7 @@ class SnapshotStore:
         snapshot_id: str,
         tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
         depends: Mapping[str, Sequence[str]] | None = None,
-        parallel: int = 4,
+        parallel: int = 8,
     ) -> dict[str, DataFrame]:
         """Write the tables of an open snapshot, parents first, and return them as read
         back.  Nothing is visible to readers until the snapshot is committed."""
