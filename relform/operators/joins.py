@@ -4,9 +4,8 @@ Most joins here are left to Spark: a side is broadcast only when its measured si
 (the Parquet files it reads, or under adaptive execution the shuffle output it
 produced) is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides
 shuffle on the key.  Spark's size estimates for aggregates and filters never fall
-below their input, so the bound holds.  :func:`join_small` adds an explicit row
-count where a side's size must be checked before planning, and :func:`join_local`
-broadcasts relations built on the driver, whose size is known.
+below their input, so the bound holds.  :func:`join_local` broadcasts relations
+built on the driver, whose size is known and bounded by their builders.
 """
 
 from __future__ import annotations
@@ -14,28 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
-"""Largest row count of a side that is broadcast.  Dictionaries and small dimensions
-stay below it; anything larger is joined with a shuffle on the key."""
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when it has been counted
-    at ``max_rows`` rows or fewer; otherwise both sides shuffle on the join key.
-
-    The count is an extra, narrow job over ``small``; it keeps the broadcast bounded
-    whatever the data grows to.
-    """
-    if max_rows > 0 and small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
 
 def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
     """Join a fact-sized frame with a dimension, leaving the strategy to Spark's
@@ -49,7 +26,7 @@ def join_local(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
 
 
 def lookup_key(df: DataFrame, dictionary: DataFrame, text: str, value: str, id_col: str, out: str) -> DataFrame:
-    """Replace nothing, add the dictionary id of ``df.text`` as ``out``.
+    """Add ``out``, the dictionary id (``id_col``) of the text in ``df[text]``.
 
     An inner equi-join on exact text: rows whose text is NULL or absent from the
     dictionary drop out, and the dictionary's NULL rows never match.

@@ -24,6 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from relform.sources.work import staging_under
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("snapshot_id", T.StringType()),
@@ -199,8 +201,11 @@ class SnapshotStore:
 
         def one(name: str) -> DataFrame:
             table = tables[name]
-            df = table(written) if callable(table) else table
-            return self.write(snapshot_id, name, df)
+            # Intermediate tables of this snapshot stay in its folder, under a name
+            # readers skip.
+            with staging_under(f"{self.root}/{snapshot_id}/_stage"):
+                df = table(written) if callable(table) else table
+                return self.write(snapshot_id, name, df)
 
         for layer in _layers(list(tables), depends or {}):
             if parallel > 1 and len(layer) > 1:

@@ -8,8 +8,10 @@ sees the same files and a lost executor's work can be read or recomputed.
 from __future__ import annotations
 
 import tempfile
+import threading
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,21 @@ def new_location(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/relform/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+_scope = threading.local()
+
+
+@contextmanager
+def staging_under(folder: str):
+    """Keep the intermediate tables this thread writes below ``folder`` (for example
+    the snapshot being written), so they stay with the output they were made for."""
+    previous = getattr(_scope, "folder", None)
+    _scope.folder = folder
+    try:
+        yield
+    finally:
+        _scope.folder = previous
+
+
 def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and continue from
     there.
@@ -49,6 +66,10 @@ def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
     Later actions read the table instead of recomputing the lineage (with column
     pruning), and a lost executor does not force a recomputation from the source.
     """
-    path = new_location(df.sparkSession, kind)
+    folder = getattr(_scope, "folder", None)
+    if folder:
+        path = f"{folder}/{kind}-{uuid.uuid4().hex[:12]}"
+    else:
+        path = new_location(df.sparkSession, kind)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
