@@ -110,10 +110,13 @@ def _convert(name: str, dtype: T.DataType) -> Column:
     if name in _MONEY:
         return scalars.to_money(c, name, dtype).alias(name)
     target = FEED_TYPES[name]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     if isinstance(target, T.TimestampNTZType) and isinstance(dtype, T.LongType):
         # Nanosecond timestamps read as longs: keep microseconds, without a time zone.
-        micros = F.floor(c / F.lit(1000))
-        return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(name)
+        return F.timestamp_add("MICROSECOND", F.floor(c / F.lit(1000)), epoch).alias(name)
+    if isinstance(target, T.TimestampNTZType) and isinstance(dtype, T.TimestampType):
+        # Instants stored adjusted to UTC: their UTC wall clock, whatever the session zone.
+        return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch).alias(name)
     return c.cast(target).alias(name)
 
 

@@ -41,6 +41,17 @@ def test_folder_scan_reads_nanosecond_timestamps(spark, tmp_path):
     assert got == [feedrows.T0]
 
 
+def test_folder_scan_reads_utc_adjusted_timestamps_as_their_utc_wall_clock(spark, tmp_path):
+    d = feedrows.drop_files(str(tmp_path / "drops"), {F0: [{}]}, types={F0: {"created_at": pa.timestamp("us", tz="UTC")}})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = [r["created_at"] for r in scan_feed(spark, d).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [feedrows.T0]
+
+
 def test_empty_folder_is_an_empty_feed(spark, tmp_path):
     d = tmp_path / "empty"
     d.mkdir()
