@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from relform.operators.joins import join_local
 
 BUCKET_ROWS = 1 << 20
-
+"""Most consecutive source rows per bucket, so at most this many rows per numbering task."""
 
 MAX_BUCKETS_ON_DRIVER = 1_000_000
 """Most bucket counts summed on the driver; beyond that the running sum is a
