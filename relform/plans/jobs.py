@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import json
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from relform.plans import loads
 from relform.plans.model import counts_frame, normalize, refresh
-from relform.schema import STATE_NAMES, TABLE_NAMES
-from relform.sources.catalog import read_feed, read_table, state_paths
+from relform.schema import MODEL, STATE_NAMES, TABLE_NAMES
+from relform.sources.catalog import read_feed, read_state, read_table, state_paths
 from relform.sources.snapshot import SnapshotStore
 from relform.sources.work import new_location
 
@@ -45,6 +48,47 @@ def refresh_model(spark: SparkSession, root: str) -> DataFrame:
     return counts_frame(spark, counts)
 
 
+def change_counts(old: DataFrame, new: DataFrame, key: str, name: str) -> DataFrame:
+    """Rows of ``new`` that are inserted, updated or unchanged against ``old`` by
+    primary key, and rows of ``old`` that ``new`` lacks (deleted).  One full outer
+    join on the key; values compare NULL-safely."""
+    values = [c for c in old.columns if c != key]
+    o = old.select(key, F.struct(*values).alias("_old"), F.lit(True).alias("_in_old"))
+    n = new.select(key, F.struct(*values).alias("_new"), F.lit(True).alias("_in_new"))
+    both = o.join(n, key, "full_outer")
+    in_old, in_new = F.col("_in_old").isNotNull(), F.col("_in_new").isNotNull()
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+
+    def count(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return both.agg(
+        count(in_new & ~in_old).alias("inserted"),
+        count(in_new & in_old & ~same).alias("updated"),
+        count(in_new & in_old & same).alias("unchanged"),
+        count(in_old & ~in_new).alias("deleted"),
+    ).select(F.lit(name).alias("table_name"), "inserted", "updated", "unchanged", "deleted")
+
+
+def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a refresh of the stored model with the feed would change, per table:
+    rows inserted, updated, unchanged and deleted (always 0, a refresh never deletes).
+
+    The refresh runs into a scratch snapshot store; the stored tables are untouched.
+    """
+    store = model_store(spark)
+    store.adopt(state_paths(root), tag=json.dumps({"through": None}))
+    refresh(read_feed(spark, root), store)
+    new = store.read(store.latest(), TABLE_NAMES)
+    old = read_state(spark, root)
+    parts = [change_counts(old[t.name], new[t.name], t.primary_key, t.name) for t in MODEL]
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        rows = list(pool.map(lambda df: tuple(df.first()), parts))
+    return spark.createDataFrame(
+        rows, "table_name string, inserted bigint, updated bigint, unchanged bigint, deleted bigint"
+    )
+
+
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Persist the stored model as one new snapshot and count its tables read back."""
     names = [STATE_NAMES[t] for t in TABLE_NAMES]
@@ -90,3 +134,31 @@ REFRESH_COUNTS_SQL = _counts_sql(
 SNAPSHOT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{STATE_NAMES[t]}' AS table_name, count(*) AS row_count FROM {STATE_NAMES[t]}" for t in TABLE_NAMES
 )
+
+
+def _change_sql(name: str, key: str, refreshed: str, known: str) -> str:
+    return f"""SELECT '{name}' AS table_name,
+       count(*) FILTER (WHERE o.{key} IS NULL) AS inserted,
+       count(*) FILTER (WHERE o.{key} IS NOT NULL AND n.{key} IS NOT NULL AND n IS DISTINCT FROM o) AS updated,
+       count(*) FILTER (WHERE o.{key} IS NOT NULL AND n.{key} IS NOT NULL AND n IS NOT DISTINCT FROM o) AS unchanged,
+       count(*) FILTER (WHERE n.{key} IS NULL) AS deleted
+FROM ({refreshed}) n FULL OUTER JOIN {known} o ON n.{key} = o.{key}"""
+
+
+REFRESH_CHANGES_SQL = "\nUNION ALL\n".join(
+    _change_sql(t.name, t.primary_key, sql, STATE_NAMES[t.name])
+    for t, sql in zip(
+        MODEL,
+        [
+            loads.USERS_REFRESHED_SQL,
+            loads.DRIVERS_REFRESHED_SQL,
+            loads.ADDRESSES_REFRESHED_SQL,
+            loads.CATEGORIES_REFRESHED_SQL,
+            loads.STORES_REFRESHED_SQL,
+            loads.ITEMS_REFRESHED_SQL,
+            loads.ORDERS_REFRESHED_SQL,
+            loads.ORDER_ITEMS_REFRESHED_SQL,
+            loads.DELIVERIES_REFRESHED_SQL,
+        ],
+    )
+)

@@ -51,6 +51,7 @@ PAIRS = [
     (jobs.first_load_model, jobs.FIRST_LOAD_COUNTS_SQL),
     (jobs.refresh_model, jobs.REFRESH_COUNTS_SQL),
     (jobs.publish_snapshot, jobs.SNAPSHOT_COUNTS_SQL),
+    (jobs.refresh_changes, jobs.REFRESH_CHANGES_SQL),
 ]
 
 
