@@ -134,6 +134,33 @@ def orphan_replacements(spark: SparkSession, root: str) -> DataFrame:
     return missing_references(replacements, "item_replaced_id", loaded, "item_id")
 
 
+# Drop files are named export_YYYYMMDD_HHMM_<zone>.parquet; the stamp is when the
+# export was taken.
+FILE_STAMP_PATTERN = r"export_(\d{8}_\d{4})"
+FILE_STAMP_FORMAT = "yyyyMMdd_HHmm"
+LATE_AFTER_HOURS = 24.0
+
+
+def late_orders(spark: SparkSession, root: str, after_hours: float = LATE_AFTER_HOURS) -> DataFrame:
+    """Orders that first reach the feed more than ``after_hours`` after they were
+    created: the first row (by file, then row) gives the file and created_at, the
+    file's name gives when it was exported.  Files whose names carry no stamp are
+    never reported."""
+    feed = read_feed(spark, root)
+    first = feed.groupBy("order_id").agg(
+        F.min(F.struct("src_batch", "src_row", "source_file", "created_at")).alias("_first")
+    )
+    stamp = F.regexp_extract(F.col("first_file"), FILE_STAMP_PATTERN, 1)
+    arrived = F.to_timestamp_ntz(F.when(stamp != "", stamp), F.lit(FILE_STAMP_FORMAT))
+    rows = first.select(
+        "order_id",
+        F.col("_first.created_at").alias("created_at"),
+        F.col("_first.source_file").alias("first_file"),
+    ).withColumn("arrived_at", arrived)
+    delay = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("arrived_at")) / F.lit(3.6e9)
+    return rows.withColumn("delay_hours", delay).where(F.col("delay_hours") > F.lit(after_hours))
+
+
 _F = """feed AS (
   SELECT dense_rank() OVER (ORDER BY source_file) - 1 AS b, file_row AS r, *
   FROM delivery_feed
@@ -200,3 +227,17 @@ WITH r AS (
 SELECT item_replaced_id, count(*) AS lines FROM r
 WHERE item_replaced_id NOT IN (SELECT item_id FROM delivery_feed WHERE item_category IS NOT NULL)
 GROUP BY item_replaced_id"""
+
+LATE_ORDERS_SQL = f"""
+WITH {_F},
+first AS (
+  SELECT order_id, created_at, source_file AS first_file FROM feed
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY b, r) = 1
+),
+stamped AS (
+  SELECT *, strptime(nullif(regexp_extract(first_file, 'export_(\\d{{8}}_\\d{{4}})', 1), ''), '%Y%m%d_%H%M') AS arrived_at
+  FROM first
+)
+SELECT order_id, created_at, first_file, arrived_at,
+       (epoch_us(arrived_at) - epoch_us(created_at)) / 3.6e9 AS delay_hours
+FROM stamped WHERE (epoch_us(arrived_at) - epoch_us(created_at)) / 3.6e9 > {LATE_AFTER_HOURS}"""

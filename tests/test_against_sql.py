@@ -43,6 +43,7 @@ PAIRS = [
     (reports.feed_within_file_conflicts, reports.WITHIN_FILE_CONFLICTS_SQL),
     (reports.orders_without_address, reports.ORDERS_WITHOUT_ADDRESS_SQL),
     (reports.orphan_replacements, reports.ORPHAN_REPLACEMENTS_SQL),
+    (reports.late_orders, reports.LATE_ORDERS_SQL),
     (audits.audit_primary_keys, audits.PRIMARY_KEY_AUDIT_SQL),
     (audits.audit_unique_keys, audits.UNIQUE_KEY_AUDIT_SQL),
     (audits.audit_foreign_keys, audits.FOREIGN_KEY_AUDIT_SQL),
