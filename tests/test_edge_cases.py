@@ -166,3 +166,19 @@ def test_delivery_update_changes_only_finish_and_cancel(spark, tmp_path):
     root = folder(tmp_path, {F0: [{}], F1: [{"delivered_at": later}]})
     got = rows(loads.load_deliveries(spark, root), "delivery_id", "finished_at")
     assert got == [(1, later)]
+
+
+def test_late_orders_use_the_first_file_and_its_export_stamp(spark, tmp_path):
+    created = feedrows.T0 - dt.timedelta(days=3)
+    root = folder(
+        tmp_path,
+        {
+            F0: [{"order_id": 1, "created_at": created}, {"order_id": 2}],
+            F1: [{"order_id": 1, "created_at": created}, {"order_id": 3, "created_at": created}],
+            # Made-up name without an export stamp.
+            "zz_manual_upload.parquet": [{"order_id": 4, "created_at": created}],
+        },
+    )
+    got = {r["order_id"]: (r["first_file"], round(r["delay_hours"], 6)) for r in reports.late_orders(spark, root).collect()}
+    # F0 was exported 2026-01-01 00:00, F1 on 2026-01-02; the orders were created on 2025-12-29 10:00.
+    assert got == {1: (F0, 62.0), 3: (F1, 86.0)}

@@ -56,3 +56,33 @@ def test_a_file_arriving_out_of_name_order_is_refused(spark, tmp_path):
     feedrows.drop_files(drops, {NAMES[0]: files(1)[NAMES[0]]})
     with pytest.raises(Exception, match="arrived after"):
         apply_drop_files(spark, drops, store, checkpoint, tables=["users"])
+
+
+class FailingStore(SnapshotStore):
+    """Fails while writing the second table of the second micro-batch."""
+
+    def __init__(self, spark, root):
+        super().__init__(spark, root)
+        self.writes = 0
+
+    def write(self, snapshot_id, name, df):
+        self.writes += 1
+        if self.writes == 1 + 2 + 2:  # seed (1 table) + first batch (2) + second table of the next
+            raise RuntimeError("write failed")
+        return super().write(snapshot_id, name, df)
+
+
+def test_a_stream_failing_inside_a_batch_resumes_with_the_same_tables(spark, tmp_path):
+    drops = str(tmp_path / "drops")
+    root, checkpoint = str(tmp_path / "model"), str(tmp_path / "checkpoint")
+    feedrows.drop_files(drops, files(3))
+    tables = ["users", "deliveries"]
+    with pytest.raises(Exception):
+        apply_drop_files(spark, drops, FailingStore(spark, root), checkpoint, tables=tables)
+    store = SnapshotStore(spark, root)
+    apply_drop_files(spark, drops, store, checkpoint, tables=tables)
+    got = latest_tables(store, tables)
+    whole = scan_feed(spark, drops)
+    assert rows(got["users"]) == rows(t.users_table(whole))
+    assert rows(got["deliveries"]) == rows(t.deliveries_table(whole))
+    assert len([s for s in store.complete()]) == 1 + 3
