@@ -57,11 +57,10 @@ def to_whole_long(c: Column, name: str, dtype: T.DataType | None = None) -> Colu
 
 def to_int(c: Column, name: str) -> Column:
     """A count becomes a 32-bit integer; a value outside its range fails the job."""
-    x = c
     return (
-        F.when(x.isNull(), F.lit(None).cast("int"))
-        .when((x < _INT_MIN) | (x > _INT_MAX), _fail(f"{name} does not fit a 32-bit int: ", x))
-        .otherwise(x.cast("int"))
+        F.when(c.isNull(), F.lit(None).cast("int"))
+        .when((c < _INT_MIN) | (c > _INT_MAX), _fail(f"{name} does not fit a 32-bit int: ", c))
+        .otherwise(c.cast("int"))
     )
 
 
@@ -98,11 +97,6 @@ def truncate_decimal(c: Column) -> Column:
     return F.when(d < 0, F.ceil(d)).otherwise(F.floor(d)).cast(MONEY)
 
 
-def key_text(*parts: Column) -> Column:
-    """Readable text of a composite key: parts joined by '|', timestamps with micros."""
-    return F.concat_ws("|", *parts)
-
-
 def render(c: Column, dtype: T.DataType) -> Column:
     """Text of one key part: integers in decimal, timestamps as yyyy-MM-dd HH:mm:ss.SSSSSS."""
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):

@@ -101,11 +101,3 @@ def count_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 def count_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     v = missing_references(child, column, parent, parent_key)
     return v.agg(F.sum("lines").alias("violations")).select(F.lit(name).alias("constraint_name"), "violations")
-
-
-def assert_no_rows(violations: DataFrame, what: str, sample: int = 20) -> None:
-    """Fail when ``violations`` is not empty, quoting a few of its rows."""
-    found = violations.take(sample)
-    if found:
-        shown = "; ".join(str(r.asDict()) for r in found)
-        raise ConstraintViolation(f"{what} failed: {shown}")

@@ -96,15 +96,6 @@ def constraint_checks(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     return checks
 
 
-def constraint_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The violated constraints of ``tables`` as one frame: constraint_name, violations."""
-    checks = constraint_checks(tables)
-    out = checks[0].select("constraint_name", "violations")
-    for p in checks[1:]:
-        out = out.union(p.select("constraint_name", "violations"))
-    return out.where(F.col("violations") > 0).select("constraint_name", F.col("violations").cast("long"))
-
-
 DEPENDS = {"stores": ("addresses",), "items": ("categories",), "orders": ("addresses",)}
 """Tables each load is built from; the others only need the feed and their state."""
 

@@ -56,12 +56,9 @@ MAX_FILES_ON_DRIVER = 1_000_000
 joined with a distributed window and a shuffle join instead."""
 
 
-def file_ranks(names: DataFrame) -> DataFrame:
-    return _file_ranks(names)[0]
-
-
-def _file_ranks(names: DataFrame) -> tuple[DataFrame, bool]:
-    """``source_file`` -> ``src_batch``, the 0-based rank of the name in ascending order.
+def file_ranks(names: DataFrame) -> tuple[DataFrame, bool]:
+    """``source_file`` -> ``src_batch``, the 0-based rank of the name in ascending
+    order, and whether the ranks were built on the driver.
 
     Only the distinct names are computed: one row per drop file, a few bytes each,
     never rows of the feed.  They are ranked on the driver and joined back as a
@@ -86,7 +83,7 @@ def with_positions(df: DataFrame, ranks: DataFrame | None = None, ranks_on_drive
     of a feed with very many files are joined with a shuffle.
     """
     if ranks is None:
-        ranks, ranks_on_driver = _file_ranks(df)
+        ranks, ranks_on_driver = file_ranks(df)
     joined = join_local(df, ranks, SOURCE_FILE) if ranks_on_driver else df.join(ranks, SOURCE_FILE)
     return joined.withColumn(ROW, F.col(FILE_ROW).cast("long"))
 
