@@ -119,3 +119,15 @@ def test_model_is_delivered_parents_first():
     for child, parent in [("stores", "addresses"), ("items", "categories"), ("orders", "stores"), ("orders", "users"),
                           ("order_items", "orders"), ("order_items", "items"), ("deliveries", "orders"), ("deliveries", "drivers")]:
         assert order.index(parent) < order.index(child)
+
+
+def test_each_publish_writes_a_new_snapshot_and_keeps_the_earlier_one(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "model"))
+    store.publish({"a": spark.range(2), "b": spark.range(5)})
+    first = store.latest()
+    store.publish({"a": spark.range(7), "b": spark.range(1)})
+    second = store.latest()
+    assert first["snapshot_id"] != second["snapshot_id"]
+    assert second["counts"] == {"a": 7, "b": 1}
+    old = store.read(first)
+    assert old["a"].count() == 2 and old["b"].count() == 5
