@@ -158,17 +158,28 @@ def empty_feed(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
+def list_drop_files(spark: SparkSession, directory: str) -> list[str]:
+    """Paths of the files in ``directory``, without reading them or their schemas.
+
+    Names starting with ``_`` or ``.`` are skipped, as Spark does.  The listing is a
+    ``binaryFile`` scan that selects only the path, so file contents are not read.
+    """
+    listing = spark.read.format("binaryFile").load(directory).select("path")
+    return sorted(r["path"] for r in listing.collect())
+
+
 def scan_feed(spark: SparkSession, directory: str) -> DataFrame:
     """Every Parquet drop file of ``directory`` as one typed, positioned feed.
 
-    Names starting with ``_`` or ``.`` are skipped, as Spark does.  An empty folder
-    gives an empty feed.
+    Names starting with ``_`` or ``.`` are skipped.  An empty folder gives an empty
+    feed; a folder that does not exist is an error.
     """
-    try:
-        files = spark.read.parquet(directory).inputFiles()
-    except AnalysisException:
-        return empty_feed(spark)
-    return scan_files(spark, files)
+    return scan_files(spark, list_drop_files(spark, directory))
+
+
+def _footers(spark: SparkSession, files: list[str]) -> list[T.StructType]:
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        return list(pool.map(lambda f: spark.read.parquet(f).schema, files))
 
 
 def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
@@ -182,10 +193,16 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     files = sorted(set(files))
     if not files:
         return empty_feed(spark)
-    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     # Footers are small; reading many of them concurrently hides each read's latency.
-    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        schemas = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    try:
+        schemas = _footers(spark, files)
+    except AnalysisException as e:
+        if "NANOS" not in str(e).upper():
+            raise
+        # Nanosecond timestamps (as pandas often writes them) are read as longs and
+        # converted below; the setting stays on for this session's later reads.
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+        schemas = _footers(spark, files)
     groups: dict[tuple, list[str]] = {}
     for f, schema in zip(files, schemas):
         require_columns(schema.fieldNames(), f)
