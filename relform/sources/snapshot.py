@@ -78,7 +78,11 @@ class SnapshotStore:
         if self._entries is None or reload:
             try:
                 rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).collect()
-            except AnalysisException:
+            except AnalysisException as e:
+                # Only a store that has never logged anything has no log; any other
+                # failure must not be mistaken for an empty store.
+                if e.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 rows = []
             self._entries = sorted((r.asDict() for r in rows), key=lambda r: (r["at"], r["status"] != STARTED))
         return self._entries
