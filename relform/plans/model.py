@@ -152,12 +152,10 @@ def seed(store: SnapshotStore, state: Mapping[str, DataFrame], names=TABLE_NAMES
 
 
 def _through(snapshot: dict | None) -> str | None:
+    """The last drop file applied in ``snapshot`` (None before any file)."""
     if not snapshot:
         return None
-    try:
-        return json.loads(snapshot.get("tag") or "{}").get("through")
-    except ValueError:
-        return None
+    return json.loads(snapshot.get("tag") or "{}").get("through")
 
 
 def pending_files(feed: DataFrame, through: str | None) -> list[str]:
