@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relform.llm.tables import python_workers_find_package
-from relform.llm.words import gather, in_parts, split_words
+from relform.llm.words import by_parts, gather, split_words
 
 VOCABULARY = "byte_bpe_50k.json"
 END_OF_TEXT = 2
@@ -108,7 +108,7 @@ def token_ids(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
         encode = encoder(vocabulary).encode_batch
-        return pa.concat_arrays([encode(part).cast(pa.binary()) for part in in_parts(texts)] or [pa.array([], pa.binary())])
+        return by_parts(texts, lambda part: encode(part).cast(pa.binary()), pa.binary())
 
     return ids(F.coalesce(text, F.lit("")))
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.tables import python_workers_find_package, read
-from relform.llm.words import Words, gather, in_parts
+from relform.llm.words import Words, by_parts, gather
 from relform.sources.work import materialize
 
 SAMPLE_ROWS = 20_000
@@ -145,12 +145,17 @@ def fit_toxicity(
     ids = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).dropna()
     ids = ids.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
 
-    @F.arrow_udf("array<string>")
-    def features_of(texts: pa.Array) -> pa.Array:
+    strings = pa.list_(pa.string())
+
+    def features(texts: pa.Array) -> pa.Array:
         words = _split(texts)
         own = [word_features(w) for w in words.distinct]
-        each = (np.unique(words.index[a:b]) for a, b in zip(words.start, words.start[1:]))
-        return pa.array([list({f for i in index.tolist() for f in own[i]}) for index in each], pa.list_(pa.string()))
+        each = (np.unique(words.index[a:b]).tolist() for a, b in zip(words.start, words.start[1:]))
+        return pa.array([list({f for i in index for f in own[i]}) for index in each], strings)
+
+    @F.arrow_udf("array<string>")
+    def features_of(texts: pa.Array) -> pa.Array:
+        return by_parts(texts, features, strings)
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     sample = materialize(
@@ -166,18 +171,18 @@ def fit_toxicity(
     evidence = (odds / F.sqrt(1 / a + 1 / b)).alias("evidence")
     chosen = counts.select("feature", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
     chosen = chosen.orderBy(F.desc("evidence"), "feature").limit(MOST_FEATURES).collect()
-    features = {r["feature"]: i for i, r in enumerate(chosen)}
+    known = {r["feature"]: i for i, r in enumerate(chosen)}
 
     @F.arrow_udf("array<long>")
     def numbers(lists: pa.Array) -> pa.Array:
-        return pa.array([[features[f] for f in x if f in features] for x in lists.to_pylist()], pa.list_(pa.int64()))
+        return pa.array([[known[f.as_py()] for f in x.values or () if f.as_py() in known] for x in lists], pa.list_(pa.int64()))
 
     named = F.array_intersect("features", F.array(*map(F.lit, terms))) if terms else F.array().cast("array<string>")
     rows = sample.select("toxic", numbers("features").alias("features"), named.alias("named")).collect()
     swaps = Counter(
         (old, new) for r in rows for old in r["named"] for kind in identity_terms if old in kind for new in kind if new != old
     )
-    return _fit([np.array(r["features"], np.int64) for r in rows], np.array([r["toxic"] for r in rows], float), features, swaps)
+    return _fit([np.array(r["features"], np.int64) for r in rows], np.array([r["toxic"] for r in rows], float), known, swaps)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
@@ -185,7 +190,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *(model.score(part) for part in in_parts(texts))]))
+        return by_parts(texts, lambda part: pa.array(model.score(part)), pa.float64())
 
     return score(F.coalesce(text, F.lit("")))
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_TEXT_AT_ONCE = 1 << 25
+_TEXT_AT_ONCE = 1 << 22
 """Bytes of text split at a time, which bounds a worker's memory."""
 
 
@@ -30,7 +30,7 @@ def split_words(texts: pa.Array, separator: str = " ") -> Words:
 
 
 def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in slices of about 32 MB; a longer text is a slice of its own."""
+    """The texts in slices of about 4 MB; a longer text is a slice of its own."""
     size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // _TEXT_AT_ONCE
     cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
@@ -44,3 +44,8 @@ def gather(table: np.ndarray, start: np.ndarray, index: np.ndarray) -> np.ndarra
     length = np.diff(start)[index]
     end = np.cumsum(length)
     return table[np.arange(end[-1] if len(end) else 0) + np.repeat(start[index] - (end - length), length)]
+
+
+def by_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array], result: pa.DataType) -> pa.Array:
+    """``work`` done on one slice after the other, to need memory for one at a time."""
+    return pa.concat_arrays([pa.array([], result), *(work(part) for part in in_parts(texts))])
