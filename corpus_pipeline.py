@@ -23,8 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each distinct text."""
-    found = exact_dedup.find_exact_duplicates(docs, carry=[F.struct("*").alias("document")])
-    return found.where("kept").select("document.*")
+    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
+    found = exact_dedup.find_exact_duplicates(docs, carry=[F.struct(*others).alias("document")])
+    return found.where("kept").select("document.*", "text").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

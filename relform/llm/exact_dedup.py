@@ -37,76 +37,80 @@ def find_exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
     carry: Sequence[str | Column] | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
-    """One row per row of ``docs``: ``carry`` (default: all its columns) with ``keep_id``,
-    ``group_size`` and ``kept``.
+    """One row per row of ``docs``: ``carry`` (default: all columns but the text), the text if
+    ``keep_text``, and ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the row with the largest id stays; ``keep_id`` is its id and exactly one
     row of each group has ``kept`` set, also when rows repeat an id.  A NULL text counts as
     empty, a NULL id as smaller than any other.  An input column named like a result column
     is replaced.  An empty table gives an empty result.
     """
-    level = docs.select(
-        carried(docs, carry).alias("doc"),
-        F.col(id_column).cast("long").alias("id"),
-        F.lit(0).cast("long").alias("group"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("rest"),
+    if carry is None:
+        carry = [F.col(f"`{c}`") for c in docs.columns if c.lower() != text_column.lower()]
+    whole = docs.select(
+        carried(docs, carry).alias("doc"), F.col(id_column).cast("long").alias("id"),
+        F.lit(0).cast("long").alias("group"), F.col(text_column).alias("text"),
     )
-    width, levels = FIRST_DIGIT, []
+    first = _split_groups(whole, F.coalesce("text", F.lit("")).cast("binary"), FIRST_DIGIT, ["doc", "id", *["text"] * keep_text])
+    first = materialize(first.withColumn("row", F.monotonically_increasing_id()), "radix-level")
+    width, level, levels = FIRST_DIGIT, first.select("row", "id", "group", "rest"), []
     while True:
-        split = _split_groups(level, width).withColumn("level", F.lit(len(levels)))
-        levels.append(split.where(F.col("rest").isNull()).drop("rest"))
-        level = split.where(F.col("rest").isNotNull()).select("doc", "id", "group", "rest")
+        levels.append(level.where("rest is null and group is not null").select("row", "id", "group", F.lit(len(levels)).alias("level")))
+        level = level.where("rest is not null")
         if level.isEmpty():
             break
         width = min(width * DIGIT_GROWTH, WIDEST_DIGIT)
-    return _elect(reduce(DataFrame.unionAll, levels))
+        level = materialize(_split_groups(level, F.col("rest"), width, ["row", "id"]), "radix-level")
+    copies = _elect(reduce(DataFrame.unionAll, levels))
+    # Texts that shared their first bytes look up what became of them; the others are alone.
+    shared = first.where(F.col("group").isNotNull()).join(copies.hint("merge"), "row", "left")
+    alone = first.where(F.col("group").isNull()).withColumns({
+        c: F.lit(None).cast(copies.schema[c].dataType) for c in copies.columns if c != "row"
+    })
+    text = {text_column: F.col("text")} if keep_text else {}
+    return unpack(alone.unionByName(shared), "doc", text | {
+        "keep_id": F.when(F.col("size").isNull(), F.col("id")).otherwise(F.col("keep")),
+        "group_size": F.coalesce("size", F.lit(1).cast("long")),
+        "kept": F.coalesce("stays", F.lit(True)),
+    })
 
 
-def _split_groups(level: DataFrame, width: int) -> DataFrame:
-    """Split each group by the next ``width`` bytes.
+def _split_groups(level: DataFrame, rest: Column, width: int, columns: list[str]) -> DataFrame:
+    """``columns`` with each row's new ``group`` after splitting by the next ``width`` bytes.
 
-    ``group`` becomes NULL for a text that is now alone; ``rest`` stays only where equal
-    texts so far go on.  Group sizes are counted map-side first, and the written group table
-    is joined back, so a group that holds a large share of all rows is split over tasks.
+    ``group`` becomes NULL for a text that is now alone; ``rest`` stays only where texts that
+    are equal so far go on.  Group sizes are counted map-side first, and the written group
+    table is joined back, so a group that holds a large share of all rows is split over tasks.
+    The group table grows with the corpus, so it is never broadcast.
     """
-    digits = level.withColumns({
-        "digit": F.substring("rest", 1, width),
-        "more": F.length("rest") > width,
-    })
+    digits = level.withColumns({"digit": F.substring(rest, 1, width), "more": F.length(rest) > width})
     shared = digits.groupBy(*_KEY).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = materialize(shared.select(*_KEY, F.monotonically_increasing_id().alias("next")), "radix-groups")
-    split = digits.join(shared, _KEY, "left").select(
-        "doc",
-        "id",
-        F.col("next").alias("group"),
-        F.when(F.col("next").isNotNull() & F.col("more"), F.expr(f"substring(rest, {width + 1})")).alias("rest"),
-        F.monotonically_increasing_id().alias("row"),
+    split = digits.join(shared.hint("merge"), _KEY, "left")
+    further = F.substr(rest, F.lit(width + 1), F.length(rest))
+    return split.select(
+        *columns, F.col("next").alias("group"), F.when(F.col("next").isNotNull() & F.col("more"), further).alias("rest")
     )
-    return materialize(split, "radix-level")
 
 
-def _elect(done: DataFrame) -> DataFrame:
-    """Choose the row that stays in each group of equal texts."""
+def _elect(members: DataFrame) -> DataFrame:
+    """For each row of a group of equal texts: its group's ``size``, the id to ``keep`` and
+    whether this row ``stays``."""
     group = ["level", "group"]
-    members = done.where(F.col("group").isNotNull())
-    order = F.coalesce("id", F.lit(-(1 << 63)))
+    members = materialize(members, "equal-texts")
     elected = members.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("size"), F.max("id").alias("keep"), F.max_by("row", order).alias("keep_row")
+        F.count(F.lit(1)).alias("size"), F.max("id").alias("keep"),
+        F.max_by("row", F.coalesce("id", F.lit(-(1 << 63)))).alias("keep_row"),
     )
-    members = members.join(materialize(elected, "equal-texts"), group)
-    copies = unpack(members, "doc", {
-        "keep_id": F.col("keep"), "group_size": F.col("size"), "kept": F.col("row") == F.col("keep_row"),
-    })
-    single = unpack(done.where(F.col("group").isNull()), "doc", {
-        "keep_id": F.col("id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True),
-    })
-    return single.unionAll(copies)
+    found = members.join(materialize(elected, "elected").hint("merge"), group)
+    return materialize(found.select("row", "size", "keep", (F.col("row") == F.col("keep_row")).alias("stays")), "copies")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy that stays, its group's size and its text's SHA-256."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("text_sha256")
-    found = find_exact_duplicates(docs, carry=["doc_id", digest])
+    found = find_exact_duplicates(docs, carry=["doc_id", digest], keep_text=False)
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
