@@ -133,13 +133,13 @@ def write_shards(records: DataFrame, shards: int, folder: str) -> None:
     ordered.select(F.expr("cast(substring(record, 1, length(record) - 1) as string)").alias("value"), "shard").write.partitionBy("shard").text(folder)
 
 
+_FILE = "path string, modificationTime timestamp, length long, content binary, shard int"
+
+
 def read_shards(spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS) -> DataFrame:
-    """``slot``, ``shard``, ``position``, ``doc_id``, ``start`` and ``ids`` (four little-endian
-    bytes an id) of every record in ``folder``."""
+    """``shard``, ``position``, ``doc_id``, ``start`` and ``ids`` (four little-endian bytes an
+    id) of every record in ``folder``."""
     kind = record_type(tokens)
-    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary, shard int").load(folder)
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = files.select("shard", F.coalesce(F.sum(F.expr(f"length div {kind.itemsize}")).over(before), F.lit(0)).alias("first"))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +153,17 @@ def read_shards(spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS) -
                         "ids": pa.array([r.astype("<u4").tobytes() for r in part["ids"]], pa.binary()),
                     })
 
-    rows = files.select("shard", "content").mapInArrow(parse, "shard int, position long, doc_id long, start long, ids binary")
-    return rows.join(first, "shard").select((F.col("first") + F.col("position")).alias("slot"), *rows.columns)
+    files = spark.read.format("binaryFile").schema(_FILE).load(folder)
+    return files.select("shard", "content").mapInArrow(parse, "shard int, position long, doc_id long, start long, ids binary")
+
+
+def with_slots(records: DataFrame, folder: str, tokens: int = RECORD_TOKENS) -> DataFrame:
+    """Records of ``folder`` with their global ``slot``; only file sizes are read for it."""
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.expr(f"length div {record_type(tokens).itemsize}")
+    files = records.sparkSession.read.format("binaryFile").schema(_FILE).load(folder)
+    first = files.select("shard", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("first"))
+    return records.join(first, "shard").select((F.col("first") + F.col("position")).alias("slot"), *records.columns)
 
 
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,4 +172,5 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
     shards = docs.count() // DOCUMENTS_PER_SHARD + 1
     out = new_location(spark, "training-shards")
     write_shards(training_records(docs, shards, KEY), shards, out)
-    return read_shards(spark, out).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    written = read_shards(spark, out).select("shard", "position", "doc_id", "start", F.crc32("ids").alias("ids_crc32"))
+    return with_slots(written, out)
