@@ -31,8 +31,8 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 BEST = 3
 
-_REMEMBERED = 100_000
-"""Most words a Python worker keeps with their cuts (about 50 MB)."""
+_REMEMBERED = 20_000
+"""Most words a Python worker keeps with their cuts (about 15 MB)."""
 
 _LONG_WORD = 64
 """Longer words are searched one by one."""
@@ -220,10 +220,10 @@ class PieceLattice:
         return chosen
 
     def decode_batch(self, coded: pa.Array) -> pa.Array:
-        def text(ids: bytes) -> bytes:
+        def text(ids: pa.Buffer) -> bytes:
             return gather(self.bytes, self.start, np.frombuffer(ids, "<u4")).tobytes()[1:]
 
-        return pa.array([None if c is None else text(c) for c in coded.to_pylist()], pa.binary())
+        return pa.array((text(c.as_buffer()) for c in coded), pa.binary())
 
 
 _models: dict[str, PieceLattice] = {}
@@ -252,7 +252,7 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("binary")
     def text(coded: pa.Array) -> pa.Array:
-        return lattice(model).decode_batch(coded)
+        return by_parts(coded, lattice(model).decode_batch, pa.binary())
 
     return text(ids)
 

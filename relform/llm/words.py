@@ -48,4 +48,6 @@ def gather(table: np.ndarray, start: np.ndarray, index: np.ndarray) -> np.ndarra
 
 def by_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array], result: pa.DataType) -> pa.Array:
     """``work`` done on one slice after the other, to need memory for one at a time."""
-    return pa.concat_arrays([pa.array([], result), *(work(part) for part in in_parts(texts))])
+    done = pa.concat_arrays([pa.array([], result), *(work(part) for part in in_parts(texts))])
+    pa.default_memory_pool().release_unused()
+    return done
