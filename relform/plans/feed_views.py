@@ -59,9 +59,9 @@ def replacement_ids_as_long(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     dtype = raw.schema["item_replaced_id"].dataType
     present = raw.where(nan_to_null(F.col("item_replaced_id").cast("double")).isNotNull())
-    return present.select(
-        SOURCE_FILE, FILE_ROW, to_whole_long(F.col("item_replaced_id"), "item_replaced_id", dtype).alias("item_replaced_id")
-    )
+    whole = to_whole_long(F.col("item_replaced_id"), "item_replaced_id", dtype)
+    # Checked in a filter, so that the job also fails where only rows are counted.
+    return present.where(whole.isNotNull()).select(SOURCE_FILE, FILE_ROW, whole.alias("item_replaced_id"))
 
 
 def distinct_user_tuples_per_file(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,6 @@ every constraint holds.
 
 from __future__ import annotations
 
-import json
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,7 +42,7 @@ def refresh_model(spark: SparkSession, root: str) -> DataFrame:
     snapshot of an earlier run.
     """
     store = model_store(spark)
-    store.adopt(state_paths(root), tag=json.dumps({"through": None}))
+    store.adopt(state_paths(root))
     counts = refresh(read_feed(spark, root), store)
     return counts_frame(spark, counts)
 
@@ -77,7 +76,7 @@ def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
     The refresh runs into a scratch snapshot store; the stored tables are untouched.
     """
     store = model_store(spark)
-    store.adopt(state_paths(root), tag=json.dumps({"through": None}))
+    store.adopt(state_paths(root))
     refresh(read_feed(spark, root), store)
     new = store.read(store.latest(), TABLE_NAMES)
     old = read_state(spark, root)

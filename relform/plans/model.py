@@ -14,7 +14,7 @@ which also cuts the lineage of the plans that follow.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,31 +142,27 @@ def normalize(
     """Build the nine tables from ``feed`` on an empty target and publish them as one
     snapshot, or nothing if a load or any constraint fails."""
     plan = model_plan(feed, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
-    return store.publish(plan, audit=audit, tag=json.dumps({"through": None}), depends=DEPENDS)
+    return store.publish(plan, audit=audit, depends=DEPENDS)
 
 
 def seed(store: SnapshotStore, state: Mapping[str, DataFrame], names=TABLE_NAMES) -> dict[str, int]:
     """Publish an existing model (or the tables ``names`` of it) as a first snapshot."""
     ordered = {name: state[name].select(*TABLES[name].columns) for name in names}
-    return store.publish(ordered, tag=json.dumps({"through": None}))
+    return store.publish(ordered)
 
 
-def _through(snapshot: dict | None) -> str | None:
-    """The last drop file applied in ``snapshot`` (None before any file)."""
-    if not snapshot:
-        return None
-    return json.loads(snapshot.get("tag") or "{}").get("through")
+def _done(snapshot: dict) -> list[str]:
+    """Drop files that a refresh stopped part-way had applied up to ``snapshot``."""
+    return json.loads(snapshot.get("tag") or "{}").get("done") or []
 
 
-def pending_files(feed: DataFrame, through: str | None) -> list[str]:
-    """Names of the feed's drop files after ``through``, ascending.
+def pending_files(feed: DataFrame, done: Collection[str] | None = None) -> list[str]:
+    """Names of the feed's drop files that are not in ``done``, ascending.
 
     Only the distinct file names reach the driver, never rows of the feed.
     """
-    names = feed.select(SOURCE_FILE).distinct()
-    if through is not None:
-        names = names.where(F.col(SOURCE_FILE) > F.lit(through))
-    return sorted(r[0] for r in names.collect())
+    names = feed.select(SOURCE_FILE).distinct().collect()
+    return sorted({r[0] for r in names}.difference(done or ()))
 
 
 def refresh(
@@ -179,22 +175,25 @@ def refresh(
 ) -> dict[str, int]:
     """Apply ``feed`` to the latest complete snapshot of ``store``.
 
-    With ``files_per_step`` the feed is applied that many files at a time, in name
-    order, each step committed as its own snapshot tagged with its last file.  A run
-    stopped part-way leaves a snapshot that never completed; the next call marks it
-    abandoned and continues after the last committed file, so no file is applied
-    twice and the result equals one uninterrupted run.
+    Every drop file of the feed is applied, whatever its name and whether or not an
+    earlier refresh applied it.  With ``files_per_step`` the feed is applied that many
+    files at a time, in name order, each step committed as its own snapshot that names
+    the files done so far.  A run stopped part-way leaves a snapshot that never
+    completed; the next call marks it abandoned and applies the files that are left, so
+    the result equals one uninterrupted run.
     """
     store.abandon_incomplete()
     latest = store.latest()
     if latest is None:
         raise ValueError("the store has no complete snapshot to refresh")
-    files = pending_files(feed, _through(latest))
+    done = _done(latest)
+    files = pending_files(feed, done)
     step = files_per_step or max(len(files), 1)
     for i in range(0, len(files), step):
         chunk = files[i : i + step]
         part = feed.where(F.col(SOURCE_FILE).isin(chunk))
         state = {n: conform(df, TABLES[n].schema) for n, df in store.read(store.latest(), TABLE_NAMES).items()}
         plan = model_plan(part, state, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
-        store.publish(plan, audit=audit, tag=json.dumps({"through": chunk[-1]}), depends=DEPENDS)
+        done = [*done, *chunk] if i + step < len(files) else []
+        store.publish(plan, audit=audit, tag=json.dumps({"done": done}), depends=DEPENDS)
     return store.latest()["counts"]

@@ -18,10 +18,10 @@ def test_stepwise_refresh_equals_one_refresh(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     feed = read_feed(spark, folder)
     once = SnapshotStore(spark, str(tmp_path / "once"))
-    once.adopt(state_paths(folder), tag=json.dumps({"through": None}))
+    once.adopt(state_paths(folder))
     refresh(feed, once)
     steps = SnapshotStore(spark, str(tmp_path / "steps"))
-    steps.adopt(state_paths(folder), tag=json.dumps({"through": None}))
+    steps.adopt(state_paths(folder))
     refresh(feed, steps, files_per_step=4)
     assert len(steps.complete()) > len(once.complete())
     a, b = once.read(once.latest(), TABLE_NAMES), steps.read(steps.latest(), TABLE_NAMES)
@@ -38,7 +38,7 @@ def test_a_repeated_refresh_changes_only_null_key_rows(spark, data_root, tmp_pat
     before = {n: rows(first[n]) for n in TABLE_NAMES}
     # The same files again: refresh would skip them as applied, so apply them as new.
     again = SnapshotStore(spark, str(tmp_path / "again"))
-    again.adopt({n: store.path(store.latest()["snapshot_id"], n) for n in TABLE_NAMES}, tag=json.dumps({"through": None}))
+    again.adopt({n: store.path(store.latest()["snapshot_id"], n) for n in TABLE_NAMES})
     refresh(feed, again)
     after = {n: rows(df) for n, df in again.read(again.latest(), TABLE_NAMES).items()}
     for n in ("users", "drivers", "stores", "items", "orders", "order_items"):

@@ -4,6 +4,7 @@ import pytest
 
 import feedrows
 from relform.plans import tables as t
+from relform.plans.model import normalize, refresh
 from relform.sources.feed import scan_feed
 from relform.sources.snapshot import SnapshotStore
 from relform.streaming.feed_stream import apply_drop_files, latest_tables
@@ -47,15 +48,30 @@ def test_stream_equals_one_load_and_resumes_with_new_files(spark, tmp_path):
     assert rows(got["deliveries"]) == rows(t.deliveries_table(whole))
 
 
-def test_a_file_arriving_out_of_name_order_is_refused(spark, tmp_path):
+def test_a_late_file_and_a_new_checkpoint_lose_and_repeat_nothing(spark, tmp_path):
     drops = str(tmp_path / "drops")
     store = SnapshotStore(spark, str(tmp_path / "model"))
-    checkpoint = str(tmp_path / "checkpoint")
-    feedrows.drop_files(drops, {NAMES[3]: files(1)[NAMES[0]]})
-    apply_drop_files(spark, drops, store, checkpoint, tables=["users"])
-    feedrows.drop_files(drops, {NAMES[0]: files(1)[NAMES[0]]})
-    with pytest.raises(Exception, match="arrived after"):
-        apply_drop_files(spark, drops, store, checkpoint, tables=["users"])
+    row = lambda user: [{"user_id": user, "user_phone": f"P{user}"}]
+    feedrows.drop_files(drops, {NAMES[3]: row(1)})
+    apply_drop_files(spark, drops, store, str(tmp_path / "one"), tables=["users"])
+    feedrows.drop_files(drops, {NAMES[0]: row(2)})
+    apply_drop_files(spark, drops, store, str(tmp_path / "one"), tables=["users"])
+    assert rows(latest_tables(store, ["users"])["users"]) == [(1, "P1"), (2, "P2")]
+    feedrows.drop_files(drops, {NAMES[4]: row(3)})
+    apply_drop_files(spark, drops, store, str(tmp_path / "two"), tables=["users"])
+    assert rows(latest_tables(store, ["users"])["users"]) == [(1, "P1"), (2, "P2"), (3, "P3")]
+    assert len(store.complete()) == 1 + 3
+
+
+def test_refresh_applies_every_file_it_is_given(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "model"))
+    row = lambda phone: [{"user_id": 1, "user_phone": phone}]
+    phone = lambda: rows(store.read(store.latest())["users"])
+    for name, number in ((NAMES[3], "first"), (NAMES[0], "late"), (NAMES[3], "again")):
+        folder = str(tmp_path / number)
+        feedrows.drop_files(folder, {name: row(number)})
+        (refresh if store.latest() else normalize)(scan_feed(spark, folder), store)
+        assert phone() == [(1, number)]
 
 
 class FailingStore(SnapshotStore):
