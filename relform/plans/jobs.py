@@ -9,15 +9,16 @@ every constraint holds.
 
 from __future__ import annotations
 
-
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relform.functions.scalars import render
 from relform.plans import loads
 from relform.plans.model import counts_frame, normalize, refresh
-from relform.schema import MODEL, STATE_NAMES, TABLE_NAMES
+from relform.schema import MODEL, STATE_NAMES, TABLE_NAMES, TABLES, TS, Table
 from relform.sources.catalog import read_feed, read_state, read_table, state_paths
 from relform.sources.snapshot import SnapshotStore
 from relform.sources.work import new_location
@@ -69,17 +70,21 @@ def change_counts(old: DataFrame, new: DataFrame, key: str, name: str) -> DataFr
     ).select(F.lit(name).alias("table_name"), "inserted", "updated", "unchanged", "deleted")
 
 
+def _refreshed(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The stored tables, and the same after a refresh into a store of its own."""
+    store = model_store(spark)
+    store.adopt(state_paths(root))
+    refresh(read_feed(spark, root), store)
+    return read_state(spark, root), store.read(store.latest(), TABLE_NAMES)
+
+
 def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
     """What a refresh of the stored model with the feed would change, per table:
     rows inserted, updated, unchanged and deleted (always 0, a refresh never deletes).
 
     The refresh runs into a scratch snapshot store; the stored tables are untouched.
     """
-    store = model_store(spark)
-    store.adopt(state_paths(root))
-    refresh(read_feed(spark, root), store)
-    new = store.read(store.latest(), TABLE_NAMES)
-    old = read_state(spark, root)
+    old, new = _refreshed(spark, root)
     parts = [change_counts(old[t.name], new[t.name], t.primary_key, t.name) for t in MODEL]
     with ThreadPoolExecutor(max_workers=len(parts)) as pool:
         rows = list(pool.map(lambda df: tuple(df.first()), parts))
@@ -88,6 +93,41 @@ def refresh_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def changed_values(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
+    """One row per value that ``new`` inserts or updates against ``old``, both as text.
+
+    An inserted row gives every column but its key, an updated one the columns that differ.
+    """
+    key, values = table.primary_key, [c for c in table.columns if c != table.primary_key]
+    types = {f.name: f.dataType for f in table.schema.fields}
+    before = old.select(key, F.struct(*values).alias("_old"))
+    both = new.select(key, F.struct(*values).alias("_new")).join(before, key, "left")
+    inserted = F.col("_old").isNull()
+    cells = F.array(*(
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(inserted, "insert").otherwise("update").alias("change"),
+            render(F.col(f"_old.{c}"), types[c]).alias("old_value"),
+            render(F.col(f"_new.{c}"), types[c]).alias("new_value"),
+            (inserted | ~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}"))).alias("differs"),
+        )
+        for c in values
+    ))
+    rows = both.select(F.lit(table.name).alias("table_name"), F.col(key).alias("row_id"), F.inline(cells))
+    return rows.where("differs").drop("differs")
+
+
+def refresh_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every value a refresh inserts or updates, old and new, so that a consumer can
+    replicate only the difference.  Published whole, after the refreshed model passed
+    its audit."""
+    old, new = _refreshed(spark, root)
+    changes = reduce(DataFrame.unionByName, (changed_values(old[t.name], new[t.name], t) for t in MODEL))
+    store = model_store(spark)
+    store.publish({"changes": changes})
+    return store.read(store.latest())["changes"]
+
+
 def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Persist the stored model as one new snapshot and count its tables read back."""
     names = [STATE_NAMES[t] for t in TABLE_NAMES]
@@ -116,19 +156,19 @@ FIRST_LOAD_COUNTS_SQL = _counts_sql(
     }
 )
 
-REFRESH_COUNTS_SQL = _counts_sql(
-    {
-        "users": loads.USERS_REFRESHED_SQL,
-        "drivers": loads.DRIVERS_REFRESHED_SQL,
-        "addresses": loads.ADDRESSES_REFRESHED_SQL,
-        "categories": loads.CATEGORIES_REFRESHED_SQL,
-        "stores": loads.STORES_REFRESHED_SQL,
-        "items": loads.ITEMS_REFRESHED_SQL,
-        "orders": loads.ORDERS_REFRESHED_SQL,
-        "order_items": loads.ORDER_ITEMS_REFRESHED_SQL,
-        "deliveries": loads.DELIVERIES_REFRESHED_SQL,
-    }
-)
+REFRESHED_SQL = {
+    "users": loads.USERS_REFRESHED_SQL,
+    "drivers": loads.DRIVERS_REFRESHED_SQL,
+    "addresses": loads.ADDRESSES_REFRESHED_SQL,
+    "categories": loads.CATEGORIES_REFRESHED_SQL,
+    "stores": loads.STORES_REFRESHED_SQL,
+    "items": loads.ITEMS_REFRESHED_SQL,
+    "orders": loads.ORDERS_REFRESHED_SQL,
+    "order_items": loads.ORDER_ITEMS_REFRESHED_SQL,
+    "deliveries": loads.DELIVERIES_REFRESHED_SQL,
+}
+
+REFRESH_COUNTS_SQL = _counts_sql(REFRESHED_SQL)
 
 SNAPSHOT_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{STATE_NAMES[t]}' AS table_name, count(*) AS row_count FROM {STATE_NAMES[t]}" for t in TABLE_NAMES
@@ -145,19 +185,25 @@ FROM ({refreshed}) n FULL OUTER JOIN {known} o ON n.{key} = o.{key}"""
 
 
 REFRESH_CHANGES_SQL = "\nUNION ALL\n".join(
-    _change_sql(t.name, t.primary_key, sql, STATE_NAMES[t.name])
-    for t, sql in zip(
-        MODEL,
-        [
-            loads.USERS_REFRESHED_SQL,
-            loads.DRIVERS_REFRESHED_SQL,
-            loads.ADDRESSES_REFRESHED_SQL,
-            loads.CATEGORIES_REFRESHED_SQL,
-            loads.STORES_REFRESHED_SQL,
-            loads.ITEMS_REFRESHED_SQL,
-            loads.ORDERS_REFRESHED_SQL,
-            loads.ORDER_ITEMS_REFRESHED_SQL,
-            loads.DELIVERIES_REFRESHED_SQL,
-        ],
-    )
+    _change_sql(name, TABLES[name].primary_key, sql, STATE_NAMES[name]) for name, sql in REFRESHED_SQL.items()
 )
+
+
+def _changed_values_sql(table: Table) -> str:
+    def text(c: str, dtype) -> str:
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S.%f')" if dtype == TS else f"CAST({c} AS VARCHAR)"
+
+    key = table.primary_key
+    columns = "\nUNION ALL\n".join(
+        f"""SELECT '{table.name}' AS table_name, n.{key} AS row_id, '{f.name}' AS column_name,
+       CASE WHEN o.{key} IS NULL THEN 'insert' ELSE 'update' END AS change,
+       {text(f"o.{f.name}", f.dataType)} AS old_value, {text(f"n.{f.name}", f.dataType)} AS new_value
+FROM refreshed n LEFT JOIN {STATE_NAMES[table.name]} o ON n.{key} = o.{key}
+WHERE o.{key} IS NULL OR n.{f.name} IS DISTINCT FROM o.{f.name}"""
+        for f in table.schema.fields
+        if f.name != key
+    )
+    return f"SELECT * FROM (WITH refreshed AS MATERIALIZED ({REFRESHED_SQL[table.name]})\n{columns})"
+
+
+REFRESH_CHANGE_ROWS_SQL = "\nUNION ALL\n".join(_changed_values_sql(t) for t in MODEL)

@@ -1,75 +1,98 @@
 """Jobs over a folder of tables: each function takes a session and the folder holding
 ``delivery_feed`` (and, for refreshes, the current model under its state names) and
-returns one model table as a DataFrame.
+returns one model table.
 
 ``load_*`` build a table on an empty target; ``refresh_*`` upsert the feed into the
-existing table.  Dictionaries (addresses, categories) come first because stores,
-items and orders refer to them by id.
+existing table.  The table is written whole, its keys and references are checked, and
+only then is it published and read back; a failed check publishes nothing.  The tables
+it refers to are not built for that: the ids they will hold follow from the feed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from relform.plans import tables as t
+from relform.plans.model import audit
 from relform.sources.catalog import read_feed, read_state
+from relform.sources.snapshot import SnapshotStore
+from relform.sources.work import new_location
+
+
+def _published(
+    spark: SparkSession, name: str, build: Callable[[], DataFrame], parents: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Write the table, check it against ``parents``, publish it and read it back."""
+    store = SnapshotStore(spark, new_location(spark, "model"))
+    store.publish({name: lambda _: build()}, audit=lambda written: audit(written, parents))
+    return store.read(store.latest(), [name])[name]
 
 
 def load_users(spark: SparkSession, root: str) -> DataFrame:
     """users on an empty target: one row per user with the winning phone."""
-    return t.users_table(read_feed(spark, root))
+    return _published(spark, "users", lambda: t.users_table(read_feed(spark, root)))
 
 
 def load_drivers(spark: SparkSession, root: str) -> DataFrame:
     """drivers on an empty target; rows without a driver id are skipped."""
-    return t.drivers_table(read_feed(spark, root))
+    return _published(spark, "drivers", lambda: t.drivers_table(read_feed(spark, root)))
 
 
 def load_addresses(spark: SparkSession, root: str) -> DataFrame:
     """The address dictionary with dense ids in order of first arrival."""
-    return t.addresses_table(read_feed(spark, root))
+    return _published(spark, "addresses", lambda: t.addresses_table(read_feed(spark, root)))
 
 
 def load_categories(spark: SparkSession, root: str) -> DataFrame:
     """The category dictionary with dense ids in order of first arrival."""
-    return t.categories_table(read_feed(spark, root))
+    return _published(spark, "categories", lambda: t.categories_table(read_feed(spark, root)))
 
 
 def load_stores(spark: SparkSession, root: str) -> DataFrame:
     """Each store with the id of its latest address text."""
     feed = read_feed(spark, root)
-    return t.stores_table(feed, t.addresses_table(feed))
+    addresses = t.addresses_table(feed)
+    return _published(spark, "stores", lambda: t.stores_table(feed, addresses), {"addresses": addresses})
 
 
 def load_items(spark: SparkSession, root: str) -> DataFrame:
     """Each item with its latest title and category id."""
     feed = read_feed(spark, root)
-    return t.items_table(feed, t.categories_table(feed))
+    categories = t.categories_table(feed)
+    return _published(spark, "items", lambda: t.items_table(feed, categories), {"categories": categories})
 
 
 def load_orders(spark: SparkSession, root: str) -> DataFrame:
     """One header per order with its delivery address id."""
     feed = read_feed(spark, root)
-    return t.orders_table(feed, t.addresses_table(feed))
+    addresses = t.addresses_table(feed)
+    parents = {"addresses": addresses, "users": t.loaded_ids(feed, "users"), "stores": t.loaded_ids(feed, "stores")}
+    return _published(spark, "orders", lambda: t.orders_table(feed, addresses), parents)
 
 
 def load_order_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per order and item; money truncated to whole units."""
-    return t.order_items_table(read_feed(spark, root))
+    feed = read_feed(spark, root)
+    parents = {name: t.loaded_ids(feed, name) for name in ("orders", "items")}
+    return _published(spark, "order_items", lambda: t.order_items_table(feed), parents)
 
 
 def load_order_items_exact_money(spark: SparkSession, root: str) -> DataFrame:
-    """Order lines keeping cents in price and discount."""
+    """Order lines keeping cents in price and discount, to compare with the load; not published."""
     return t.order_items_table(read_feed(spark, root), truncate_money=False)
 
 
 def load_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivery attempt; attempts with a NULL key part are appended."""
-    return t.deliveries_table(read_feed(spark, root))
+    feed = read_feed(spark, root)
+    parents = {name: t.loaded_ids(feed, name) for name in ("orders", "drivers")}
+    return _published(spark, "deliveries", lambda: t.deliveries_table(feed), parents)
 
 
 def load_deliveries_nulls_equal(spark: SparkSession, root: str) -> DataFrame:
-    """Idempotent delivery load: NULL key parts compare equal."""
+    """Idempotent delivery load, to compare with the load: NULL key parts compare equal; not published."""
     return t.deliveries_table(read_feed(spark, root), nulls_distinct=False)
 
 
@@ -83,59 +106,83 @@ def rerun_deliveries_twice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_users(spark: SparkSession, root: str) -> DataFrame:
+    """Known users take the feed's winning phones; new users are added."""
     state = read_state(spark, root, ["users"])
-    return t.users_table(read_feed(spark, root), state["users"])
+    return _published(spark, "users", lambda: t.users_table(read_feed(spark, root), state["users"]))
 
 
 def refresh_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Known couriers take the feed's winning phones; new couriers are added."""
     state = read_state(spark, root, ["drivers"])
-    return t.drivers_table(read_feed(spark, root), state["drivers"])
+    return _published(spark, "drivers", lambda: t.drivers_table(read_feed(spark, root), state["drivers"]))
 
 
 def refresh_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Known addresses keep their ids; new texts get the next ones."""
     state = read_state(spark, root, ["addresses"])
-    return t.addresses_table(read_feed(spark, root), state["addresses"])
+    return _published(spark, "addresses", lambda: t.addresses_table(read_feed(spark, root), state["addresses"]))
 
 
 def refresh_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Known categories keep their ids; new names get the next ones."""
     state = read_state(spark, root, ["categories"])
-    return t.categories_table(read_feed(spark, root), state["categories"])
+    return _published(spark, "categories", lambda: t.categories_table(read_feed(spark, root), state["categories"]))
 
 
 def refresh_stores(spark: SparkSession, root: str) -> DataFrame:
+    """Stores take their latest address; stores the feed gives none stay."""
     state = read_state(spark, root, ["stores", "addresses"])
     feed = read_feed(spark, root)
     addresses = t.addresses_table(feed, state["addresses"])
-    return t.stores_table(feed, addresses, state["stores"])
+    return _published(
+        spark, "stores", lambda: t.stores_table(feed, addresses, state["stores"]), {"addresses": addresses}
+    )
 
 
 def refresh_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items take their latest title and category; items the feed gives none stay."""
     state = read_state(spark, root, ["items", "categories"])
     feed = read_feed(spark, root)
     categories = t.categories_table(feed, state["categories"])
-    return t.items_table(feed, categories, state["items"])
+    return _published(
+        spark, "items", lambda: t.items_table(feed, categories, state["items"]), {"categories": categories}
+    )
 
 
 def refresh_orders(spark: SparkSession, root: str) -> DataFrame:
-    state = read_state(spark, root, ["orders", "addresses"])
+    """A later header replaces all values of an order; orders without one stay."""
+    state = read_state(spark, root, ["orders", "addresses", "users", "stores"])
     feed = read_feed(spark, root)
     addresses = t.addresses_table(feed, state["addresses"])
-    return t.orders_table(feed, addresses, state["orders"])
+    parents = {"addresses": addresses} | {n: t.loaded_ids(feed, n, state[n]) for n in ("users", "stores")}
+    return _published(spark, "orders", lambda: t.orders_table(feed, addresses, state["orders"]), parents)
 
 
 def refresh_order_items(spark: SparkSession, root: str) -> DataFrame:
-    state = read_state(spark, root, ["order_items"])
-    return t.order_items_table(read_feed(spark, root), state["order_items"])
+    """The latest row of a line wins whole; lines the feed does not mention stay."""
+    state = read_state(spark, root, ["order_items", "orders", "items"])
+    feed = read_feed(spark, root)
+    parents = {name: t.loaded_ids(feed, name, state[name]) for name in ("orders", "items")}
+    return _published(spark, "order_items", lambda: t.order_items_table(feed, state["order_items"]), parents)
+
+
+def _refreshed_deliveries(spark: SparkSession, root: str, nulls_distinct: bool) -> DataFrame:
+    state = read_state(spark, root, ["deliveries", "orders", "drivers"])
+    feed = read_feed(spark, root)
+    parents = {name: t.loaded_ids(feed, name, state[name]) for name in ("orders", "drivers")}
+    return _published(
+        spark, "deliveries", lambda: t.deliveries_table(feed, state["deliveries"], nulls_distinct), parents
+    )
 
 
 def refresh_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    state = read_state(spark, root, ["deliveries"])
-    return t.deliveries_table(read_feed(spark, root), state["deliveries"])
+    """Attempts with a complete key update the known ones; all others are appended."""
+    return _refreshed_deliveries(spark, root, nulls_distinct=True)
 
 
 def refresh_deliveries_nulls_equal(spark: SparkSession, root: str) -> DataFrame:
-    state = read_state(spark, root, ["deliveries"])
-    return t.deliveries_table(read_feed(spark, root), state["deliveries"], nulls_distinct=False)
+    """The refresh that can be repeated: NULL key parts compare equal, so nothing multiplies."""
+    return _refreshed_deliveries(spark, root, nulls_distinct=False)
 
 
 # ---------------------------------------------------------------------------
@@ -355,9 +402,10 @@ UNION ALL SELECT * FROM (SELECT * FROM known_deliveries
         else ""
     )
     return f"""WITH {_FEED},
+{_TUPLES},
 attempts AS (
-  SELECT b, r, order_id, driver_id, delivery_started_at AS started_at, delivered_at AS finished_at,
-         canceled_at AS cancelled_at, CAST(NULL AS BIGINT) AS kid FROM feed{seed}
+  SELECT b, r, order_id, driver_id, started_at, finished_at, cancelled_at, CAST(NULL AS BIGINT) AS kid
+  FROM tuples{seed}
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id, driver_id, started_at ORDER BY b DESC, r DESC) AS rn,

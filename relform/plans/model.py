@@ -60,21 +60,17 @@ def model_plan(
     }
 
 
-def build(plan: Plan) -> dict[str, DataFrame]:
-    """Evaluate a plan without writing: lazy tables, parents first."""
-    built: dict[str, DataFrame] = {}
-    for name, make in plan.items():
-        built[name] = make(built)
-    return built
-
-
-def constraint_checks(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+def constraint_checks(
+    tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None
+) -> list[DataFrame]:
     """One single-row frame per constraint of the model: constraint_name, violations.
 
     Names are ``table.column`` or ``table.col1,col2``.  9 primary keys (NULL or
     repeated), 4 unique keys (rows with a NULL part exempt), 10 foreign keys (NULL
     references exempt).  Constraints of tables absent from ``tables`` are skipped.
+    ``parents`` holds tables (or just their keys) that are referred to but not checked.
     """
+    known = {**(parents or {}), **tables}
     present = [table for table in MODEL if table.name in tables]
     checks = []
     for table in present:
@@ -87,10 +83,10 @@ def constraint_checks(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
             checks.append(count_unique(tables[table.name], table.unique, f"{table.name}.{','.join(table.unique)}"))
     for table in present:
         for fk in table.references:
-            if fk.parent in tables:
+            if fk.parent in known:
                 checks.append(
                     count_foreign_key(
-                        tables[table.name], fk.column, tables[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
+                        tables[table.name], fk.column, known[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
                     )
                 )
     return checks
@@ -103,13 +99,15 @@ AUDIT_JOBS = 8
 """Constraint checks run as this many concurrent small Spark jobs."""
 
 
-def check_all(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, int]], dict[str, int]]:
+def check_all(
+    tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None
+) -> tuple[list[tuple[str, int]], dict[str, int]]:
     """Violated constraints as (name, violations) and the row count of each table.
 
     Each check is a small aggregation job over written tables; they run
     concurrently, which keeps each plan small instead of planning one union of all.
     """
-    checks = constraint_checks(tables)
+    checks = constraint_checks(tables, parents)
     with ThreadPoolExecutor(max_workers=AUDIT_JOBS) as pool:
         found = list(pool.map(lambda df: df.first(), checks))
     # Primary-key checks also count their table's rows in the same aggregation.
@@ -118,9 +116,9 @@ def check_all(tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, int]], d
     return [(r["constraint_name"], int(r["violations"])) for r in found if r["violations"]], counts
 
 
-def audit(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def audit(tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None) -> dict[str, int]:
     """Fail when any of the model's constraints is violated; else return row counts."""
-    broken, counts = check_all(tables)
+    broken, counts = check_all(tables, parents)
     if broken:
         shown = "; ".join(f"{name}: {n}" for name, n in broken)
         raise ConstraintViolation(f"model constraint audit failed: {shown}")

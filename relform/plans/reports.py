@@ -8,16 +8,17 @@ all rows, packaging items on every twentieth line) are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import nan_to_null, to_whole_long
 from relform.operators.constraints import missing_references
 from relform.operators.joins import join_dimension
+from relform.operators.merge import single_per_batch
 from relform.plans import tables as t
 from relform.schema import FILE_ROW, SOURCE_FILE
 from relform.sources.catalog import FEED_TABLE, read_feed, read_state, table_path
-from relform.sources.feed import read_feed_table
+from relform.sources.feed import EXACT_DISCOUNT, read_feed_table
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -55,14 +56,11 @@ def user_phone_changes(spark: SparkSession, root: str) -> DataFrame:
     return both.where(~F.col("known_phone").eqNullSafe(F.col("feed_phone"))).select("user_id", "known_phone", "feed_phone")
 
 
-_LINE_VALUES = ["item_quantity", "item_price", "item_canceled_quantity", "item_replaced_id", "item_discount"]
-
-
 def repeated_order_lines(spark: SparkSession, root: str) -> DataFrame:
     """Order lines given with two or more different value tuples across the feed."""
     raw = _raw(spark, root)
-    lines = raw.select("order_id", "item_id", *[_nan_free(c) for c in _LINE_VALUES])
-    tuples = lines.groupBy("order_id", "item_id", *_LINE_VALUES).agg(F.count(F.lit(1)).alias("rows"))
+    lines = raw.select("order_id", "item_id", *[_nan_free(c) for c in t.LINE_VALUES])
+    tuples = lines.groupBy("order_id", "item_id", *t.LINE_VALUES).agg(F.count(F.lit(1)).alias("rows"))
     per_key = tuples.groupBy("order_id", "item_id").agg(
         F.count(F.lit(1)).alias("variants"), F.sum("rows").alias("feed_rows")
     )
@@ -79,18 +77,6 @@ def resolve_order_address_ids(spark: SparkSession, root: str) -> DataFrame:
     return join_dimension(raw, ids, "address_text", "inner").select(SOURCE_FILE, FILE_ROW, "order_id", "address_id")
 
 
-_ORDER_TUPLE = [
-    "user_id",
-    "store_id",
-    "address_text",
-    "created_at",
-    "paid_at",
-    "payment_type",
-    "order_discount",
-    "order_cancellation_reason",
-]
-
-
 def _conflicts(rows: DataFrame, entity: str, key: str, values: list[str]) -> DataFrame:
     tuples = rows.groupBy(SOURCE_FILE, key, *values).agg(F.lit(1).alias("_one"))
     per_key = tuples.groupBy(SOURCE_FILE, key).agg(F.count(F.lit(1)).alias("variants"))
@@ -105,12 +91,34 @@ def feed_within_file_conflicts(spark: SparkSession, root: str) -> DataFrame:
     stores = raw.where(F.col("store_address").isNotNull()).select(SOURCE_FILE, "store_id", "store_address")
     items = raw.where(F.col("item_category").isNotNull()).select(SOURCE_FILE, "item_id", "item_title", "item_category")
     orders = raw.where(F.col("address_text").isNotNull()).select(
-        SOURCE_FILE, "order_id", *[_nan_free(c) if c == "order_discount" else F.col(c) for c in _ORDER_TUPLE]
+        SOURCE_FILE, "order_id", *[_nan_free(c) if c == "order_discount" else F.col(c) for c in t.ORDER_HEADER]
     )
     return (
         _conflicts(stores, "store", "store_id", ["store_address"])
         .unionByName(_conflicts(items, "item", "item_id", ["item_title", "item_category"]))
-        .unionByName(_conflicts(orders, "order", "order_id", _ORDER_TUPLE))
+        .unionByName(_conflicts(orders, "order", "order_id", t.ORDER_HEADER))
+    )
+
+
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of an order's header that the feed delivered, with the file that
+    starts it and the file that replaces it (NULL for the current version).
+
+    A file repeating the header before it continues that version.  Each order has at
+    most one row per file here, so its window stays small however often it is sent.
+    """
+    feed = read_feed(spark, root).where(F.col("address_text").isNotNull())
+    values = [*t.ORDER_HEADER, EXACT_DISCOUNT]
+    headers = single_per_batch(feed, ["order_id", SOURCE_FILE], values, "order")
+    by_file = Window.partitionBy("order_id").orderBy(SOURCE_FILE)
+    header = F.struct(*values)
+    starts = headers.withColumn("_starts", ~header.eqNullSafe(F.lag(header).over(by_file))).where("_starts")
+    return starts.select(
+        "order_id",
+        F.row_number().over(by_file).cast("long").alias("version"),
+        F.col(SOURCE_FILE).alias("from_file"),
+        F.lead(SOURCE_FILE).over(by_file).alias("to_file"),
+        *t.ORDER_HEADER,
     )
 
 
@@ -241,3 +249,21 @@ stamped AS (
 SELECT order_id, created_at, first_file, arrived_at,
        (epoch_us(arrived_at) - epoch_us(created_at)) / 3.6e9 AS delay_hours
 FROM stamped WHERE (epoch_us(arrived_at) - epoch_us(created_at)) / 3.6e9 > {LATE_AFTER_HOURS}"""
+
+ORDER_HISTORY_SQL = """WITH headers AS (
+  SELECT DISTINCT source_file, order_id, user_id, store_id, address_text, created_at, paid_at, payment_type,
+         CASE WHEN isnan(order_discount) THEN NULL ELSE order_discount END AS order_discount, order_cancellation_reason
+  FROM delivery_feed WHERE address_text IS NOT NULL
+),
+told AS (
+  SELECT *, row(user_id, store_id, address_text, created_at, paid_at, payment_type, order_discount,
+                order_cancellation_reason) AS header FROM headers
+),
+starts AS (
+  SELECT * FROM told WINDOW w AS (PARTITION BY order_id ORDER BY source_file)
+  QUALIFY row_number() OVER w = 1 OR header IS DISTINCT FROM lag(header) OVER w
+)
+SELECT order_id, row_number() OVER w AS version, source_file AS from_file, lead(source_file) OVER w AS to_file,
+       user_id, store_id, address_text, created_at, paid_at, payment_type,
+       CAST(order_discount AS DECIMAL(28,6)) AS order_discount, order_cancellation_reason
+FROM starts WINDOW w AS (PARTITION BY order_id ORDER BY source_file)"""

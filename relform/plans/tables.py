@@ -46,7 +46,7 @@ from relform.schema import (
     STORES,
     USERS,
 )
-from relform.sources.feed import UNITS
+from relform.sources.feed import EXACT_DISCOUNT, UNITS
 from relform.sources.work import materialize
 
 
@@ -124,9 +124,10 @@ ORDER_HEADER = [
 
 
 def order_headers(feed: DataFrame) -> DataFrame:
-    """One header per order from the latest file that gives it a delivery address."""
+    """One header per order from the latest file that gives it a delivery address; two
+    headers for one order in one file fail the job, even if only rounding hides it."""
     rows = feed.where(F.col("address_text").isNotNull())
-    return latest_strict(rows, ["order_id"], ORDER_HEADER, "order")
+    return latest_strict(rows, ["order_id"], [*ORDER_HEADER, EXACT_DISCOUNT], "order").drop(EXACT_DISCOUNT)
 
 
 def orders_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -186,13 +187,9 @@ ATTEMPT_COLUMNS = {
 }
 
 
-def _attempts(feed: DataFrame) -> DataFrame:
-    return project(feed, ATTEMPT_COLUMNS)
-
-
 def delivery_tuples(feed: DataFrame) -> DataFrame:
     """Distinct delivery tuples per file at their first row, in model column names."""
-    return distinct_per_batch(_attempts(feed), ["order_id", "driver_id", "started_at", "finished_at", "cancelled_at"])
+    return distinct_per_batch(project(feed, ATTEMPT_COLUMNS), ["order_id", "driver_id", "started_at", "finished_at", "cancelled_at"])
 
 
 def _number(df: DataFrame, id_col: str, start: int) -> DataFrame:
@@ -202,14 +199,14 @@ def _number(df: DataFrame, id_col: str, start: int) -> DataFrame:
 def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_distinct: bool = True) -> DataFrame:
     """One row per delivery attempt on the key (order_id, driver_id, started_at).
 
-    With ``nulls_distinct`` (a database unique key) repeated tuples inside a file
-    count once at their first row; a tuple with a NULL key part never matches and
-    becomes its own row in every file holding it; complete keys merge, the latest
-    tuple giving finished_at and cancelled_at.  Without it, NULL key parts compare
-    equal, every key gets one row, and the latest feed row wins.  Known rows keep
-    their ids; new rows are numbered by their first position.
+    Repeated tuples inside a file count once at their first row, and the latest
+    remaining tuple of a key gives finished_at and cancelled_at.  With
+    ``nulls_distinct`` (a database unique key) a tuple with a NULL key part never
+    matches and becomes its own row in every file holding it.  Without it, NULL key
+    parts compare equal and every key gets one row.  Known rows keep their ids; new
+    rows are numbered by their first position.
     """
-    attempts = delivery_tuples(feed) if nulls_distinct else _attempts(feed)
+    attempts = delivery_tuples(feed)
     out = upsert_nullable_key(
         known,
         attempts,
@@ -222,3 +219,22 @@ def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_dist
         number=_number,
     )
     return out.select(*DELIVERIES.columns)
+
+
+# Per table, its key and the feed column that must hold a value for a row to create it.
+CREATED_BY = {
+    "users": ("user_id", "user_id"),
+    "drivers": ("driver_id", "driver_id"),
+    "stores": ("store_id", "store_address"),
+    "items": ("item_id", "item_category"),
+    "orders": ("order_id", "address_text"),
+}
+
+
+def loaded_ids(feed: DataFrame, table: str, known: DataFrame | None = None) -> DataFrame:
+    """The keys ``table`` holds once ``feed`` is applied, without building the table."""
+    key, needed = CREATED_BY[table]
+    ids = feed.where(F.col(needed).isNotNull()).select(key)
+    if known is not None:
+        ids = ids.unionByName(known.select(key))
+    return ids.distinct()

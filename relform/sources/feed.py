@@ -33,6 +33,10 @@ from relform.schema import BATCH, FEED_COLUMNS, FEED_TYPES, FILE_ROW, MONEY, ROW
 # so that truncation never sees a value already rounded to six places.
 UNITS = {"item_price": "item_price_units", "item_discount": "item_discount_units"}
 
+# The order discount before rounding: two discounts that differ only beyond the sixth
+# place are still two different headers of one order.
+EXACT_DISCOUNT = "order_discount_exact"
+
 _IDS = ("order_id", "user_id", "store_id", "item_id", "driver_id", "item_replaced_id")
 _COUNTS = ("item_quantity", "item_canceled_quantity")
 _MONEY = ("order_discount", "item_price", "item_discount")
@@ -135,6 +139,7 @@ def conform_columns(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     cols = [F.col(k) for k in keep]
     cols += [_convert(n, types[n]) for n in FEED_COLUMNS]
     cols += [_units(n, types[n]) for n in UNITS]
+    cols += [scalars.nan_to_null(F.col("order_discount").cast("double")).alias(EXACT_DISCOUNT)]
     return df.select(*cols)
 
 
@@ -147,7 +152,7 @@ def feed_from_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a combined feed table and return the typed, positioned feed."""
     raw = read_feed_table(spark, path)
     typed = conform_columns(raw, keep=(SOURCE_FILE, FILE_ROW))
-    return with_positions(typed).select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values())
+    return with_positions(typed).select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values(), EXACT_DISCOUNT)
 
 
 def empty_feed(spark: SparkSession) -> DataFrame:
@@ -155,6 +160,7 @@ def empty_feed(spark: SparkSession) -> DataFrame:
     fields += [T.StructField(SOURCE_FILE, T.StringType())]
     fields += [T.StructField(n, t) for n, t in FEED_TYPES.items()]
     fields += [T.StructField(u, MONEY) for u in UNITS.values()]
+    fields += [T.StructField(EXACT_DISCOUNT, T.DoubleType())]
     return spark.createDataFrame([], T.StructType(fields))
 
 
@@ -223,4 +229,4 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     names = sorted({unquote(f.rsplit("/", 1)[-1]) for f in files})
     ranks = spark.createDataFrame([(n, i) for i, n in enumerate(names)], f"{SOURCE_FILE} string, {BATCH} int")
     positioned = with_positions(typed, ranks)
-    return positioned.select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values())
+    return positioned.select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values(), EXACT_DISCOUNT)

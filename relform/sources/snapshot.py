@@ -165,6 +165,11 @@ class SnapshotStore:
     def reject(self, snapshot_id: str, tag: str = "") -> None:
         self._append(snapshot_id, REJECTED, tag)
 
+    def _discard(self, snapshot_id: str) -> None:
+        """Remove the folder of a snapshot that this call began and could not complete."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{snapshot_id}")
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
     def publish(
         self,
         tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
@@ -180,7 +185,8 @@ class SnapshotStore:
         table is built from.  Tables whose parents are written go out together, up
         to ``parallel`` concurrent Spark jobs.  ``audit`` runs on the written tables,
         raises to stop the commit and may return the row counts it computed.  On any
-        failure the snapshot is rejected and the previous one stays the latest.
+        failure the snapshot is rejected, its files are removed and the previous one
+        stays the latest.
         """
         sid = self.begin(tag)
         try:
@@ -189,6 +195,7 @@ class SnapshotStore:
         except Exception:
             # A stopped process records nothing; only failures are logged as rejected.
             self.reject(sid, tag)
+            self._discard(sid)
             raise
         return self.commit(sid, list(tables), tag, counts)
 

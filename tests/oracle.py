@@ -42,7 +42,7 @@ def canonical(v):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return None
+            return "NaN"
         return repr(round(v, 9))
     if isinstance(v, decimal.Decimal):
         return format(v.normalize(), "f") if v == v else None

@@ -4,9 +4,14 @@ smallest feed, plus the core loads on the next scale."""
 import pytest
 
 import oracle
-from relform.plans import audits, feed_views, jobs, loads, reports
+from relform.operators.constraints import ConstraintViolation
+from relform.plans import audits, daily, feed_views, jobs, loads, reports
 
 PAIRS = [
+    (daily.store_daily_sales, daily.STORE_DAILY_SALES_SQL),
+    (daily.driver_daily_deliveries, daily.DRIVER_DAILY_DELIVERIES_SQL),
+    (reports.order_history, reports.ORDER_HISTORY_SQL),
+    (jobs.refresh_change_rows, jobs.REFRESH_CHANGE_ROWS_SQL),
     (loads.load_users, loads.USERS_LOADED_SQL),
     (loads.load_drivers, loads.DRIVERS_LOADED_SQL),
     (loads.load_addresses, loads.ADDRESSES_LOADED_SQL),
@@ -78,8 +83,8 @@ ODD = [
     in (
         loads.load_users,
         loads.load_addresses,
-        loads.load_deliveries,
-        loads.load_order_items,
+        loads.load_deliveries_nulls_equal,
+        loads.load_order_items_exact_money,
         reports.feed_within_file_conflicts,
         reports.orders_without_address,
         audits.audit_primary_keys,
@@ -97,6 +102,12 @@ def test_odd_tables(spark, data_root, job, sql):
     oracle.assert_same(job(spark, folder), oracle.connect(folder), sql)
 
 
+@pytest.mark.parametrize("job", [loads.load_order_items, loads.load_deliveries], ids=lambda job: job.__name__)
+def test_rows_of_orders_that_never_had_an_address_fail_the_load(spark, data_root, job):
+    with pytest.raises(ConstraintViolation, match="order_id"):
+        job(spark, f"{data_root}/odd")
+
+
 def test_odd_conflicts_fail_the_item_load(spark, data_root):
     with pytest.raises(Exception, match="two different rows"):
         loads.load_items(spark, f"{data_root}/odd").collect()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from relform.operators.dedup import distinct_per_batch, first_arrivals
 from relform.operators.keys import dense_ids
 from relform.operators.merge import latest_per_key, single_per_batch
-from relform.plans import loads
+from relform.plans import tables
+from relform.sources.catalog import read_feed
 
 
 @settings(max_examples=8, deadline=None)
@@ -71,18 +72,12 @@ def _explain(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-def test_loads_use_no_python_and_prune_the_scan(spark, data_root, capsys):
-    folder = f"{data_root}/sf0.001"
-    for job in (loads.load_users, loads.load_orders, loads.load_order_items, loads.load_deliveries):
-        text = _explain(job(spark, folder), capsys)
+def test_tables_use_no_python_and_prune_the_scan(spark, data_root, capsys):
+    feed = read_feed(spark, f"{data_root}/sf0.001")
+    for build in (tables.users_table, tables.order_headers, tables.delivery_tuples, tables.store_addresses):
+        text = _explain(build(feed), capsys)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-        assert "ReadSchema" in text
-    users = _explain(loads.load_users(spark, folder), capsys)
+        assert "ReadSchema" in text and "SinglePartition" not in text
+    users = _explain(tables.users_table(feed), capsys)
     schemas = [line for line in users.splitlines() if line.strip().startswith("ReadSchema")]
     assert schemas and not any("item_title" in line or "address_text" in line for line in schemas)
-
-
-def test_load_plans_have_no_single_partition_exchange_over_feed_rows(spark, data_root, capsys):
-    folder = f"{data_root}/sf0.001"
-    for job in (loads.load_users, loads.load_stores, loads.load_order_items, loads.load_deliveries):
-        assert "SinglePartition" not in _explain(job(spark, folder), capsys)

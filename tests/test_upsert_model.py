@@ -38,7 +38,7 @@ def database_deliveries(files, nulls_distinct=True):
     for file_rows in files:
         seen = []
         for row in file_rows:
-            if nulls_distinct and row in seen:
+            if row in seen:
                 continue
             seen.append(row)
             order, driver, started, finished, cancelled = row
