@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_TEXT_AT_ONCE = 1 << 22
+_TEXT_AT_ONCE = 1 << 20
 """Bytes of text split at a time, which bounds a worker's memory."""
 
 
@@ -30,7 +30,7 @@ def split_words(texts: pa.Array, separator: str = " ") -> Words:
 
 
 def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in slices of about 4 MB; a longer text is a slice of its own."""
+    """The texts in slices of about 1 MB; a longer text is a slice of its own."""
     size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // _TEXT_AT_ONCE
     cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
