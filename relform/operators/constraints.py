@@ -9,7 +9,8 @@ any other), and only those values meet the parent keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,14 +84,26 @@ def foreign_key_violations(
     )
 
 
-def count_primary_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows that break a primary key (NULL keys and every row of a repeated key), and
-    the table's row count from the same aggregation: constraint_name, violations, rows."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    bad = F.col(key).isNull() | (F.col("n") > 1)
-    return counts.agg(
+def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionAll, frames)
+
+
+def count_primary_keys(keys: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per constraint name, the rows that break its primary key (NULL keys and every row of
+    a repeated key) and the table's row count: constraint_name, violations, rows.
+
+    ``keys`` maps a name to a table and its whole-number key.  All tables are counted in
+    one aggregation; a table without rows is absent from the result.
+    """
+    rows = _stacked(
+        df.select(F.lit(name).alias("constraint_name"), F.col(key).cast("long").alias("key"))
+        for name, (df, key) in keys.items()
+    )
+    counts = rows.groupBy("constraint_name", "key").agg(F.count(F.lit(1)).alias("n"))
+    bad = F.col("key").isNull() | (F.col("n") > 1)
+    return counts.groupBy("constraint_name").agg(
         F.sum(F.when(bad, F.col("n"))).alias("violations"), F.sum("n").alias("rows")
-    ).select(F.lit(name).alias("constraint_name"), "violations", F.coalesce(F.col("rows"), F.lit(0)).alias("rows"))
+    )
 
 
 def count_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -98,6 +111,22 @@ def count_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return v.agg(F.sum("row_count").alias("violations")).select(F.lit(name).alias("constraint_name"), "violations")
 
 
-def count_foreign_key(child: DataFrame, column: str, parent: DataFrame, parent_key: str, name: str) -> DataFrame:
-    v = missing_references(child, column, parent, parent_key)
-    return v.agg(F.sum("lines").alias("violations")).select(F.lit(name).alias("constraint_name"), "violations")
+def count_foreign_keys(
+    references: Mapping[str, tuple[DataFrame, str, str]], parents: Mapping[str, tuple[DataFrame, str]]
+) -> DataFrame:
+    """Per constraint name, the rows whose non-NULL reference has no parent row:
+    constraint_name, violations.
+
+    ``references`` maps a name to a child table, its column and the name of the parent in
+    ``parents``, which maps a name to a table and its whole-number key.  All references are
+    reduced to distinct values and meet all parent keys in one anti join.
+    """
+    held = _stacked(
+        df.select(F.lit(name).alias("constraint_name"), F.lit(parent).alias("parent"), F.col(column).cast("long").alias("key"))
+        for name, (df, column, parent) in references.items()
+    )
+    held = held.where(F.col("key").isNotNull()).groupBy("constraint_name", "parent", "key").agg(F.count(F.lit(1)).alias("n"))
+    keys = _stacked(
+        df.select(F.lit(parent).alias("parent"), F.col(key).cast("long").alias("key")) for parent, (df, key) in parents.items()
+    )
+    return held.join(keys, ["parent", "key"], "left_anti").groupBy("constraint_name").agg(F.sum("n").alias("violations"))

@@ -1,11 +1,10 @@
 """Joins whose strategy depends on a measured size, not on a guess.
 
-Most joins here are left to Spark: a side is broadcast only when its measured size
+Joins here are left to Spark: a side is broadcast only when its measured size
 (the Parquet files it reads, or under adaptive execution the shuffle output it
 produced) is below ``spark.sql.autoBroadcastJoinThreshold``; otherwise both sides
 shuffle on the key.  Spark's size estimates for aggregates and filters never fall
-below their input, so the bound holds.  :func:`join_local` broadcasts relations
-built on the driver, whose size is known and bounded by their builders.
+below their input, so the bound holds.
 """
 
 from __future__ import annotations
@@ -20,11 +19,6 @@ def join_dimension(big: DataFrame, small: DataFrame, on, how: str = "inner") ->
     return big.join(small, on, how)
 
 
-def join_local(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with a relation built on the driver, whose size is known: always broadcast."""
-    return big.join(F.broadcast(small), on, how)
-
-
 def lookup_key(df: DataFrame, dictionary: DataFrame, text: str, value: str, id_col: str, out: str) -> DataFrame:
     """Add ``out``, the dictionary id (``id_col``) of the text in ``df[text]``.
 

@@ -1,70 +1,40 @@
 """Dense, stable surrogate keys in order of first arrival.
 
 A database sequence hands out ids one row at a time.  The distributed equivalent
-numbers rows by a global order without moving them to one task: rows are cut into
-buckets of at most ``bucket_rows`` consecutive source rows, the buckets are counted,
-a running sum of the (few) bucket counts gives each bucket's offset, and rows are
-numbered inside their bucket.  The ids equal a global ``row_number()`` over the same
-order, are deterministic when recomputed, and no task sees more than one bucket.
+numbers rows by a global order without moving them to one task: rows are
+range-partitioned by position and stored with their place in their partition, and the
+sizes of the partitions before it give each partition's first id.  The ids equal a
+global ``row_number()`` over the same order, at any number of rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relform.operators.joins import join_local
+from relform.sources.work import materialize
 
-BUCKET_ROWS = 1 << 20
-"""Most consecutive source rows per bucket, so at most this many rows per numbering task."""
+_PLACE = (1 << 33) - 1
+"""The bits of ``monotonically_increasing_id`` that count the rows of a partition."""
 
-MAX_BUCKETS_ON_DRIVER = 1_000_000
-"""Most bucket counts summed on the driver; beyond that the running sum is a
-distributed window over the counts and the offsets are joined with a shuffle."""
 
-
-def dense_ids(
-    df: DataFrame,
-    order: Sequence[str],
-    id_col: str,
-    start: int = 0,
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
+def dense_ids(df: DataFrame, order: Sequence[str], id_col: str, start: int = 0) -> DataFrame:
     """Add ``id_col`` = ``start`` + 1, 2, 3, ... in ascending ``order``.
 
-    ``order`` lists position columns, coarsest first (for example
-    ``src_batch, src_row``); the last one is a row number that is cut into buckets.
-    Positions must be unique.  ``df`` is read twice (bucket counts, then numbering),
-    so pass a materialised or cheap frame.
+    ``order`` lists position columns, coarsest first; positions must be unique.  The rows
+    are stored once; only one count per shuffle partition reaches the driver, however
+    many rows there are.
     """
-    *coarse, fine = list(order)
-    bucket = "_bucket"
-    keyed = df.withColumn(bucket, F.floor(F.col(fine) / F.lit(bucket_rows)))
-    bucket_keys = [*coarse, bucket]
-    counts = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.limit(MAX_BUCKETS_ON_DRIVER + 1).collect()
-    if len(found) <= MAX_BUCKETS_ON_DRIVER:
-        # One row per bucket: the running sum is computed on the driver and the
-        # offsets are broadcast as a relation of known size.
-        rows, total = [], start
-        for r in sorted(found, key=lambda r: tuple(r[k] for k in bucket_keys)):
-            rows.append((*[r[k] for k in bucket_keys], total))
-            total += r["_n"]
-        types = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
-        ddl = ", ".join(f"{k} {types[k]}" for k in bucket_keys) + ", _offset bigint"
-        offsets = df.sparkSession.createDataFrame(rows, ddl)
-        joined = join_local(keyed, offsets, bucket_keys)
-    else:
-        running = Window.orderBy(*bucket_keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        offsets = counts.select(
-            *bucket_keys, (F.sum("_n").over(running) - F.col("_n") + F.lit(start)).alias("_offset")
-        )
-        joined = keyed.join(offsets, bucket_keys)
-    within = Window.partitionBy(*bucket_keys).orderBy(fine)
-    numbered = joined.withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("long"))
-    return numbered.drop(bucket, "_offset")
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit(_PLACE))
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ranges.withColumn("_part", F.spark_partition_id()).withColumn("_place", place), "numbered")
+    size = {r["_part"]: r["count"] for r in stored.groupBy("_part").count().collect()}
+    before = accumulate((size.get(part, 0) for part in range(max(size, default=0))), initial=start)
+    first = F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")
+    return stored.withColumn(id_col, F.get(first, F.col("_part")) + F.col("_place") + 1).drop("_part", "_place")
 
 
 def next_id(existing: DataFrame | None, id_col: str) -> int:

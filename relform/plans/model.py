@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from relform.operators.constraints import (
     ConstraintViolation,
-    count_foreign_key,
-    count_primary_key,
+    count_foreign_keys,
+    count_primary_keys,
     count_unique,
 )
 from relform.functions.frames import conform
@@ -63,7 +63,7 @@ def model_plan(
 def constraint_checks(
     tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame] | None = None
 ) -> list[DataFrame]:
-    """One single-row frame per constraint of the model: constraint_name, violations.
+    """Frames of constraint_name and violations that together cover the model's constraints.
 
     Names are ``table.column`` or ``table.col1,col2``.  9 primary keys (NULL or
     repeated), 4 unique keys (rows with a NULL part exempt), 10 foreign keys (NULL
@@ -72,23 +72,19 @@ def constraint_checks(
     """
     known = {**(parents or {}), **tables}
     present = [table for table in MODEL if table.name in tables]
-    checks = []
-    for table in present:
-        checks.append(count_primary_key(tables[table.name], table.primary_key, f"{table.name}.{table.primary_key}"))
+    checks = [count_primary_keys({f"{t.name}.{t.primary_key}": (tables[t.name], t.primary_key) for t in present})]
     for table in present:
         if table.name in ("addresses", "categories"):
             for col in table.unique:
                 checks.append(count_unique(tables[table.name], [col], f"{table.name}.{col}"))
         elif table.unique:
             checks.append(count_unique(tables[table.name], table.unique, f"{table.name}.{','.join(table.unique)}"))
-    for table in present:
-        for fk in table.references:
-            if fk.parent in known:
-                checks.append(
-                    count_foreign_key(
-                        tables[table.name], fk.column, known[fk.parent], fk.parent_key, f"{table.name}.{fk.column}"
-                    )
-                )
+    references = [(t.name, fk) for t in present for fk in t.references if fk.parent in known]
+    if references:
+        checks.append(count_foreign_keys(
+            {f"{name}.{fk.column}": (tables[name], fk.column, fk.parent) for name, fk in references},
+            {fk.parent: (known[fk.parent], fk.parent_key) for _, fk in references},
+        ))
     return checks
 
 
@@ -96,7 +92,7 @@ DEPENDS = {"stores": ("addresses",), "items": ("categories",), "orders": ("addre
 """Tables each load is built from; the others only need the feed and their state."""
 
 AUDIT_JOBS = 8
-"""Constraint checks run as this many concurrent small Spark jobs."""
+"""Constraint checks run as this many concurrent Spark jobs."""
 
 
 def check_all(
@@ -104,15 +100,16 @@ def check_all(
 ) -> tuple[list[tuple[str, int]], dict[str, int]]:
     """Violated constraints as (name, violations) and the row count of each table.
 
-    Each check is a small aggregation job over written tables; they run
-    concurrently, which keeps each plan small instead of planning one union of all.
+    All primary keys are one aggregation over the written tables and all references one
+    anti join; they and the unique keys run concurrently.
     """
     checks = constraint_checks(tables, parents)
     with ThreadPoolExecutor(max_workers=AUDIT_JOBS) as pool:
-        found = list(pool.map(lambda df: df.first(), checks))
+        found = [row for rows in pool.map(DataFrame.collect, checks) for row in rows]
     # Primary-key checks also count their table's rows in the same aggregation.
     keyed = {f"{t.name}.{t.primary_key}": t.name for t in MODEL if t.name in tables}
-    counts = {keyed[r["constraint_name"]]: int(r["rows"]) for r in found if r["constraint_name"] in keyed}
+    counts = dict.fromkeys(tables, 0)
+    counts |= {keyed[r["constraint_name"]]: int(r["rows"]) for r in found if r["constraint_name"] in keyed}
     return [(r["constraint_name"], int(r["violations"])) for r in found if r["violations"]], counts
 
 

@@ -63,7 +63,7 @@ def drivers_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _dictionary(entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None) -> DataFrame:
-    new = materialize(insert_if_absent(known, entries, [value]))
+    new = insert_if_absent(known, entries, [value])
     numbered = dense_ids(new, order, id_col, next_id(known, id_col)).select(id_col, value)
     return numbered if known is None else known.select(id_col, value).unionByName(numbered)
 

@@ -21,13 +21,14 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relform.functions import scalars
-from relform.operators.joins import join_local
+from relform.operators.keys import dense_ids
 from relform.schema import BATCH, FEED_COLUMNS, FEED_TYPES, FILE_ROW, MONEY, ROW, SOURCE_FILE
+from relform.sources.work import materialize
 
 # Extra columns of the internal feed: money truncated toward zero from the raw value,
 # so that truncation never sees a value already rounded to six places.
@@ -55,40 +56,22 @@ def require_columns(columns: Iterable[str], where: str) -> None:
 
 FOOTER_READERS = 16
 
-MAX_FILES_ON_DRIVER = 1_000_000
-"""Most drop-file names ranked on the driver; a feed with more files is ranked and
-joined with a distributed window and a shuffle join instead."""
 
+def file_ranks(names: DataFrame) -> DataFrame:
+    """``source_file`` -> ``src_batch``, the 0-based rank of the name in ascending order.
 
-def file_ranks(names: DataFrame) -> tuple[DataFrame, bool]:
-    """``source_file`` -> ``src_batch``, the 0-based rank of the name in ascending
-    order, and whether the ranks were built on the driver.
-
-    Only the distinct names are computed: one row per drop file, a few bytes each,
-    never rows of the feed.  They are ranked on the driver and joined back as a
-    broadcast relation of known size; beyond ``MAX_FILES_ON_DRIVER`` files the
-    ranking stays distributed.
+    One row per drop file is ranked, never rows of the feed.
     """
-    spark = names.sparkSession
-    distinct = names.select(SOURCE_FILE).distinct()
-    found = distinct.limit(MAX_FILES_ON_DRIVER + 1).collect()
-    if len(found) <= MAX_FILES_ON_DRIVER:
-        ordered = sorted(r[0] for r in found if r[0] is not None)
-        rows = [(name, i) for i, name in enumerate(ordered)]
-        return spark.createDataFrame(rows, f"{SOURCE_FILE} string, {BATCH} int"), True
-    w = Window.orderBy(SOURCE_FILE)
-    return distinct.select(SOURCE_FILE, (F.dense_rank().over(w) - 1).cast("int").alias(BATCH)), False
-
-
-def with_positions(df: DataFrame, ranks: DataFrame | None = None, ranks_on_driver: bool = True) -> DataFrame:
+    distinct = names.select(SOURCE_FILE).where(F.col(SOURCE_FILE).isNotNull()).distinct()
+    return dense_ids(distinct, [SOURCE_FILE], BATCH, start=-1).withColumn(BATCH, F.col(BATCH).cast("int"))
+
+
+def with_positions(df: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """Add ``src_batch`` and ``src_row`` to rows carrying ``source_file`` and ``file_row``.
 
-    Ranks built on the driver are broadcast (their size is known); distributed ranks
-    of a feed with very many files are joined with a shuffle.
+    The ranks are a stored table, so Spark chooses the join by their measured size.
     """
-    if ranks is None:
-        ranks, ranks_on_driver = file_ranks(df)
-    joined = join_local(df, ranks, SOURCE_FILE) if ranks_on_driver else df.join(ranks, SOURCE_FILE)
+    joined = df.join(file_ranks(df) if ranks is None else ranks, SOURCE_FILE)
     return joined.withColumn(ROW, F.col(FILE_ROW).cast("long"))
 
 
@@ -228,5 +211,5 @@ def scan_files(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     # File URIs may be percent-encoded; Parquet metadata gives the decoded name.
     names = sorted({unquote(f.rsplit("/", 1)[-1]) for f in files})
     ranks = spark.createDataFrame([(n, i) for i, n in enumerate(names)], f"{SOURCE_FILE} string, {BATCH} int")
-    positioned = with_positions(typed, ranks)
+    positioned = with_positions(typed, materialize(ranks.coalesce(1), "file-ranks"))
     return positioned.select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values(), EXACT_DISCOUNT)

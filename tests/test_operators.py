@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -14,24 +15,33 @@ from relform.plans import tables
 from relform.sources.catalog import read_feed
 
 
+@pytest.fixture(scope="module")
+def many_ranges(spark):
+    """Keep small shuffle partitions apart, so that ids run across several ranges."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 50)), min_size=1, max_size=60, unique=True))
-def test_dense_ids_equal_a_global_row_number(spark, positions):
+def test_dense_ids_equal_a_global_row_number(spark, many_ranges, positions):
     df = spark.createDataFrame(positions, "src_batch int, src_row long")
-    got = dense_ids(df, ["src_batch", "src_row"], "id", start=100, bucket_rows=4)
+    got = dense_ids(df, ["src_batch", "src_row"], "id", start=100)
     want = df.withColumn("id", 100 + F.row_number().over(Window.orderBy("src_batch", "src_row")))
     assert sorted(map(tuple, got.select("src_batch", "src_row", "id").collect())) == sorted(
         map(tuple, want.collect())
     )
 
 
-def test_dense_ids_do_not_depend_on_partitioning(spark):
+def test_dense_ids_do_not_depend_on_partitioning(spark, many_ranges):
     rows = [(b, r) for b in range(3) for r in range(200)]
     random.Random(7).shuffle(rows)
     df = spark.createDataFrame(rows, "src_batch int, src_row long")
-    a = dense_ids(df.repartition(1), ["src_batch", "src_row"], "id", bucket_rows=16)
-    b = dense_ids(df.repartition(13), ["src_batch", "src_row"], "id", bucket_rows=16)
-    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    a = dense_ids(df.repartition(1), ["src_batch", "src_row"], "id")
+    b = dense_ids(df.repartition(13), ["src_batch", "src_row"], "id")
+    want = sorted((b, r, b * 200 + r + 1) for b, r in rows)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())) == want
 
 
 @settings(max_examples=8, deadline=None)
