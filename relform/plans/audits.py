@@ -70,13 +70,15 @@ def audit_first_load(spark: SparkSession, root: str) -> DataFrame:
     """Violated constraints of the nine tables a first load would build from the feed.
 
     The tables are staged in a snapshot that is never committed, so nothing is
-    published whatever the audit finds; the checks then run on the staged tables.
+    published whatever the audit finds; the checks then run on the staged tables, whose
+    files are removed afterwards.
     """
     store = SnapshotStore(spark, new_location(spark, "audit"))
     sid = store.begin()
     staged = store.stage(sid, model_plan(read_feed(spark, root)), DEPENDS)
     broken, _ = check_all(staged)
     store.reject(sid)
+    store.discard(sid)
     return spark.createDataFrame(broken, "constraint_name string, violations bigint")
 
 
@@ -105,13 +107,13 @@ def rebuild_wide_order_lines(spark: SparkSession, root: str) -> DataFrame:
     items = s["items"].select("item_id", "item_title", "category_id")
     categories = s["categories"].select("category_id", "category_name")
 
-    wide = lines.join(orders, "order_id", "left")
-    wide = join_dimension(wide, users, "user_id", "left")
-    wide = join_dimension(wide, delivery_address, "address_id", "left")
-    wide = join_dimension(wide, stores, "store_id", "left")
-    wide = join_dimension(wide, store_address, "store_address_id", "left")
-    wide = join_dimension(wide, items, "item_id", "left")
-    wide = join_dimension(wide, categories, "category_id", "left")
+    # Parents are joined with each other first, so that the lines move only twice.
+    stores = join_dimension(stores, store_address, "store_address_id", "left")
+    headers = join_dimension(orders, users, "user_id", "left")
+    headers = join_dimension(headers, delivery_address, "address_id", "left")
+    headers = join_dimension(headers, stores, "store_id", "left")
+    titles = join_dimension(items, categories, "category_id", "left")
+    wide = lines.join(headers, "order_id", "left").join(titles, "item_id", "left")
     return wide.select(
         "order_item_id",
         "order_id",

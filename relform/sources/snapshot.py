@@ -165,8 +165,8 @@ class SnapshotStore:
     def reject(self, snapshot_id: str, tag: str = "") -> None:
         self._append(snapshot_id, REJECTED, tag)
 
-    def _discard(self, snapshot_id: str) -> None:
-        """Remove the folder of a snapshot that this call began and could not complete."""
+    def discard(self, snapshot_id: str) -> None:
+        """Remove the folder of a snapshot that this store object began and will not complete."""
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{snapshot_id}")
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
@@ -195,7 +195,7 @@ class SnapshotStore:
         except Exception:
             # A stopped process records nothing; only failures are logged as rejected.
             self.reject(sid, tag)
-            self._discard(sid)
+            self.discard(sid)
             raise
         return self.commit(sid, list(tables), tag, counts)
 
