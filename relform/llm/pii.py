@@ -32,8 +32,35 @@ PATTERNS = {
     r"(?<=(?:token|secret|key|TOKEN|SECRET|KEY)\s{0,2}[=:]\s{0,2}[\"']?[0-9A-Fa-f]{32,64})",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?<![0-9])(?:\([0-9]{2,4}\)|[0-9]{2,4})(?:[ .-][0-9]{2,4}){2,4}(?![0-9])|(?<![0-9+])\+[0-9]{9,15}(?![0-9])",
 }
+
+_GAP = r"(?:[ .-]?\(|\)[ .-]?|[ .-])?"
+_DIGITS_AFTER_CODE = {
+    8: "45|47|65|216|356|357|370|371|852", 9: "27|31|33|34|41|48|56|61|212|351|380|420|421", 10: "1|7|30|44|52|90|91",
+}
+"""Country codes by the length of the numbers that follow them, where a country has one length."""
+
+COMPLETE_PHONES = (
+    r"(?<![0-9+])\+(?:" + "|".join(
+        rf"(?:{codes})(?: ?\(0\))?(?:{_GAP}[0-9]){{{n}}}" for n, codes in _DIGITS_AFTER_CODE.items()
+    ) + r")(?![0-9])",
+    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    r"(?<![0-9+])\+[0-9]{1,3}[ .-][0-9]{1,2}[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    r"(?<![0-9])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9])",
+)
+"""Layouts that show where a phone number ends, whatever digits follow."""
+
+
+def _other_phones() -> str:
+    """Nine to fifteen digits in groups, up to where another value starts."""
+    others = "|".join([*(PATTERNS[k] for k in ("email", "ip", "date", "card", "ssn")), *COMPLETE_PHONES])
+    group = rf"[ .-](?!{others})(?=[0-9]{{2,4}}(?![0-9]))"
+    gap = rf"(?:(?<=\+[0-9]{{1,3}})[ .-]?\(|(?<=\([0-9]{{2,4}})\)(?:{group})|{group})?"
+    start = r"(?:(?<![0-9+])\+|(?<![0-9])(?=\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-])\(?)"
+    return rf"{start}[0-9](?:{gap}[0-9]){{8,14}}(?![0-9])"
+
+
+PATTERNS["phone"] = "|".join([*COMPLETE_PHONES, _other_phones()])
 """What a value of each kind looks like; where two fit, the first counts."""
 
 FIRST_DAY, DAYS_SIDE = "1900-01-01", 270

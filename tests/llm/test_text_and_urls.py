@@ -33,6 +33,20 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert iso.split("-") == other.split(".")[::-1] and new[4].endswith("1981-02-29")
 
 
+def _replaced(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r["text"], r["values_replaced"]) for r in sorted(pii.pseudonymize(docs, "key").collect(), key=lambda r: r["doc_id"])]
+
+
+def test_a_phone_ends_where_another_value_starts(spark):
+    phones = ["+1 (826) 555-4081", "826-555-4081", "+49 171 55 50 17"]
+    values = ["190.137.12.7", "1980-02-29", "29.02.1980", "4539578763621486", "4539 5787 6362 1486", "123-45-6789", "826-555-4082"]
+    alone = dict(zip(phones + values, _replaced(spark, phones + values)))
+    pairs = [(p, v) for p in phones for v in values]
+    assert _replaced(spark, [f"{p} {v}" for p, v in pairs]) == [(f"{alone[p][0]} {alone[v][0]}", 2) for p, v in pairs]
+    assert _replaced(spark, [f"{p} 42" for p in phones[:2]]) == [(f"{alone[p][0]} 42", 1) for p in phones[:2]]
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pii.permute_characters(F.col("n"), "t", F.lit("k")).alias("p")).distinct().count() == 1000
