@@ -47,6 +47,14 @@ def test_a_phone_ends_where_another_value_starts(spark):
     assert _replaced(spark, [f"{p} 42" for p in phones[:2]]) == [(f"{alone[p][0]} 42", 1) for p in phones[:2]]
 
 
+def test_an_iban_ends_before_the_next_word(spark):
+    ibans = ["AT61 1904 3002 3457 3201", "ES9121000418450200051332", "NO93 8601 1117 947"]
+    alone = [text for text, _ in _replaced(spark, ibans)]
+    assert not set(alone) & set(ibans)
+    for after in ("BIC", "SWIFT", "42", "2024 EUR"):
+        assert _replaced(spark, [f"{v} {after}" for v in ibans]) == [(f"{new} {after}", 1) for new in alone]
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pii.permute_characters(F.col("n"), "t", F.lit("k")).alias("p")).distinct().count() == 1000
