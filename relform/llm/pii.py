@@ -56,9 +56,12 @@ COMPLETE_PHONES = (
     r"(?<![0-9+])\+(?:" + "|".join(
         rf"(?:{codes})(?: ?\(0\))?(?:{_GAP}[0-9]){{{n}}}" for n, codes in _DIGITS_AFTER_CODE.items()
     ) + r")(?![0-9])",
-    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
+    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?|(?<![0-9]))(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
     r"(?<![0-9+])\+[0-9]{1,3}[ .-][0-9]{1,2}[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])",
     r"(?<![0-9])0[0-9](?:[ .-][0-9]{2}){4}(?![0-9])",
+    r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?|(?<![0-9]))\((?:0[0-9]{1,4}|[0-9]{2,3})\)[ ./-]?[0-9]{5,8}(?:-[0-9]{1,4})?(?![0-9])",
+    r"(?<![0-9+])\+[0-9]{1,3}[ .-](?:\(0\) ?)?[0-9]{1,5}[ ./-][0-9]{5,9}(?:-[0-9]{1,4})?(?![0-9])",
+    r"(?<![0-9+-])0[0-9]{1,4}[ /-][0-9]{5,8}(?:-[0-9]{1,4})?(?![0-9])",
 )
 """Layouts that show where a phone number ends, whatever digits follow."""
 
@@ -66,8 +69,10 @@ COMPLETE_PHONES = (
 def _other_phones() -> str:
     """Nine to fifteen digits in groups, up to where another value starts."""
     others = "|".join([*(PATTERNS[k] for k in ("email", "ip", "date", "card", "ssn")), *COMPLETE_PHONES])
-    group = rf"[ .-](?!{others})(?=[0-9]{{2,4}}(?![0-9]))"
-    gap = rf"(?:(?<=\+[0-9]{{1,3}})[ .-]?\(|(?<=\([0-9]{{2,4}})\)(?:{group})|{group})?"
+    # A long group is the last one; a single digit is an area right after the country code.
+    size = r"[0-9]{2,8}(?![0-9])|(?<=\+[0-9]{1,3}[ .-])[0-9][ .-]"
+    group = rf"(?<![0-9]{{6}})[ .-](?!{others})(?={size})"
+    gap = rf"(?:(?<=\+[0-9]{{1,3}})[ .-]?\(|(?<=\([0-9]{{1,4}})\)(?:{group})?|{group})?"
     start = r"(?:(?<![0-9+])\+|(?<![0-9])(?=\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-])\(?)"
     return rf"{start}[0-9](?:{gap}[0-9]){{8,14}}(?![0-9])"
 

@@ -55,6 +55,21 @@ def test_an_iban_ends_before_the_next_word(spark):
         assert _replaced(spark, [f"{v} {after}" for v in ibans]) == [(f"{new} {after}", 1) for new in alone]
 
 
+def test_phones_are_found_in_common_notations(spark):
+    same = [
+        ["+49 30 1234567", "+49 (0)30 1234567", "+49301234567", "030 1234567", "(030) 1234567", "030/1234567"],
+        ["(555)123-4567", "+1 (555)123-4567", "+15551234567", "(555) 1234567", "555.123.4567"],
+        ["+44 20 7946 0958", "020 7946 0958", "+44 (0)20 7946 0958"], ["+33 6 12 34 56 78", "06 12 34 56 78"],
+        ["+81 3 1234 5678"], ["+43 1 512 45 67"], ["+91 98765 43210"], ["+55 11 91234-5678"],
+    ]
+    for phones in same:
+        found = _replaced(spark, [f"{p} 42" for p in phones[:2]] + phones)
+        assert all(n == 1 for _, n in found), found
+        assert len({"".join(filter(str.isdigit, text))[-9:] for text, _ in found[len(phones[:2]):]}) == 1, found
+    others = ["in 2019 12345 of 67890", "3.14159265358", "2024 10 11", "0.1234567890"]
+    assert _replaced(spark, others) == [(t, 0) for t in others]
+
+
 def test_permutation_is_one_to_one(spark):
     numbers = spark.range(1000).select(F.lpad(F.col("id").cast("string"), 3, "0").alias("n"))
     assert numbers.select(pii.permute_characters(F.col("n"), "t", F.lit("k")).alias("p")).distinct().count() == 1000
