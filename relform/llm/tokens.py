@@ -49,29 +49,32 @@ class WordEncoder:
 
     No token spans the border between a word and the single space before the next one, so a
     text whose white space comes in single characters is encoded by its words; other texts
-    are encoded whole.
+    are encoded whole, and so are those that contain one of the vocabulary's added tokens.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
-            vocabulary = json.load(f)["model"]["vocab"]
+            stored = json.load(f)
+        vocabulary = stored["model"]["vocab"]
+        added = {token["content"]: token["id"] for token in stored.get("added_tokens", [])}
         spelled = _byte_of_character()
         # Ids follow the merge rules, so merging by smallest id is merging by rule order.
-        # The special token's name is not spelled as mergeable text.
+        # Added tokens are found before merging; their names are not spelled as mergeable text.
         ranks = {
             bytes(spelled[c] for c in piece): i for piece, i in vocabulary.items()
-            if not re.fullmatch(r"<\|.*\|>", piece)
+            if piece not in added
         }
-        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.bpe = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.encoded_whole = "|".join([_UNEVEN_SPACE, *map(re.escape, added)])
         self.opens_word = np.zeros(max(ranks.values()) + 1, bool)
         self.opens_word[[i for piece, i in ranks.items() if piece[:1] == b" "]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self.bpe.encode_ordinary(text), "<u4")
+        return self.bpe.encode_to_numpy(text, allowed_special="all")
 
     def encode_batch(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as binary, four little-endian bytes an id."""
-        whole = pc.match_substring_regex(texts, _UNEVEN_SPACE)
+        whole = pc.match_substring_regex(texts, self.encoded_whole)
         words = split_words(pc.if_else(whole, "", texts))
         # A text's first word has no space before it; texts encoded whole count as such.
         alone = [

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from relform.llm import packing, piece_lattice, tokens, training_order
 
 TEXTS = [
-    "", "a", " a b", "x  y\n\n z", "don't stop's <|endoftext|> now", "nb\x1csp é ñ 漢字 😀 tab\t\ttab",
+    "", "a", " a b", "x  y\n\n z", "don't stop's <|endoftext|> now", "x <|endoftext|> y", "a<|endoftext|><|endoftext|>b <|endoftext", "x  <|endoftext|>  y",
+    "nb\x1csp é ñ 漢字 😀 tab\t\ttab",
     "1 22 333 !!! ..a", "a\n b \nc", "trail ", "trail  ", "word " * 3000, "▁ sign",
 ]
 
@@ -20,7 +21,6 @@ TEXTS = [
 def test_ids_equal_those_of_the_tokenizer():
     path = tokens.default_vocabulary()
     reference = Tokenizer.from_file(path)
-    reference.encode_special_tokens = True
     coded = tokens.encoder(path).encode_batch(pa.array(TEXTS))
     for text, ids in zip(TEXTS, coded.to_pylist()):
         assert np.frombuffer(ids, "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
