@@ -5,7 +5,8 @@ forward Viterbi pass finds the best score of every beginning of a word.  These s
 exact estimates for an A* search from the word's end backwards, so it visits the cuts in
 order of their score and stops after the ``n`` best.
 
-No piece reaches over a space, so a text's lattice falls into those of its words.  The forward
+No piece reaches from a word over the space after it, so a text's lattice falls into those of
+its words, each with all spaces before it: some pieces stand for several spaces.  The forward
 pass runs over all distinct words of a batch at once and also finds what each word's second
 cut loses.  Only the few words of a text that lose least can be cut otherwise in one of its
 ``n`` best cuts; these alone are searched backwards.
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.tables import python_workers_find_package, read
-from relform.llm.words import by_parts, gather, split_words
+from relform.llm.words import Words, by_parts, gather, split_words
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -51,6 +52,20 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
 
 
+def with_spaces_before(words: Words) -> Words:
+    """Words with the spaces before them, but for the first one; spaces that end a text are a
+    word of their own."""
+    last = np.array([w != "" for w in words.distinct], bool)[words.index]
+    last[words.start[1:] - 1] = True
+    ends = np.flatnonzero(last)
+    if len(ends) == len(last):
+        return words
+    spaces = np.diff(ends, prepend=-1) - 1
+    keys, index = np.unique(spaces * len(words.distinct) + words.index[ends], return_inverse=True)
+    distinct = [" " * n + words.distinct[i] for n, i in (divmod(k, len(words.distinct)) for k in keys.tolist())]
+    return Words(np.searchsorted(ends, words.start), index, distinct)
+
+
 class PieceLattice:
     """Pieces with their scores; characters without a piece fall back to their bytes."""
 
@@ -76,31 +91,37 @@ class PieceLattice:
     @classmethod
     def load(cls, path: str) -> "PieceLattice":
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        usable = lambda i, p: not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or SPACE in p[1:])
+        usable = lambda i, p: not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or SPACE in p.lstrip(SPACE))
         pieces = [(p if usable(i, p) else "", model.get_score(i)) for i in range(len(model)) for p in [model.id_to_piece(i)]]
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
 
     def best_cuts(self, word: str, n: int) -> list[Cut]:
         """Up to ``n`` cuts of a space followed by ``word``, best first, ties by their pieces."""
-        text, pieces, longest = SPACE + word, self.pieces, self.longest
+        own, pieces, longest = " " + word, self.pieces, self.longest
+        # A space sign in the text itself is spelled in bytes, as it is no space.
+        text = own.translate({ord(" "): SPACE, ord(SPACE): "\U0010ffff"})
         best = [0.0] + [-np.inf] * len(text)
         into: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
         for j in range(1, len(text) + 1):
             edges = []
             for i in range(max(0, j - longest), j):
                 found = pieces.get(text[i:j])
-                # A space sign in the text itself is spelled in bytes, as it is no space.
-                if found and (i == 0 or text[i] != SPACE):
+                if found:
                     edges.append((i, found[1], (found[0],)))
-            if text[j - 1] not in pieces or (j > 1 and text[j - 1] == SPACE):
-                spelled = tuple(self.byte_ids[b] for b in text[j - 1].encode())
+            if text[j - 1] not in pieces:
+                spelled = tuple(self.byte_ids[b] for b in own[j - 1].encode())
                 edges.append((j - 1, self.byte_score * len(spelled), spelled))
             best[j] = max(best[i] + s for i, s, _ in edges)
             into.append(edges)
         order, cuts = count(), []
-        heap = [(-best[-1], next(order), len(text), 0.0, None)]
+        # No place is on more than n ways worth following, however many cuts score the same.
+        left = [n] * (len(text) + 1)
+        heap = [(-best[-1], len(text), next(order), 0.0, None)]
         while heap and len(cuts) < n:
-            _, _, j, behind, tail = heapq.heappop(heap)
+            _, j, _, behind, tail = heapq.heappop(heap)
+            if not left[j]:
+                continue
+            left[j] -= 1
             if j == 0:
                 ids: list[int] = []
                 while tail:
@@ -108,8 +129,8 @@ class PieceLattice:
                     tail = tail[1]
                 cuts.append((behind, tuple(ids)))
                 continue
-            for i, score, own in into[j]:
-                heapq.heappush(heap, (-(best[i] + score + behind), next(order), i, score + behind, (own, tail)))
+            for i, score, piece in into[j]:
+                heapq.heappush(heap, (-(best[i] + score + behind), i, next(order), score + behind, (piece, tail)))
         return cuts
 
     def _build_tree(self) -> None:
@@ -130,6 +151,7 @@ class PieceLattice:
         size, n = len(words[0]) + 1, len(words)
         text = np.frombuffer("".join(SPACE + w for w in words).encode("utf-32-le"), "<u4").astype(np.int64).reshape(n, size)
         text[:, 1:][text[:, 1:] == ord(SPACE)] = 0x1FFFFF  # no space, so no piece has it
+        text[text == ord(" ")] = ord(SPACE)
         best, second = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
         best[0] = 0
         piece, back = np.full((size + 1, n), -1), np.zeros((size + 1, n), np.int64)
@@ -185,7 +207,7 @@ class PieceLattice:
         return [(score, best), *(c for c in self.known[word] if c[1] != best)][:n]
 
     def encode_batch(self, texts: pa.Array, n: int) -> pa.Array:
-        words = split_words(texts)
+        words = with_spaces_before(split_words(texts))
         ids, score, loss = self.best_of(words.distinct)
         table = np.array([i for own in ids for i in own], "<u4")
         start, rows = np.append(0, np.cumsum([len(own) for own in ids])), []
@@ -237,8 +259,8 @@ def lattice(path: str) -> PieceLattice:
 
 def encode(text: Column, n: int, model: str) -> Column:
     """The ``n`` best cuts of each text: ``ids`` (four little-endian bytes each) and ``score`` of
-    the best, and for each of the ``others`` its score and the words (from 0) that it cuts
-    otherwise.  NULL counts as empty; an empty text is the piece of one space."""
+    the best, and for each of the ``others`` its score and the words (from 0, each with all
+    spaces before it) that it cuts otherwise.  NULL counts as empty; an empty text is the piece of one space."""
 
     @F.arrow_udf(CUTS)
     def cuts(texts: pa.Array) -> pa.Array:

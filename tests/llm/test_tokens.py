@@ -106,6 +106,28 @@ def test_best_cuts_of_a_text_combine_those_of_its_words():
     assert np.allclose([row["score"], *(o["score"] for o in row["others"])], want)
 
 
+def test_pieces_of_several_spaces_are_used():
+    spaces = [("▁▁", -3.0), ("▁▁▁", -3.0), ("▁▁▁▁▁", -3.0)]
+    lattice = piece_lattice.PieceLattice([("", 0.0)] * 256 + [("▁", -3.0), ("a", -2.0), ("b", -2.5), ("ab", -4.4), ("▁a", -4.9), *spaces], list(range(256)))
+    for text in ("a    b", "  ab", "b   ", "a  b      a ab  ", "   ", "a b"):
+        whole, scores = "▁" + text.replace(" ", "▁"), []
+        for ends in itertools.product([0, 1], repeat=len(whole) - 1):
+            cuts = [0, *(i + 1 for i, e in enumerate(ends) if e), len(whole)]
+            parts = [whole[a:b] for a, b in zip(cuts, cuts[1:])]
+            if all(p in lattice.pieces for p in parts):
+                scores.append(sum(lattice.pieces[p][1] for p in parts))
+        row = lattice.encode_batch(pa.array(["b", text, "a"]), 4).to_pylist()[1]
+        assert np.allclose([row["score"], *(o["score"] for o in row["others"])], sorted(scores, reverse=True)[:4])
+        assert lattice.decode_batch(pa.array([row["ids"]])).to_pylist() == [text.encode()]
+
+
+def test_long_runs_of_spaces_take_the_fewest_pieces():
+    lattice = piece_lattice.lattice(piece_lattice.default_model())
+    rows = lattice.encode_batch(pa.array(["a" + " " * n + "b" for n in (4, 40, 3001)]), 3).to_pylist()
+    assert [len(r["ids"]) // 4 for r in rows] == [3, 5, 190]
+    assert all(len(r["others"]) == 2 for r in rows)
+
+
 def test_decoding_gives_the_text_again(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None])], "doc_id long, text string")
     assert all(r["same_text"] for r in piece_lattice.cut_documents(docs).collect())
