@@ -76,7 +76,7 @@ class PieceLattice:
         self.longest = max(map(len, self.pieces), default=1)
         self.byte_ids = byte_ids
         self.byte_score = min((s for _, s in self.pieces.values()), default=0.0) - 10
-        self.known: dict[str, list[Cut]] = {}
+        self.known: dict[tuple[str, int], list[Cut]] = {}
         # Characters of one byte without a piece are pieces of their own here.
         self.edges = dict(self.pieces) | {
             chr(b): (byte_ids[b], self.byte_score) for b in range(128) if chr(b) not in self.pieces
@@ -200,11 +200,11 @@ class PieceLattice:
 
     def _cuts(self, word: str, best: tuple[int, ...], score: float, n: int) -> list[Cut]:
         """``best`` and the next ``n - 1`` cuts."""
-        if word not in self.known:
+        if (word, n) not in self.known:
             if len(self.known) >= _REMEMBERED:
                 self.known.clear()
-            self.known[word] = self.best_cuts(word, n)
-        return [(score, best), *(c for c in self.known[word] if c[1] != best)][:n]
+            self.known[word, n] = self.best_cuts(word, n)
+        return [(score, best), *(c for c in self.known[word, n] if c[1] != best)][:n]
 
     def encode_batch(self, texts: pa.Array, n: int) -> pa.Array:
         words = with_spaces_before(split_words(texts))

@@ -106,6 +106,12 @@ def test_best_cuts_of_a_text_combine_those_of_its_words():
     assert np.allclose([row["score"], *(o["score"] for o in row["others"])], want)
 
 
+def test_a_later_call_can_ask_for_more_cuts():
+    lattice, texts = _lattice(), pa.array(["aba"])
+    lattice.encode_batch(texts, 2)
+    assert lattice.encode_batch(texts, 4) == _lattice().encode_batch(texts, 4)
+
+
 def test_pieces_of_several_spaces_are_used():
     spaces = [("▁▁", -3.0), ("▁▁▁", -3.0), ("▁▁▁▁▁", -3.0)]
     lattice = piece_lattice.PieceLattice([("", 0.0)] * 256 + [("▁", -3.0), ("a", -2.0), ("b", -2.5), ("ab", -4.4), ("▁a", -4.9), *spaces], list(range(256)))
