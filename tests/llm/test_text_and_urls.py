@@ -128,6 +128,12 @@ def test_distrust_flows_back_to_those_who_link(spark):
     }
 
 
+def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
+    pages = [(0, "http://x.net/fr/1", "")] + [(i, f"http://spam{i}.org/", '<a href="http://x.net/fr/1">') for i in range(1, 6)]
+    found = url_trust.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["verdict"] for r in found} == {"block"}
+
+
 @pytest.mark.parametrize("block", [7, 4096])
 def test_largest_products_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(top_products, "BLOCK_VECTORS", block)
