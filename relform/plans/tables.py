@@ -62,10 +62,12 @@ def drivers_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
     return upsert_last_wins(known, pairs, ["driver_id"], ["driver_phone"]).select(*DRIVERS.columns)
 
 
-def _dictionary(entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None) -> DataFrame:
+def _dictionary(
+    entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None, only_new: bool
+) -> DataFrame:
     new = insert_if_absent(known, entries, [value])
     numbered = dense_ids(new, order, id_col, next_id(known, id_col)).select(id_col, value)
-    return numbered if known is None else known.select(id_col, value).unionByName(numbered)
+    return numbered if known is None or only_new else known.select(id_col, value).unionByName(numbered)
 
 
 def address_entries(feed: DataFrame) -> DataFrame:
@@ -75,18 +77,18 @@ def address_entries(feed: DataFrame) -> DataFrame:
     return first_arrivals(cells, "address", [BATCH, "src_col", ROW])
 
 
-def addresses_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def addresses_table(feed: DataFrame, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
     """The address dictionary: known rows unchanged, unseen texts appended with the next
-    ids in arrival order."""
+    ids in arrival order.  With ``only_new`` just the rows to append."""
     entries = address_entries(feed)
-    return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known)
+    return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known, only_new)
 
 
-def categories_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def categories_table(feed: DataFrame, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
     """The category dictionary of ``item_category``, like :func:`addresses_table`."""
     cells = feed.select(BATCH, ROW, F.col("item_category").alias("category_name"))
     entries = first_arrivals(cells, "category_name", [BATCH, ROW])
-    return _dictionary(entries, [BATCH, ROW], "category_id", "category_name", known)
+    return _dictionary(entries, [BATCH, ROW], "category_id", "category_name", known, only_new)
 
 
 def store_addresses(feed: DataFrame) -> DataFrame:
@@ -140,13 +142,16 @@ def orders_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None
 LINE_VALUES = ["item_quantity", "item_price", "item_canceled_quantity", "item_replaced_id", "item_discount"]
 
 
-def order_items_table(feed: DataFrame, known: DataFrame | None = None, truncate_money: bool = True) -> DataFrame:
+def order_items_table(
+    feed: DataFrame, known: DataFrame | None = None, truncate_money: bool = True, last_id: int | None = None
+) -> DataFrame:
     """One row per (order, item): the latest feed row gives every value.
 
     No deduplication, so quantities of repeated lines are not summed.  With
     ``truncate_money`` price and discount lose their fraction, toward zero.  Known
     lines keep their id; new keys are numbered by their first position.  A line
-    with a NULL key part never matches, as under a database unique key.
+    with a NULL key part never matches, as under a database unique key.  If ``known``
+    holds only a part of the table, ``last_id`` is the largest id of the whole.
     """
     price, discount = ("item_price", "item_discount")
     src = feed.select(
@@ -166,7 +171,7 @@ def order_items_table(feed: DataFrame, known: DataFrame | None = None, truncate_
         ["order_id", "item_id"],
         LINE_VALUES,
         "order_item_id",
-        next_id(known, "order_item_id"),
+        next_id(known, "order_item_id") if last_id is None else last_id,
         materialize=materialize,
         number=_number,
     )
@@ -196,7 +201,9 @@ def _number(df: DataFrame, id_col: str, start: int) -> DataFrame:
     return dense_ids(df, list(POS), id_col, start)
 
 
-def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_distinct: bool = True) -> DataFrame:
+def deliveries_table(
+    feed: DataFrame, known: DataFrame | None = None, nulls_distinct: bool = True, last_id: int | None = None
+) -> DataFrame:
     """One row per delivery attempt on the key (order_id, driver_id, started_at).
 
     Repeated tuples inside a file count once at their first row, and the latest
@@ -204,7 +211,8 @@ def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_dist
     ``nulls_distinct`` (a database unique key) a tuple with a NULL key part never
     matches and becomes its own row in every file holding it.  Without it, NULL key
     parts compare equal and every key gets one row.  Known rows keep their ids; new
-    rows are numbered by their first position.
+    rows are numbered by their first position, after ``last_id`` if ``known`` holds only
+    a part of the table.
     """
     attempts = delivery_tuples(feed)
     out = upsert_nullable_key(
@@ -213,7 +221,7 @@ def deliveries_table(feed: DataFrame, known: DataFrame | None = None, nulls_dist
         DELIVERY_KEY,
         ["finished_at", "cancelled_at"],
         "delivery_id",
-        next_id(known, "delivery_id"),
+        next_id(known, "delivery_id") if last_id is None else last_id,
         nulls_distinct=nulls_distinct,
         materialize=materialize,
         number=_number,

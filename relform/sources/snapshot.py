@@ -8,6 +8,10 @@ written one, and a failed run leaves the previous snapshot as it was.  A run tha
 stopped is recognised by a ``started`` entry without an ending; it is marked
 abandoned and its files are never read.
 
+A table may consist of pieces: folders that each hold the rows of one range of a key.  A
+new snapshot can then write only the pieces that change and name the others where they are.
+A long run can log its progress as steps, which only the run itself reads when it goes on.
+
 Everything goes through Spark's readers and writers, so the store works on any
 filesystem the cluster uses.
 """
@@ -19,9 +23,11 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import astuple, dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relform.sources.work import staging_under
@@ -38,6 +44,57 @@ LOG_SCHEMA = T.StructType(
 )
 
 STARTED, COMPLETE, ABANDONED, REJECTED = "started", "complete", "abandoned", "rejected"
+STEP = "step"
+"""Written whole, but only a part of a run: readers do not see it."""
+
+_RANGE = "range"
+_NO_KEY = -1 << 62
+"""The range of rows whose key is NULL."""
+
+
+@dataclass(frozen=True)
+class Piece:
+    """A folder with some rows of a table: those of one range of the key, or of any."""
+
+    path: str
+    rows: int
+    range: int | None = None
+    last_id: int | None = None
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Where a table's rows are.  A row belongs to range ``key div width``; without a width
+    the pieces hold rows of any range."""
+
+    pieces: tuple[Piece, ...]
+    width: int | None = None
+
+    @property
+    def rows(self) -> int:
+        return sum(p.rows for p in self.pieces)
+
+    @property
+    def last_id(self) -> int | None:
+        """The largest id of all pieces, or None if some piece does not know its own."""
+        known = [p.last_id for p in self.pieces]
+        return None if None in known else max(known, default=0)
+
+
+@dataclass
+class Rewrite:
+    """New contents for some pieces of a table, while the pieces ``kept`` stay where they are.
+
+    ``id_column`` is the column whose largest value is kept with each piece, ``key`` the one that
+    ranges of ``width`` are made of.  Writing fills in ``written``: the new pieces as read back.
+    """
+
+    rows: DataFrame
+    id_column: str
+    kept: Sequence[Piece] = ()
+    key: str | None = None
+    width: int | None = None
+    written: DataFrame | None = field(default=None, init=False)
 
 
 class SnapshotStore:
@@ -50,6 +107,7 @@ class SnapshotStore:
         # Entries read once from storage plus those this process appended since; a
         # store has one writing job at a time.
         self._entries: list[dict] | None = None
+        self._layouts: dict[str, dict[str, Layout]] = {}
 
     # -- log ---------------------------------------------------------------
     def _append(
@@ -58,7 +116,7 @@ class SnapshotStore:
         status: str,
         tag: str = "",
         counts: Mapping[str, int] | None = None,
-        paths: Mapping[str, str] | None = None,
+        paths: Mapping[str, str | dict] | None = None,
     ) -> None:
         at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         row = (
@@ -93,7 +151,7 @@ class SnapshotStore:
             entry = state.setdefault(r["snapshot_id"], {"started": r["at"]})
             entry["status"] = r["status"]
             entry["tag"] = r["tag"] or entry.get("tag", "")
-            if r["status"] == COMPLETE:
+            if r["status"] in (COMPLETE, STEP):
                 entry["counts"] = json.loads(r["counts"] or "{}")
                 entry["paths"] = json.loads(r.get("paths") or "{}")
                 entry["at"] = r["at"]
@@ -108,6 +166,12 @@ class SnapshotStore:
         done = self.complete()
         return done[-1] if done else None
 
+    def latest_step(self) -> dict | None:
+        """The last step of a run that has not published its result yet."""
+        done = [dict(v, snapshot_id=k) for k, v in self._status().items() if v["status"] in (COMPLETE, STEP)]
+        last = max(done, key=lambda v: v["at"], default=None)
+        return last if last and last["status"] == STEP else None
+
     def incomplete(self) -> list[str]:
         """Snapshots that started and neither completed nor were given up."""
         return [k for k, v in self._status().items() if v["status"] == STARTED]
@@ -128,8 +192,17 @@ class SnapshotStore:
         entry = self._status()[sid]
         if names is None:
             names = list(entry.get("counts", {}))
-        adopted = entry.get("paths") or {}
-        return {n: self.spark.read.parquet(adopted.get(n) or self.path(sid, n)) for n in names}
+        return {n: self.read_pieces(self.layout(dict(entry, snapshot_id=sid), n).pieces) for n in names}
+
+    def layout(self, snapshot: dict, name: str) -> Layout:
+        """The pieces of a table as a complete snapshot names them."""
+        stored = (snapshot.get("paths") or {}).get(name) or self.path(snapshot["snapshot_id"], name)
+        if isinstance(stored, str):
+            return Layout((Piece(stored, snapshot.get("counts", {}).get(name, 0)),))
+        return Layout(tuple(Piece(*p) for p in stored["pieces"]), stored["width"])
+
+    def read_pieces(self, pieces: Sequence[Piece]) -> DataFrame:
+        return self.spark.read.parquet(*(p.path for p in pieces))
 
     def adopt(self, paths: Mapping[str, str], tag: str = "") -> dict[str, int]:
         """Commit a snapshot made of existing Parquet tables, by reference.
@@ -148,18 +221,40 @@ class SnapshotStore:
         self._append(sid, STARTED, tag)
         return sid
 
-    def write(self, snapshot_id: str, name: str, df: DataFrame) -> DataFrame:
+    def write(self, snapshot_id: str, name: str, df: DataFrame | Rewrite) -> DataFrame:
         """Write one table of an open snapshot and return it as read back."""
         path = self.path(snapshot_id, name)
+        if isinstance(df, Rewrite):
+            pieces = self._write_pieces(path, df)
+            self._layouts.setdefault(snapshot_id, {})[name] = Layout((*df.kept, *pieces), df.width)
+            df.written = self.read_pieces(pieces)
+            return self.read_pieces([*df.kept, *pieces])
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, snapshot_id: str, names, tag: str = "", counts: Mapping[str, int] | None = None) -> dict[str, int]:
+    def _write_pieces(self, path: str, new: Rewrite) -> list[Piece]:
+        size = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.max(new.id_column), F.lit(0)).alias("last_id")]
+        if new.width is not None:
+            ranged = new.rows.withColumn(_RANGE, F.expr(f"coalesce({new.key} div {new.width}L, {_NO_KEY}L)"))
+            # Adaptive execution gives a large range several files and small ranges one task.
+            ranged.hint("rebalance", _RANGE).write.mode("errorifexists").partitionBy(_RANGE).parquet(path)
+            found = self.spark.read.schema(ranged.schema).parquet(path).groupBy(_RANGE).agg(*size).collect()
+            if found:
+                return [Piece(f"{path}/{_RANGE}={r[_RANGE]}", r["rows"], r[_RANGE], r["last_id"]) for r in found]
+            path = f"{path}/none"
+        new.rows.write.mode("errorifexists").parquet(path)
+        found = self.spark.read.parquet(path).agg(*size).first()
+        return [Piece(path, found["rows"], None, found["last_id"])]
+
+    def commit(
+        self, snapshot_id: str, names, tag: str = "", counts: Mapping[str, int] | None = None, status: str = COMPLETE
+    ) -> dict[str, int]:
         """Mark a snapshot complete with its row counts (counted here if not given)."""
-        if counts is None:
-            counts = {n: self.spark.read.parquet(self.path(snapshot_id, n)).count() for n in names}
-        counts = {n: int(counts[n]) for n in names}
-        self._append(snapshot_id, COMPLETE, tag, counts)
+        layouts = self._layouts.pop(snapshot_id, {})
+        counts = {**(counts or {}), **{n: layout.rows for n, layout in layouts.items()}}
+        counts = {n: int(counts[n] if n in counts else self.spark.read.parquet(self.path(snapshot_id, n)).count()) for n in names}
+        paths = {n: {"width": layout.width, "pieces": [astuple(p) for p in layout.pieces]} for n, layout in layouts.items()}
+        self._append(snapshot_id, status, tag, counts, paths)
         return counts
 
     def reject(self, snapshot_id: str, tag: str = "") -> None:
@@ -177,6 +272,7 @@ class SnapshotStore:
         tag: str = "",
         depends: Mapping[str, Sequence[str]] | None = None,
         parallel: int = 8,
+        status: str = COMPLETE,
     ) -> dict[str, int]:
         """Write ``tables`` as one new snapshot and commit it.
 
@@ -197,7 +293,7 @@ class SnapshotStore:
             self.reject(sid, tag)
             self.discard(sid)
             raise
-        return self.commit(sid, list(tables), tag, counts)
+        return self.commit(sid, list(tables), tag, counts, status)
 
     def stage(
         self,

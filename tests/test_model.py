@@ -22,8 +22,11 @@ def test_stepwise_refresh_equals_one_refresh(spark, data_root, tmp_path):
     refresh(feed, once)
     steps = SnapshotStore(spark, str(tmp_path / "steps"))
     steps.adopt(state_paths(folder))
-    refresh(feed, steps, files_per_step=4)
-    assert len(steps.complete()) > len(once.complete())
+    # Small pieces, so that every step leaves some ranges as they are.
+    refresh(feed, steps, files_per_step=4, rows_per_piece=50)
+    # Only the state after the last file is published.
+    assert len(steps.complete()) == len(once.complete()) == 2
+    assert [e["status"] for e in steps.log()].count("step") == 2
     a, b = once.read(once.latest(), TABLE_NAMES), steps.read(steps.latest(), TABLE_NAMES)
     for name in TABLE_NAMES:
         assert rows(a[name]) == rows(b[name]), name
