@@ -8,7 +8,7 @@ new folder below the session's shared working folder and return it as read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.functions.frames import normalize_missing
@@ -72,13 +72,13 @@ def distinct_user_tuples_per_file(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def feed_problems(raw: DataFrame) -> DataFrame:
-    """One row per (feed row, problem) for values the model cannot store.
+def row_problems() -> Column:
+    """The names of a raw feed row's problems: values that the model cannot store.
 
     Problems: ``null_key`` (an order, user, store or item id is NULL),
     ``fractional_replaced_id``, ``quantity_overflow`` (outside the 32-bit range) and
     ``money_overflow`` (absolute value of 10^22 or more).  NaN and NULL alone are
-    never problems.  One scan; the checks are plain column expressions.
+    never problems.
     """
 
     def outside_int(c: str):
@@ -95,8 +95,12 @@ def feed_problems(raw: DataFrame) -> DataFrame:
         ("quantity_overflow", outside_int("item_quantity") | outside_int("item_canceled_quantity")),
         ("money_overflow", too_big("item_price") | too_big("item_discount") | too_big("order_discount")),
     ]
-    found = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
-    return raw.select(SOURCE_FILE, FILE_ROW, F.explode(found).alias("problem"))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]))
+
+
+def feed_problems(raw: DataFrame) -> DataFrame:
+    """One row per (feed row, problem), found in one scan."""
+    return raw.select(SOURCE_FILE, FILE_ROW, F.explode(row_problems()).alias("problem"))
 
 
 def validate_feed(spark: SparkSession, root: str) -> DataFrame:

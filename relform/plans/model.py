@@ -146,11 +146,17 @@ def normalize(
     *,
     nulls_distinct: bool = True,
     truncate_money: bool = True,
+    extra: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, int]:
     """Build the nine tables from ``feed`` on an empty target and publish them as one
-    snapshot, or nothing if a load or any constraint fails."""
+    snapshot, or nothing if a load or any constraint fails.  ``extra`` tables are
+    published with them."""
     plan = model_plan(feed, nulls_distinct=nulls_distinct, truncate_money=truncate_money)
-    return store.publish(plan, audit=audit, depends=DEPENDS)
+
+    def check(written: Mapping[str, DataFrame]) -> dict[str, int]:
+        return audit({name: written[name] for name in plan})
+
+    return store.publish({**plan, **(extra or {})}, audit=check, depends=DEPENDS)
 
 
 def seed(store: SnapshotStore, state: Mapping[str, DataFrame], names=TABLE_NAMES) -> dict[str, int]:

@@ -87,7 +87,11 @@ def _conflicts(rows: DataFrame, entity: str, key: str, values: list[str]) -> Dat
 
 def feed_within_file_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Stores, items and orders carrying two different values inside one drop file."""
-    raw = _raw(spark, root)
+    return within_file_conflicts(_raw(spark, root))
+
+
+def within_file_conflicts(raw: DataFrame) -> DataFrame:
+    """``entity``, ``source_file``, ``entity_id`` and ``variants`` of every conflict in a raw feed."""
     stores = raw.where(F.col("store_address").isNotNull()).select(SOURCE_FILE, "store_id", "store_address")
     items = raw.where(F.col("item_category").isNotNull()).select(SOURCE_FILE, "item_id", "item_title", "item_category")
     orders = raw.where(F.col("address_text").isNotNull()).select(

@@ -84,11 +84,15 @@ def addresses_table(feed: DataFrame, known: DataFrame | None = None, only_new: b
     return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known, only_new)
 
 
+def category_entries(feed: DataFrame) -> DataFrame:
+    """First arrival of every category name, and one NULL entry per file holding a NULL."""
+    cells = feed.select(BATCH, ROW, F.col("item_category").alias("category_name"))
+    return first_arrivals(cells, "category_name", [BATCH, ROW])
+
+
 def categories_table(feed: DataFrame, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
     """The category dictionary of ``item_category``, like :func:`addresses_table`."""
-    cells = feed.select(BATCH, ROW, F.col("item_category").alias("category_name"))
-    entries = first_arrivals(cells, "category_name", [BATCH, ROW])
-    return _dictionary(entries, [BATCH, ROW], "category_id", "category_name", known, only_new)
+    return _dictionary(category_entries(feed), [BATCH, ROW], "category_id", "category_name", known, only_new)
 
 
 def store_addresses(feed: DataFrame) -> DataFrame:
@@ -142,19 +146,10 @@ def orders_table(feed: DataFrame, addresses: DataFrame, known: DataFrame | None
 LINE_VALUES = ["item_quantity", "item_price", "item_canceled_quantity", "item_replaced_id", "item_discount"]
 
 
-def order_items_table(
-    feed: DataFrame, known: DataFrame | None = None, truncate_money: bool = True, last_id: int | None = None
-) -> DataFrame:
-    """One row per (order, item): the latest feed row gives every value.
-
-    No deduplication, so quantities of repeated lines are not summed.  With
-    ``truncate_money`` price and discount lose their fraction, toward zero.  Known
-    lines keep their id; new keys are numbered by their first position.  A line
-    with a NULL key part never matches, as under a database unique key.  If ``known``
-    holds only a part of the table, ``last_id`` is the largest id of the whole.
-    """
+def line_rows(feed: DataFrame, truncate_money: bool = True) -> DataFrame:
+    """The positioned order lines of the feed, with :data:`LINE_VALUES`."""
     price, discount = ("item_price", "item_discount")
-    src = feed.select(
+    return feed.select(
         BATCH,
         ROW,
         "order_id",
@@ -165,9 +160,22 @@ def order_items_table(
         "item_replaced_id",
         F.col(UNITS[discount] if truncate_money else discount).alias(discount),
     )
+
+
+def order_items_table(
+    feed: DataFrame, known: DataFrame | None = None, truncate_money: bool = True, last_id: int | None = None
+) -> DataFrame:
+    """One row per (order, item): the latest feed row gives every value.
+
+    No deduplication, so quantities of repeated lines are not summed.  With
+    ``truncate_money`` price and discount lose their fraction, toward zero.  Known
+    lines keep their id; new keys are numbered by their first position.  A line
+    with a NULL key part never matches, as under a database unique key.  If ``known``
+    holds only a part of the table, ``last_id`` is the largest id of the whole.
+    """
     out = upsert_nullable_key(
         known,
-        src,
+        line_rows(feed, truncate_money),
         ["order_id", "item_id"],
         LINE_VALUES,
         "order_item_id",

@@ -133,7 +133,11 @@ def conform(positioned: DataFrame) -> DataFrame:
 
 def feed_from_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a combined feed table and return the typed, positioned feed."""
-    raw = read_feed_table(spark, path)
+    return typed_feed(read_feed_table(spark, path))
+
+
+def typed_feed(raw: DataFrame) -> DataFrame:
+    """The typed, positioned feed of raw rows that name their drop file and row."""
     typed = conform_columns(raw, keep=(SOURCE_FILE, FILE_ROW))
     return with_positions(typed).select(BATCH, ROW, SOURCE_FILE, *FEED_COLUMNS, *UNITS.values(), EXACT_DISCOUNT)
 

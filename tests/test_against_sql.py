@@ -5,12 +5,13 @@ import pytest
 
 import oracle
 from relform.operators.constraints import ConstraintViolation
-from relform.plans import audits, daily, feed_views, jobs, loads, reports
+from relform.plans import audits, daily, feed_views, jobs, loads, reports, spelling_merge
 
 PAIRS = [
     (daily.store_daily_sales, daily.STORE_DAILY_SALES_SQL),
     (daily.driver_daily_deliveries, daily.DRIVER_DAILY_DELIVERIES_SQL),
     (reports.order_history, reports.ORDER_HISTORY_SQL),
+    (spelling_merge.merge_spelling_variants, spelling_merge.MERGED_VARIANTS_SQL),
     (jobs.refresh_change_rows, jobs.REFRESH_CHANGE_ROWS_SQL),
     (loads.load_users, loads.USERS_LOADED_SQL),
     (loads.load_drivers, loads.DRIVERS_LOADED_SQL),
