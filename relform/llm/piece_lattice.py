@@ -1,6 +1,9 @@
 """The best ways to cut texts into the pieces of a SentencePiece model, and back to text.
 
-A text's possible cuts form a lattice; a cut's score is the sum of its pieces' scores.  A
+A text's possible cuts form a lattice; a cut's score is the sum of its pieces' scores.  The
+model merges pairs of letters and ranks its pieces, but ranks cannot be added up.  So a piece
+scores by how often the model itself uses it: a first pass over all texts counts that, and the
+logarithm of its share is its score.  A cut's score is then the log probability of its pieces.  A
 forward Viterbi pass finds the best score of every beginning of a word.  These scores are
 exact estimates for an A* search from the word's end backwards, so it visits the cuts in
 order of their score and stops after the ``n`` best.
@@ -16,34 +19,38 @@ from __future__ import annotations
 
 import heapq
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.tables import python_workers_find_package, read
-from relform.llm.words import Words, by_parts, gather, split_words
+from relform.llm.words import Words, by_parts, gather, in_parts, split_words
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 BEST = 3
 
 _REMEMBERED = 20_000
-"""Most words a Python worker keeps with their cuts (about 15 MB)."""
+"""Most words a Python worker keeps with all their cuts (about 15 MB)."""
+
+_WORDS_KNOWN = 100_000
+"""A worker keeps the best cut of up to twice as many words (about 50 MB), the latest ones."""
 
 _LONG_WORD = 64
 """Longer words are searched one by one."""
 
 _CHANGE = pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _CUTS = pa.struct([
-    ("ids", pa.binary()), ("score", pa.float64()),
+    ("ids", pa.binary()), ("score", pa.float64()), ("model_ids", pa.binary()),
     ("others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
 ])
-CUTS = "ids binary, score double, others array<struct<score:double, changes:array<struct<word:int, ids:array<int>>>>>"
+CUTS = "ids binary, score double, model_ids binary, others array<struct<score:double, changes:array<struct<word:int, ids:array<int>>>>>"
 
 Cut = tuple[float, tuple[int, ...]]
 
@@ -69,9 +76,12 @@ def with_spaces_before(words: Words) -> Words:
 class PieceLattice:
     """Pieces with their scores; characters without a piece fall back to their bytes."""
 
-    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int]):
+    def __init__(self, pieces: list[tuple[str, float]], byte_ids: list[int], model=None):
         """``pieces``: text and score by id (unused ids have an empty text); ``byte_ids``: the
-        ids of the 256 byte pieces."""
+        ids of the 256 byte pieces; ``model``: the SentencePiece model, for its own cuts."""
+        self.model = model
+        self.recent: dict[str, tuple[bytes, float, float, bytes]] = {}
+        self.older: dict[str, tuple[bytes, float, float, bytes]] = {}
         self.pieces = {p: (i, s) for i, (p, s) in enumerate(pieces) if p}
         self.longest = max(map(len, self.pieces), default=1)
         self.byte_ids = byte_ids
@@ -89,11 +99,16 @@ class PieceLattice:
         self.start = np.append(0, np.cumsum([len(p) for p in spelled]))
 
     @classmethod
-    def load(cls, path: str) -> "PieceLattice":
+    def load(cls, path: str, uses: np.ndarray | None = None) -> "PieceLattice":
+        """The pieces of a model file, scored by how often each id is used, or as in the file."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         usable = lambda i, p: not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or SPACE in p.lstrip(SPACE))
-        pieces = [(p if usable(i, p) else "", model.get_score(i)) for i in range(len(model)) for p in [model.id_to_piece(i)]]
-        return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        scores = [model.get_score(i) for i in range(len(model))]
+        if uses is not None:
+            # Half a use more for each, so that unused pieces have a score too.
+            scores = np.log((uses + 0.5) / (uses + 0.5).sum()).tolist()
+        pieces = [(p if usable(i, p) else "", scores[i]) for i in range(len(model)) for p in [model.id_to_piece(i)]]
+        return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], model)
 
     def best_cuts(self, word: str, n: int) -> list[Cut]:
         """Up to ``n`` cuts of a space followed by ``word``, best first, ties by their pieces."""
@@ -206,17 +221,56 @@ class PieceLattice:
             self.known[word, n] = self.best_cuts(word, n)
         return [(score, best), *(c for c in self.known[word, n] if c[1] != best)][:n]
 
+    def _known(self, words: list[str]) -> list[tuple[bytes, float, float, bytes]]:
+        """For each word the ids of its best cut, its score, what the second cut loses, and the
+        ids of the model's own cut.  Words met lately are not cut again."""
+        if len(self.recent) > _WORDS_KNOWN:
+            self.recent, self.older = {}, self.recent
+        found = [self.recent.get(w) or self.older.get(w) for w in words]
+        new = [w for w, f in zip(words, found) if f is None]
+        if new:
+            coded = lambda cuts: [np.array(ids, "<u4").tobytes() for ids in cuts]
+            ids, score, loss = self.best_of(new)
+            own = coded(self._own(new)) if self.model else [b""] * len(new)
+            cut = iter(zip(coded(ids), score.tolist(), loss.tolist(), own))
+            found = [f or next(cut) for f in found]
+        self.recent.update(zip(words, found))
+        return found
+
+    def _own(self, words: list[str]) -> list[list[int]]:
+        """The model's own cuts; an empty word is the single space that ends a text."""
+        return [ids or [self.model.piece_to_id(SPACE)] for ids in self.model.encode(words, num_threads=1)]
+
+    def own_uses(self, texts: pa.Array) -> np.ndarray:
+        """How often the model's own cuts of the texts use each id."""
+        texts = texts.filter(pc.not_equal(texts, ""))
+        if not len(texts):
+            return np.zeros(len(self.model))
+        words = with_spaces_before(split_words(texts))
+        own = self._own(words.distinct)
+        times = np.repeat(np.bincount(words.index, minlength=len(own)), [len(ids) for ids in own])
+        return np.bincount(np.array([i for ids in own for i in ids], np.int64), times, len(self.model))
+
     def encode_batch(self, texts: pa.Array, n: int) -> pa.Array:
         words = with_spaces_before(split_words(texts))
-        ids, score, loss = self.best_of(words.distinct)
-        table = np.array([i for own in ids for i in own], "<u4")
-        start, rows = np.append(0, np.cumsum([len(own) for own in ids])), []
-        for a, b in zip(words.start, words.start[1:]):
+        coded, scores, losses, own = zip(*self._known(words.distinct)) if words.distinct else ((), (), (), ())
+        score, loss = np.array(scores, float), np.array(losses, float)
+        ids = lambda w: tuple(np.frombuffer(coded[w], "<u4").tolist())
+        (table, start), (own_table, own_start) = (
+            (np.frombuffer(b"".join(cuts), "<u4"), np.append(0, np.cumsum([len(c) // 4 for c in cuts])).astype(np.int64)) for cuts in (coded, own)
+        )
+        rows = []
+        # An empty text has no pieces; one that holds the sign for spaces can have some across its words.
+        special = pc.or_(pc.equal(texts, ""), pc.match_substring(texts, SPACE)).to_pylist()
+        for nth, (a, b) in enumerate(zip(words.start, words.start[1:])):
             index = words.index[a:b]
+            whole = self.model and special[nth]
             total = float(score[index].sum())
-            cuts = lambda w: self._cuts(words.distinct[index[w]], ids[index[w]], float(score[index[w]]), n)
+            cuts = lambda w: self._cuts(words.distinct[index[w]], ids(index[w]), float(score[index[w]]), n)
             rows.append({
                 "ids": gather(table, start, index).tobytes(), "score": total,
+                "model_ids": np.array(self.model.encode(texts[nth].as_py()), "<u4").tobytes() if whole
+                else gather(own_table, own_start, index).tobytes(),
                 "others": [
                     {"score": total - lost, "changes": [{"word": w, "ids": own} for w, own in changes]}
                     for lost, changes in self._combine(loss[index], cuts, n)[1:]
@@ -248,23 +302,48 @@ class PieceLattice:
         return pa.array((text(c.as_buffer()) for c in coded), pa.binary())
 
 
-_models: dict[str, PieceLattice] = {}
+_models: dict[str, tuple[bytes | None, PieceLattice]] = {}
+
+
+def lattice(path: str, uses: bytes | None = None) -> PieceLattice:
+    """The model's pieces, scored by ``uses`` (a long for each id); a worker keeps one of a model."""
+    if path not in _models or _models[path][0] != uses:
+        _models[path] = (uses, PieceLattice.load(path, None if uses is None else np.frombuffer(uses, np.int64)))
+    return _models[path][1]
+
+
+def piece_uses(docs: DataFrame, text_column: str, model: str) -> bytes:
+    """How often the model's own cuts of all texts use each piece: a long for each id.
+
+    Every task adds up its texts; no more than one number for each id and task is moved.
+    """
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = lattice(model)
+        uses = np.zeros(len(pieces.model))
+        for batch in batches:
+            for part in in_parts(batch.column("text")):
+                uses += pieces.own_uses(part)
+        used = np.flatnonzero(uses)
+        yield pa.RecordBatch.from_pydict({"id": used, "n": uses[used].astype(np.int64)})
 
-def lattice(path: str) -> PieceLattice:
-    if path not in _models:
-        _models[path] = PieceLattice.load(path)
-    return _models[path]
+    texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
+    found = texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    uses = np.zeros(len(sentencepiece.SentencePieceProcessor(model_file=model)), np.int64)
+    for row in found:
+        uses[row["id"]] = row["n"]
+    return uses.tobytes()
 
 
-def encode(text: Column, n: int, model: str) -> Column:
+def encode(text: Column, n: int, model: str, uses: bytes | None = None) -> Column:
     """The ``n`` best cuts of each text: ``ids`` (four little-endian bytes each) and ``score`` of
-    the best, and for each of the ``others`` its score and the words (from 0, each with all
-    spaces before it) that it cuts otherwise.  NULL counts as empty; an empty text is the piece of one space."""
+    the best, ``model_ids`` of the model's own cut, and for each of the ``others`` its score and the
+    words (from 0, each with all spaces before it) that it cuts otherwise.  NULL counts as empty;
+    the best cut of an empty text is the piece of one space."""
 
     @F.arrow_udf(CUTS)
     def cuts(texts: pa.Array) -> pa.Array:
-        return by_parts(texts, lambda part: lattice(model).encode_batch(part, n), _CUTS)
+        return by_parts(texts, lambda part: lattice(model, uses).encode_batch(part, n), _CUTS)
 
     return cuts(F.coalesce(text, F.lit("")))
 
@@ -274,7 +353,9 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("binary")
     def text(coded: pa.Array) -> pa.Array:
-        return by_parts(coded, lattice(model).decode_batch, pa.binary())
+        # Any scores will do.
+        pieces = _models[model][1] if model in _models else lattice(model)
+        return by_parts(coded, pieces.decode_batch, pa.binary())
 
     return text(ids)
 
@@ -286,15 +367,17 @@ def cut_documents(
     the ids gives the text again."""
     python_workers_find_package(docs.sparkSession)
     path = model or default_model()
-    cut = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("source"), encode(F.col(text_column), n, path).alias("cuts"))
+    uses = piece_uses(docs, text_column, path)
+    cut = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("source"), encode(F.col(text_column), n, path, uses).alias("cuts"))
     same = decode(F.col("cuts.ids"), path) == F.col("source").cast("binary")
     return cut.select(F.col(id_column), "cuts.*", same.alias("same_text"))
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The three best cuts of every document: the best one's length and checksum, all scores,
-    and where the others differ."""
+    """The three best cuts of every document: the best one's length and checksum, all scores, where
+    the others differ, and length and checksum of the model's own cut."""
     cut = cut_documents(read(spark, folder, "documents").select("doc_id", "text"))
     return cut.select(
-        "doc_id", F.expr("length(ids) div 4").alias("pieces"), F.crc32("ids").alias("ids_crc32"), "score", "others", "same_text"
+        "doc_id", F.expr("length(ids) div 4").alias("pieces"), F.crc32("ids").alias("ids_crc32"), "score", "others", "same_text",
+        F.expr("length(model_ids) div 4").alias("model_pieces"), F.crc32("model_ids").alias("model_ids_crc32"),
     )

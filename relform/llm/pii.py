@@ -12,13 +12,19 @@ Everything is a Spark SQL expression on one row; no data moves between tasks.
 
 from __future__ import annotations
 
+import os
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.tables import read
 
+KEY_VARIABLE = "RELFORM_PSEUDONYM_KEY"
+"""Environment variable that holds the secret key of jobs that are not given one."""
+
 KEY = "change-me"
-"""Key of the registered job.  Anyone who knows the key can undo the mapping, so pass your own."""
+"""Used where no key is set, with a warning: anyone who knows the key can undo the mapping."""
 
 ROUNDS = 8
 """Feistel rounds; an even number, so that both halves end where they began."""
@@ -40,8 +46,8 @@ PATTERNS = {
     "iban": r"(?<![A-Z0-9])(?:" + "|".join(
         rf"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, countries in IBAN_COUNTRIES.items()
     ) + r")(?![A-Z0-9])",
-    "key": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
-    r"(?<=(?:token|secret|key|TOKEN|SECRET|KEY)\s{0,2}[=:]\s{0,2}[\"']?[0-9A-Fa-f]{32,64})",
+    "key": r"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{32})(?<=(?:token|secret|key|TOKEN|SECRET|KEY)\s{0,2}[=:]\s{0,2}[\"']?)"
+    r"(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}[ -][0-9]{1,7}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
@@ -107,8 +113,8 @@ def permute_number(left: Column, right: Column, side: int, kind: str, key: Colum
     return _feistel(left.cast("long"), right.cast("long"), mix)
 
 
-def permute_characters(value: Column, kind: str, key: Column, letters: int = 26) -> Column:
-    """Permute strings of a length: digits stay digits, letters stay letters of their case
+def permute_characters(value: Column, kind: str, key: Column, letters: int = 26, any_length: bool = False) -> Column:
+    """Permute strings of a length (up to 64 unless ``any_length``): digits stay digits, letters stay letters of their case
     (the first ``letters`` of the alphabet), other characters stay as they are."""
 
     def shifted(c: Column, by: Column) -> Column:
@@ -121,6 +127,10 @@ def permute_characters(value: Column, kind: str, key: Column, letters: int = 26)
     def mix(a: Column, b: Column, turn: Column) -> Column:
         # The digest is part of the folded array's elements, so it is computed once a turn.
         digest = F.array(_digest(key, kind, turn, b))
+        if any_length:
+            # A digest shifts 32 characters; longer halves take one more for each 32.
+            more = F.transform(F.sequence(F.lit(0), F.floor(F.length(a) / 32).cast("int")), lambda i: _digest(key, kind, turn, F.concat_ws("|", b, i.cast("string"))))
+            digest = F.array(F.array_join(more, ""))
         return F.array_join(F.flatten(F.transform(digest, lambda d: F.transform(
             F.split(a, ""), lambda c, i: shifted(c, _number(F.substr(d, i * 4 + 1, F.lit(4))))
         ))), "")
@@ -219,18 +229,26 @@ def pseudonym(found: Column, key: Column) -> Column:
         .when(is_a("ip"), _ip(found, key))
         .when(is_a("date"), _date(found, key))
         .when(is_a("iban"), _iban(found, key))
-        .when(found.rlike("^[0-9A-Fa-f]{32,64}$"), permute_characters(found, "key", key, letters=6))
+        .when(found.rlike("^[0-9A-Fa-f]{32,}$"), permute_characters(found, "key", key, letters=6, any_length=True))
         .when(is_a("card"), _card(found, key))
         .when(is_a("ssn"), _fill(found, permute_characters(_digits(found), "ssn", key), "[0-9]"))
         .otherwise(_phone(found, key))
     )
 
 
-def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with the values in its text column replaced, and ``values_replaced`` (long).
+def secret_key() -> str:
+    """The key from the environment, or the public one with a warning."""
+    if KEY_VARIABLE not in os.environ:
+        warnings.warn(f"{KEY_VARIABLE} is not set: pseudonyms made with the public key can be undone by anyone")
+    return os.environ.get(KEY_VARIABLE, KEY)
+
+
+def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_column: str | None = "values_replaced") -> DataFrame:
+    """``docs`` with the values in its text column replaced, and ``count_column`` (long), the number
+    of values replaced, unless it is None.
 
-    All rows and the other columns stay as they are; an input column named
-    ``values_replaced`` is replaced.  A NULL text stays NULL with 0 values replaced, and so
+    All rows and the other columns stay as they are; an input column with the name of
+    ``count_column`` is replaced.  A NULL text stays NULL with 0 values replaced, and so
     does a text without personal values.
     """
     pattern = F.lit("|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"\1", r"[./]"))
@@ -246,13 +264,14 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     changed = F.aggregate(
         F.zip_with("found", "new", lambda a, b: (a != b).cast("long")), F.lit(0).cast("long"), lambda a, b: a + b
     )
-    columns = [c for c in docs.columns if c.lower() != "values_replaced"]
+    columns = [c for c in docs.columns if count_column is None or c.lower() != count_column.lower()]
+    count = [F.coalesce(F.when(F.col("new").isNotNull(), changed), F.lit(0).cast("long")).alias(count_column)] if count_column else []
     return marked.select(*(
         F.when(F.col("new").isNotNull(), rebuilt).otherwise(text).alias(c) if c == text_column else F.col("row")[c].alias(c)
         for c in columns
-    ), F.coalesce(F.when(F.col("new").isNotNull(), changed), F.lit(0).cast("long")).alias("values_replaced"))
+    ), *count)
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal values replaced by linked pseudonyms."""
-    return pseudonymize(read(spark, folder, "documents"), KEY)
+    return pseudonymize(read(spark, folder, "documents"), secret_key())

@@ -22,7 +22,8 @@ SHARDS = 8
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """The shard (from 0) of a record; a shard gets records in proportion to its weight.
 
-    Records with a NULL key share one shard.
+    Records with a NULL key share one shard.  A number hashes by its type: cast whole numbers to
+    long, so that they keep their shard if a table stores them in fewer bytes.
     """
 
     def draw(shard: int, weight: float) -> Column:
@@ -59,7 +60,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         (F.length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        shard_of(F.col("doc_id"), [1] * SHARDS).alias("shard"),
-        shard_of(F.col("doc_id"), [1] * (SHARDS + 1)).alias("grown_shard"),
+        shard_of(F.col("doc_id").cast("long"), [1] * SHARDS).alias("shard"),
+        shard_of(F.col("doc_id").cast("long"), [1] * (SHARDS + 1)).alias("grown_shard"),
     )
     return with_slots(docs).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -27,9 +27,6 @@ from relform.sources.work import materialize
 SAMPLE_ROWS = 20_000
 """Most labelled documents a model is fitted on."""
 
-MOST_FEATURES = 20_000
-"""Most words and beginnings a model has weights for."""
-
 LEAST_DOCUMENTS = 3
 LEAST_EVIDENCE = 2.5
 """A feature must occur in so many sampled documents, and its log odds must lie so many
@@ -138,7 +135,8 @@ def fit_toxicity(
     """Learn from the texts of ``docs`` whose ids ``labels`` marks 1 or 0.
 
     At most ``sample_rows`` labelled ids are used, chosen by a hash of the id.  NULL labels
-    are skipped; an id labelled twice counts as toxic if any label says so.  Without labels
+    are skipped; an id labelled twice counts as toxic if any label says so, and of several texts
+    with one id only one is learned from.  Without labels
     every text scores 0.05.
     """
     python_workers_find_package(docs.sparkSession)
@@ -159,7 +157,9 @@ def fit_toxicity(
 
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     sample = materialize(
-        texts.join(F.broadcast(ids), "id").select("toxic", features_of("text").alias("features")), "toxicity-sample"
+        texts.join(F.broadcast(ids), "id").select("id", "toxic", F.xxhash64("text").alias("hash"), features_of("text").alias("features"))
+        .groupBy("id").agg(F.min_by(F.struct("toxic", F.array_sort("features").alias("features")), "hash").alias("row")).select("row.*"),
+        "toxicity-sample",
     )
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     terms = sorted({t for kind in identity_terms for t in kind})
@@ -170,7 +170,8 @@ def fit_toxicity(
     odds = F.log(a / (toxic + 1)) - F.log(b / (total - toxic + 1))
     evidence = (odds / F.sqrt(1 / a + 1 / b)).alias("evidence")
     chosen = counts.select("feature", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    chosen = chosen.orderBy(F.desc("evidence"), "feature").limit(MOST_FEATURES).collect()
+    # The sample bounds how many features there can be.
+    chosen = chosen.orderBy(F.desc("evidence"), "feature").collect()
     known = {r["feature"]: i for i, r in enumerate(chosen)}
 
     @F.arrow_udf("array<long>")

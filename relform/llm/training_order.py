@@ -13,7 +13,7 @@ The texts are read, encoded and moved once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from relform.llm.words import in_parts
 from relform.sources.work import new_location
 
 RECORD_TOKENS = 1024
-DOCUMENTS_PER_SHARD = 8192
+SHARD_BYTES = 32 << 20
+"""Bytes of text for a shard.  A text has no more tokens than bytes, so a shard's file stays small."""
 KEY = 20_240_229
 """Another key gives another order."""
 
@@ -37,10 +38,10 @@ TICKETS = 10**18
 _ROUNDS = 6
 
 
-def record_type(tokens: int = RECORD_TOKENS) -> np.dtype:
+def record_type(tokens: int = RECORD_TOKENS, id_bytes: int = 2) -> np.dtype:
     """One record: the document its first token is from, the tokens of that document before it,
-    the tokens, and a line end."""
-    return np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("ids", "<u2", (tokens,)), ("end", "S1")])
+    the tokens of ``id_bytes`` (2 or 4) each, and a line end."""
+    return np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("ids", f"<u{id_bytes}", (tokens,)), ("end", "S1")])
 
 
 def _mix(half: np.ndarray, salt: int, mask: np.uint64) -> np.ndarray:
@@ -71,10 +72,12 @@ def places(tickets: np.ndarray, key: int, end: int = TICKETS) -> np.ndarray:
 
 def training_records(
     docs: DataFrame, shards: int, key: int, id_column: str = "doc_id", text_column: str = "text",
-    vocabulary: str | None = None, tokens: int = RECORD_TOKENS, end_id: int = END_OF_TEXT,
+    vocabulary: str | None = None, tokens: int = RECORD_TOKENS, end_id: int = END_OF_TEXT, id_bytes: int = 2,
 ) -> DataFrame:
     """``shard``, ``place`` and ``record`` (bytes) for the token stream of ``docs``.
 
+    The job fails if an id does not fit ``id_bytes``; larger vocabularies need 4.
+
     Each text is followed by ``end_id``; records are cut from the texts a task reads, one after
     the other, and the task's last record is filled up with ``end_id``.  ``docs`` must come
     from stored files, so that a repeated task reads the same rows in the same order.  NULL
@@ -86,12 +89,12 @@ def training_records(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ticket = TaskContext.get().partitionId() << 33
-        rest = np.zeros(0, record_type(1))
+        rest = np.zeros(0, record_type(1, id_bytes))
 
         def records(stream: np.ndarray) -> pa.RecordBatch:
             nonlocal ticket
             stream = stream.reshape(-1, tokens)
-            out = np.zeros(len(stream), record_type(tokens))
+            out = np.zeros(len(stream), record_type(tokens, id_bytes))
             out["doc_id"], out["start"] = stream["doc_id"][:, 0], stream["start"][:, 0]
             out["ids"], out["end"] = stream["ids"][:, :, 0], b"\n"
             place = places(np.arange(ticket, ticket + len(out)), key)
@@ -104,10 +107,13 @@ def training_records(
             for texts in in_parts(batch.column("text")):
                 coded = [np.append(np.frombuffer(t.as_buffer(), "<u4"), end_id) for t in encoder(path).encode_batch(texts)]
                 lengths = np.array([len(c) for c in coded])
-                stream = np.zeros(lengths.sum(), record_type(1))
+                stream = np.zeros(lengths.sum(), record_type(1, id_bytes))
                 stream["doc_id"] = np.repeat(ids[at : at + len(texts)], lengths)
                 stream["start"] = np.arange(len(stream)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-                stream["ids"][:, 0] = np.concatenate(coded)
+                ids_of_part = np.concatenate(coded)
+                if ids_of_part.max() >> (8 * id_bytes):
+                    raise ValueError(f"token id {ids_of_part.max()} does not fit {id_bytes} bytes")
+                stream["ids"][:, 0] = ids_of_part
                 at += len(texts)
                 stream = np.concatenate([rest, stream])
                 whole = len(stream) // tokens * tokens
@@ -133,13 +139,18 @@ def write_shards(records: DataFrame, shards: int, folder: str) -> None:
     ordered.select(F.expr("cast(substring(record, 1, length(record) - 1) as string)").alias("value"), "shard").write.partitionBy("shard").text(folder)
 
 
-_FILE = "path string, modificationTime timestamp, length long, content binary, shard int"
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The shards' files; without any record there are none, and no folder that names a shard."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files if "shard" in files.columns else files.withColumn("shard", F.lit(None).cast("int"))
 
 
-def read_shards(spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS) -> DataFrame:
+def read_shards(
+    spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS, id_bytes: int = 2, shards: Sequence[int] | None = None
+) -> DataFrame:
     """``shard``, ``position``, ``doc_id``, ``start`` and ``ids`` (four little-endian bytes an
-    id) of every record in ``folder``."""
-    kind = record_type(tokens)
+    id) of every record in ``folder``, or in some of its ``shards`` only."""
+    kind = record_type(tokens, id_bytes)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,23 +164,43 @@ def read_shards(spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS) -
                         "ids": pa.array([r.astype("<u4").tobytes() for r in part["ids"]], pa.binary()),
                     })
 
-    files = spark.read.format("binaryFile").schema(_FILE).load(folder)
+    files = _files(spark, folder)
+    if shards is not None:
+        files = files.where(F.col("shard").isin(list(shards)))
     return files.select("shard", "content").mapInArrow(parse, "shard int, position long, doc_id long, start long, ids binary")
 
 
-def with_slots(records: DataFrame, folder: str, tokens: int = RECORD_TOKENS) -> DataFrame:
-    """Records of ``folder`` with their global ``slot``; only file sizes are read for it."""
+def first_slots(spark: SparkSession, folder: str, tokens: int = RECORD_TOKENS, id_bytes: int = 2) -> DataFrame:
+    """``shard``, its ``first`` global slot and its ``records``; only file sizes are read for it."""
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.expr(f"length div {record_type(tokens).itemsize}")
-    files = records.sparkSession.read.format("binaryFile").schema(_FILE).load(folder)
-    first = files.select("shard", F.coalesce(F.sum(size).over(before), F.lit(0)).alias("first"))
+    sizes = _files(spark, folder).select("shard", F.expr(f"length div {record_type(tokens, id_bytes).itemsize}").alias("records"))
+    return sizes.select("shard", F.coalesce(F.sum("records").over(before), F.lit(0)).alias("first"), "records")
+
+
+def with_slots(records: DataFrame, folder: str, tokens: int = RECORD_TOKENS, id_bytes: int = 2) -> DataFrame:
+    """Records of ``folder`` with their global ``slot``."""
+    first = first_slots(records.sparkSession, folder, tokens, id_bytes).drop("records")
     return records.join(first, "shard").select((F.col("first") + F.col("position")).alias("slot"), *records.columns)
 
 
+def read_from(
+    spark: SparkSession, folder: str, slot: int, count: int, tokens: int = RECORD_TOKENS, id_bytes: int = 2
+) -> DataFrame:
+    """``count`` records in training order from ``slot`` on, to go on with a training that stopped.
+
+    Only the shards that hold them are read.
+    """
+    end = slot + count
+    within = (F.col("first") < end) & (F.col("first") + F.col("records") > slot)
+    shards = [r["shard"] for r in first_slots(spark, folder, tokens, id_bytes).where(within).collect()]
+    records = with_slots(read_shards(spark, folder, tokens, id_bytes, shards), folder, tokens, id_bytes)
+    return records.where(F.col("slot").between(slot, end - 1)).orderBy("slot")
+
+
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as shards in training order and list every record as read back."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    shards = docs.count() // DOCUMENTS_PER_SHARD + 1
+    shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES + 1
     out = new_location(spark, "training-shards")
     write_shards(training_records(docs, shards, KEY), shards, out)
     written = read_shards(spark, out).select("shard", "position", "doc_id", "start", F.crc32("ids").alias("ids_crc32"))

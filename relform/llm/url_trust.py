@@ -2,8 +2,9 @@
 
 Hosts whose pages the rules allow pass on trust along their links; hosts whose pages the
 rules block pass on distrust against the links, to those that link to them.  Trust is personalised
-PageRank over the distinct links between hosts.  Distrust is not divided among those who link:
-each takes over that of the most distrusted host it links to, damped, however many others do.
+PageRank over the distinct links between hosts.  A host's distrust is the mean distrust of the
+hosts it links to, damped: one bad link among many good ones counts for little, and it does not
+matter how many others link to the same hosts.
 A host without a rule is blocked when its distrust outweighs its trust by more than a threshold.
 """
 
@@ -62,24 +63,19 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 def _spread(scores: DataFrame, edges: DataFrame) -> DataFrame:
     """One round: each host keeps its seed's part and gets its neighbours' shares.
 
-    ``edges`` says that ``source`` hands ``share`` of its trust (``trusting``) or all of its
-    distrust to ``target``.  Trust is added up, of distrust the most counts; both map-side
-    before they meet.
+    ``edges`` says that ``source`` hands ``share`` of its trust (``trusting``) or of its distrust
+    to ``target``.  Shares are added up map-side before they meet.
     """
+    part = lambda score, trusting: F.when(F.col("trusting") == trusting, F.col(score) * F.col("share") * DAMPING).otherwise(0.0).alias(score)
     given = scores.join(edges, F.col("host") == F.col("source")).select(
-        F.col("target").alias("host"),
-        F.when(F.col("trusting"), F.col("trust") * F.col("share") * DAMPING).otherwise(0.0).alias("trust"),
-        F.when(F.col("trusting"), 0.0).otherwise(F.col("distrust") * DAMPING).alias("distrust"),
+        F.col("target").alias("host"), part("trust", True), part("distrust", False),
         F.lit(0.0).alias("good"), F.lit(0.0).alias("bad"), F.lit(0.0).alias("last"),
     )
     own = scores.select(
-        "host", F.col("good").alias("trust"), F.lit(0.0).alias("distrust"), "good", "bad",
+        "host", F.col("good").alias("trust"), F.col("bad").alias("distrust"), "good", "bad",
         (F.col("trust") - F.col("distrust")).alias("last"),
     )
-    return own.unionAll(given).groupBy("host").agg(
-        F.sum("trust").alias("trust"), (F.max("distrust") + F.sum("bad")).alias("distrust"),
-        *(F.sum(c).alias(c) for c in ("good", "bad", "last")),
-    )
+    return own.unionAll(given).groupBy("host").agg(*(F.sum(c).alias(c) for c in ("trust", "distrust", "good", "bad", "last")))
 
 
 def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -90,11 +86,10 @@ def host_scores(pages: DataFrame, links: DataFrame) -> DataFrame:
     """
     links = materialize(links.where("source <> target").select("source", "target").distinct(), "host-links")
     out = links.groupBy("source").agg((1 / F.count(F.lit(1))).alias("share"))
-    edges = links.join(materialize(out, "links-out"), "source").select("source", "target", "share", F.lit(True).alias("trusting"))
-    against = links.select(
-        F.col("target").alias("source"), F.col("source").alias("target"), F.lit(1.0).alias("share"), F.lit(False).alias("trusting")
-    )
-    edges = materialize(edges.unionAll(against), "host-edges")
+    forth = links.join(materialize(out, "links-out"), "source").select("source", "target", "share", F.lit(True).alias("trusting"))
+    # Distrust flows back along each link, by its part of the links of the host that has it.
+    back = forth.select(F.col("target").alias("source"), F.col("source").alias("target"), "share", F.lit(False).alias("trusting"))
+    edges = materialize(forth.unionAll(back), "host-edges")
     share = lambda verdict: F.avg(F.when(F.col("verdict") == verdict, 1.0).otherwise(0.0)) * (1 - DAMPING)
     seeds = pages.groupBy("host").agg(share("allow").alias("good"), share("block").alias("bad"))
     linked = edges.select(F.col("target").alias("host"), F.lit(0.0).alias("good"), F.lit(0.0).alias("bad"))

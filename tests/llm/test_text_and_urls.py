@@ -134,6 +134,64 @@ def test_distrust_does_not_shrink_with_the_number_of_linking_hosts(spark):
     assert {r["verdict"] for r in found} == {"block"}
 
 
+def test_one_bad_link_among_many_is_forgiven(spark):
+    links = "".join(f'<a href="http://good{i}.org/">' for i in range(200)) + '<a href="http://x.net/fr/1">'
+    pages = [(0, "http://x.net/fr/1", ""), (1, "http://directory.org/", links), (2, "http://next.org/", '<a href="http://directory.org">')]
+    found = url_trust.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["verdict"] for r in found} == {0: "block", 1: "allow", 2: "allow"}
+
+
+def test_host_scores_equal_adding_up_by_hand(spark):
+    rng = np.random.default_rng(3)
+    hosts, n = [f"h{i}" for i in range(12)], 12
+    linked = rng.random((n, n)) < 0.25
+    np.fill_diagonal(linked, False)
+    verdicts = [["allow", "block", None][i % 3] for i in range(n)]
+    pages = spark.createDataFrame(list(zip(hosts, verdicts)), "host string, verdict string")
+    links = spark.createDataFrame([(hosts[a], hosts[b]) for a, b in np.argwhere(linked)] * 2 + [("h1", "h1")], "source string, target string")
+    share = linked / np.maximum(1, linked.sum(1, keepdims=True))
+    good, bad = (np.array([(v == kind) * (1 - url_trust.DAMPING) for v in verdicts]) for kind in ("allow", "block"))
+    trust, distrust = good, bad
+    for _ in range(200):
+        trust, distrust = good + url_trust.DAMPING * share.T @ trust, bad + url_trust.DAMPING * share @ distrust
+    found = {r["host"]: (r["trust"], r["distrust"]) for r in url_trust.host_scores(pages, links).collect()}
+    assert np.allclose([found[h] for h in hosts], np.column_stack([trust, distrust]), atol=2e-3)
+
+
+def test_secrets_of_any_length_are_replaced(spark):
+    secrets = ["0123456789abcdef" * n for n in (2, 4, 5, 40)]
+    found = _replaced(spark, [f"token={s} end" for s in secrets] + [f"hash {secrets[0]}"])
+    assert [n for _, n in found] == [1, 1, 1, 1, 0]
+    for secret, (text, _) in zip(secrets, found):
+        new = text[6:-4]
+        assert len(new) == len(secret) and new != secret and set(new) <= set("0123456789abcdef")
+        # No part is shifted like another one.
+        shifts = [(int(a, 16) - int(b, 16)) % 16 for a, b in zip(secret, new)]
+        assert len(secret) < 128 or shifts[:32] != shifts[32:64]
+
+
+def test_an_input_column_of_counts_can_stay(spark):
+    docs = spark.createDataFrame([(1, "ip 103.6.105.89", "mine")], "doc_id long, text string, values_replaced string")
+    row = pii.pseudonymize(docs, "key", count_column=None).first()
+    assert row["values_replaced"] == "mine" and row["text"] != "ip 103.6.105.89"
+
+
+def test_the_public_key_is_warned_about(monkeypatch):
+    monkeypatch.setenv(pii.KEY_VARIABLE, "own")
+    assert pii.secret_key() == "own"
+    monkeypatch.delenv(pii.KEY_VARIABLE)
+    with pytest.warns(UserWarning, match="can be undone"):
+        assert pii.secret_key() == pii.KEY
+
+
+def test_repeated_ids_are_learned_from_once(spark):
+    docs = spark.createDataFrame([(1, "awful")] * 50 + [(i, "awful thing") for i in range(2, 9)] + [(i, "nice thing") for i in range(9, 60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 9)) for i in range(1, 60)], "doc_id long, toxic int")
+    once = toxicity.fit_toxicity(docs.distinct(), labels)
+    again = toxicity.fit_toxicity(docs, labels)
+    assert once.features == again.features and np.allclose(once.weights, again.weights)
+
+
 @pytest.mark.parametrize("block", [7, 4096])
 def test_largest_products_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(top_products, "BLOCK_VECTORS", block)

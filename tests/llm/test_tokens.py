@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from tokenizers import Tokenizer
 
 from relform.llm import packing, piece_lattice, tokens, training_order
@@ -78,6 +79,30 @@ def test_shards_hold_every_token_at_a_fixed_stride(spark, tmp_path):
     assert found == want
 
 
+def test_training_can_go_on_from_any_slot(spark, tmp_path):
+    docs = [(i, f"text number {i} " * (i % 9)) for i in range(60)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    folder = str(tmp_path / "shards")
+    training_order.write_shards(training_order.training_records(spark.read.parquet(str(tmp_path / "docs")), 4, 1, tokens=16), 4, folder)
+    whole = training_order.with_slots(training_order.read_shards(spark, folder, 16), folder, 16).orderBy("slot").collect()
+    for slot, count in ((0, 3), (7, 20), (len(whole) - 2, 5), (len(whole), 5)):
+        assert training_order.read_from(spark, folder, slot, count, 16).collect() == whole[slot : slot + count]
+
+
+def test_ids_that_do_not_fit_stop_the_job(spark, tmp_path):
+    spark.createDataFrame([(1, "a")], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    with pytest.raises(Exception, match="does not fit 2 bytes"):
+        training_order.training_records(docs, 1, 1, end_id=70_000).collect()
+    record = training_order.training_records(docs, 1, 1, end_id=70_000, tokens=4, id_bytes=4).first()["record"]
+    assert np.frombuffer(bytes(record), training_order.record_type(4, 4))["ids"][0, -1] == 70_000
+
+
+def test_an_empty_table_has_an_empty_order(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    assert training_order.training_order(spark, str(tmp_path)).count() == 0
+
+
 def _lattice():
     pieces = [("", 0.0)] * 256 + [("▁", -3.0), ("a", -2.0), ("b", -2.5), ("ab", -4.4), ("▁a", -4.9), ("ba", -4.0), ("aba", -7.0)]
     return piece_lattice.PieceLattice(pieces, list(range(256)))
@@ -137,3 +162,14 @@ def test_long_runs_of_spaces_take_the_fewest_pieces():
 def test_decoding_gives_the_text_again(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*TEXTS, None])], "doc_id long, text string")
     assert all(r["same_text"] for r in piece_lattice.cut_documents(docs).collect())
+
+
+def test_the_models_own_ids_and_about_as_many_pieces(spark):
+    texts = [*TEXTS, "", "  two  spaces ", "\tx\n y", "a▁ b▁", "the cat sat on the mat and thought about the unthinkable " * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = sentencepiece.SentencePieceProcessor(model_file=piece_lattice.default_model())
+    found = {r["doc_id"]: r for r in piece_lattice.cut_documents(docs).collect()}
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i]["model_ids"], "<u4").tolist() == model.encode(text), text
+    best, own = (sum(len(r[c]) for r in found.values()) for c in ("ids", "model_ids"))
+    assert best <= 1.02 * own
