@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put linked pseudonyms in place of personal numbers, dates and addresses."""
-    return pii.pseudonymize(docs, pii.KEY).select(docs.columns)
+    return pii.pseudonymize(docs, pii.secret_key(), count_column=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
