@@ -1,10 +1,9 @@
 """The best ways to cut texts into the pieces of a SentencePiece model, and back to text.
 
 A text's possible cuts form a lattice; a cut's score is the sum of its pieces' scores.  The
-model merges pairs of letters and ranks its pieces, but ranks cannot be added up.  So a piece
-scores by how often the model itself uses it: a first pass over all texts counts that, and the
-logarithm of its share is its score.  A cut's score is then the log probability of its pieces.  A
-forward Viterbi pass finds the best score of every beginning of a word.  These scores are
+model ranks its pieces by how frequent they were when it was made, but ranks cannot be added up.
+By Zipf's law a piece's share of all pieces falls as one over its rank, so the score is minus the
+logarithm of the rank, and a cut's score is the log probability of its pieces.  A forward Viterbi pass finds the best score of every beginning of a word.  These scores are
 exact estimates for an A* search from the word's end backwards, so it visits the cuts in
 order of their score and stops after the ``n`` best.
 
@@ -18,9 +17,10 @@ cut loses.  Only the few words of a text that lose least can be cut otherwise in
 from __future__ import annotations
 
 import heapq
+import math
 import os
-from collections.abc import Callable, Iterator
-from itertools import count
+from collections.abc import Callable
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm.tables import python_workers_find_package, read
-from relform.llm.words import Words, by_parts, gather, in_parts, split_words
+from relform.llm.words import Words, by_parts, gather, split_words
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -47,10 +47,10 @@ _LONG_WORD = 64
 
 _CHANGE = pa.struct([("word", pa.int32()), ("ids", pa.list_(pa.int32()))])
 _CUTS = pa.struct([
-    ("ids", pa.binary()), ("score", pa.float64()), ("model_ids", pa.binary()),
+    ("ids", pa.binary()), ("score", pa.float64()), ("model_ids", pa.binary()), ("same_text", pa.bool_()),
     ("others", pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(_CHANGE))]))),
 ])
-CUTS = "ids binary, score double, model_ids binary, others array<struct<score:double, changes:array<struct<word:int, ids:array<int>>>>>"
+CUTS = "ids binary, score double, model_ids binary, same_text boolean, others array<struct<score:double, changes:array<struct<word:int, ids:array<int>>>>>"
 
 Cut = tuple[float, tuple[int, ...]]
 
@@ -73,6 +73,12 @@ def with_spaces_before(words: Words) -> Words:
     return Words(np.searchsorted(ends, words.start), index, distinct)
 
 
+def _sliced(ids: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """One after the other, the next ``lengths`` ids in four little-endian bytes each."""
+    whole, ends = ids.astype("<u4").tobytes(), (np.cumsum(lengths) * 4).tolist()
+    return [whole[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class PieceLattice:
     """Pieces with their scores; characters without a piece fall back to their bytes."""
 
@@ -99,14 +105,13 @@ class PieceLattice:
         self.start = np.append(0, np.cumsum([len(p) for p in spelled]))
 
     @classmethod
-    def load(cls, path: str, uses: np.ndarray | None = None) -> "PieceLattice":
-        """The pieces of a model file, scored by how often each id is used, or as in the file."""
+    def load(cls, path: str) -> "PieceLattice":
+        """The pieces of a model file whose scores are ranks, 0 being the first and -1 the next."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         usable = lambda i, p: not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or SPACE in p.lstrip(SPACE))
-        scores = [model.get_score(i) for i in range(len(model))]
-        if uses is not None:
-            # Half a use more for each, so that unused pieces have a score too.
-            scores = np.log((uses + 0.5) / (uses + 0.5).sum()).tolist()
+        # The constant makes the shares of all ranks add up to about one.
+        every = math.log(math.log(len(model)) + 0.58)
+        scores = [-math.log(1 - min(0.0, model.get_score(i))) - every for i in range(len(model))]
         pieces = [(p if usable(i, p) else "", scores[i]) for i in range(len(model)) for p in [model.id_to_piece(i)]]
         return cls(pieces, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], model)
 
@@ -157,12 +162,27 @@ class PieceLattice:
         steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if p)
         self.steps = np.array([k for k, _ in steps], np.int64)
         self.leads = np.array([n for _, n in steps], np.int64)
+        # Steps by ASCII letters, the most frequent ones, are looked up without a search.
+        self.ascii = np.full((len(nodes), 128), -1, np.int32)
+        near = (self.steps & 0x1FFFFF) < 128
+        self.ascii[self.steps[near] >> 21, self.steps[near] & 0x1FFFFF] = self.leads[near]
         self.node_id, self.node_score = np.full(len(nodes), -1), np.full(len(nodes), -np.inf)
         for piece, (i, score) in self.edges.items():
             self.node_id[nodes[piece]], self.node_score[nodes[piece]] = i, score
 
-    def _forward(self, words: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
-        """The best cut of each word (all of one length), its score and what the second loses."""
+    def _next(self, node: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """The nodes that letters lead to, or -1."""
+        to = self.ascii[node, np.minimum(letter, 127)]
+        far = np.flatnonzero(letter >= 127)
+        if len(far):
+            key = node[far].astype(np.int64) << 21 | letter[far]
+            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            to[far] = np.where(self.steps[at] == key, self.leads[at], -1)
+        return to
+
+    def _forward(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The best cut of each word (all of one length) as a row of ids, empty places being -1, its
+        score and what the second cut loses.  A word without a cut has an empty row."""
         size, n = len(words[0]) + 1, len(words)
         text = np.frombuffer("".join(SPACE + w for w in words).encode("utf-32-le"), "<u4").astype(np.int64).reshape(n, size)
         text[:, 1:][text[:, 1:] == ord(SPACE)] = 0x1FFFFF  # no space, so no piece has it
@@ -171,12 +191,11 @@ class PieceLattice:
         best[0] = 0
         piece, back = np.full((size + 1, n), -1), np.zeros((size + 1, n), np.int64)
         for i in range(size):
-            word, node = np.flatnonzero(best[i] > -np.inf), 0
+            word = np.flatnonzero(best[i] > -np.inf)
+            node = np.zeros(len(word), np.int32)
             for j in range(i, size):
-                key = node << 21 | text[word, j]
-                at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
-                hit = self.steps[at] == key
-                word, node = word[hit], self.leads[at[hit]]
+                node = self._next(node, text[word, j])
+                word, node = word[node >= 0], node[node >= 0]
                 if not len(word):
                     break
                 first, other = best[i, word] + self.node_score[node], second[i, word] + self.node_score[node]
@@ -185,33 +204,33 @@ class PieceLattice:
                 better = first > old
                 won = word[better]
                 best[j + 1, won], piece[j + 1, won], back[j + 1, won] = first[better], self.node_id[node[better]], i
-        ids: list[list[int]] = []
-        for w, (pieces, backs) in enumerate(zip(piece.T.tolist(), back.T.tolist())):
-            j, own = size, []
-            while j and pieces[j] >= 0:
-                own.append(pieces[j])
-                j = backs[j]
-            ids.append(tuple(own[::-1]) if j == 0 else ())
+        ids, at, going = np.full((n, size), -1), np.full(n, size), np.arange(n)
+        for place in range(size - 1, -1, -1):
+            going = going[(at[going] > 0) & (piece[at[going], going] >= 0)]
+            if not len(going):
+                break
+            ids[going, place], at[going] = piece[at[going], going], back[at[going], going]
+        ids[at > 0] = -1
         with np.errstate(invalid="ignore"):
             return ids, best[size], np.where(second[size] > -np.inf, best[size] - second[size], np.inf)
 
-    def best_of(self, words: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, np.ndarray]:
-        """For each word its best cut, the cut's score and what the second cut loses."""
-        ids: list[tuple[int, ...]] = [()] * len(words)
+    def best_of(self, words: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """For each word its best cut (four bytes an id), the cut's score and what the second loses."""
+        coded = [b""] * len(words)
         score, loss = np.zeros(len(words)), np.full(len(words), np.inf)
         sizes = np.array([len(w) for w in words], np.int64)
         order = np.argsort(sizes, kind="stable")
         for group in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
             if len(group) and sizes[group[0]] <= _LONG_WORD:
-                found, score[group], loss[group] = self._forward([words[i] for i in group])
-                for i, own in zip(group.tolist(), found):
-                    ids[i] = own
-        for i, own in enumerate(ids):
+                ids, score[group], loss[group] = self._forward([words[i] for i in group])
+                for i, own in zip(group.tolist(), _sliced(ids[ids >= 0], (ids >= 0).sum(1))):
+                    coded[i] = own
+        for i, own in enumerate(coded):
             if not own:  # very long, or with characters that have no piece
                 cuts = self.best_cuts(words[i], 2)
-                ids[i], score[i] = cuts[0][1], cuts[0][0]
+                coded[i], score[i] = np.array(cuts[0][1], "<u4").tobytes(), cuts[0][0]
                 loss[i] = cuts[0][0] - cuts[1][0] if len(cuts) > 1 else np.inf
-        return ids, score, loss
+        return coded, score, loss
 
     def _cuts(self, word: str, best: tuple[int, ...], score: float, n: int) -> list[Cut]:
         """``best`` and the next ``n - 1`` cuts."""
@@ -229,27 +248,18 @@ class PieceLattice:
         found = [self.recent.get(w) or self.older.get(w) for w in words]
         new = [w for w, f in zip(words, found) if f is None]
         if new:
-            coded = lambda cuts: [np.array(ids, "<u4").tobytes() for ids in cuts]
-            ids, score, loss = self.best_of(new)
-            own = coded(self._own(new)) if self.model else [b""] * len(new)
-            cut = iter(zip(coded(ids), score.tolist(), loss.tolist(), own))
+            coded, score, loss = self.best_of(new)
+            cut = iter(zip(coded, score.tolist(), loss.tolist(), self._own(new)))
             found = [f or next(cut) for f in found]
         self.recent.update(zip(words, found))
         return found
 
-    def _own(self, words: list[str]) -> list[list[int]]:
+    def _own(self, words: list[str]) -> list[bytes]:
         """The model's own cuts; an empty word is the single space that ends a text."""
-        return [ids or [self.model.piece_to_id(SPACE)] for ids in self.model.encode(words, num_threads=1)]
-
-    def own_uses(self, texts: pa.Array) -> np.ndarray:
-        """How often the model's own cuts of the texts use each id."""
-        texts = texts.filter(pc.not_equal(texts, ""))
-        if not len(texts):
-            return np.zeros(len(self.model))
-        words = with_spaces_before(split_words(texts))
-        own = self._own(words.distinct)
-        times = np.repeat(np.bincount(words.index, minlength=len(own)), [len(ids) for ids in own])
-        return np.bincount(np.array([i for ids in own for i in ids], np.int64), times, len(self.model))
+        if self.model is None:
+            return [b""] * len(words)
+        own = [ids or [self.model.piece_to_id(SPACE)] for ids in self.model.encode(words, num_threads=1)]
+        return _sliced(np.fromiter(chain.from_iterable(own), np.int64), np.fromiter(map(len, own), np.int64))
 
     def encode_batch(self, texts: pa.Array, n: int) -> pa.Array:
         words = with_spaces_before(split_words(texts))
@@ -264,7 +274,7 @@ class PieceLattice:
         special = pc.or_(pc.equal(texts, ""), pc.match_substring(texts, SPACE)).to_pylist()
         for nth, (a, b) in enumerate(zip(words.start, words.start[1:])):
             index = words.index[a:b]
-            whole = self.model and special[nth]
+            whole = self.model is not None and special[nth]
             total = float(score[index].sum())
             cuts = lambda w: self._cuts(words.distinct[index[w]], ids(index[w]), float(score[index[w]]), n)
             rows.append({
@@ -276,6 +286,10 @@ class PieceLattice:
                     for lost, changes in self._combine(loss[index], cuts, n)[1:]
                 ],
             })
+        # Decoding here saves moving the ids to another pass.
+        same = pc.equal(self.decode_batch(pa.array([r["ids"] for r in rows], pa.binary())), texts.cast(pa.binary()))
+        for row, equal in zip(rows, same.to_pylist()):
+            row["same_text"] = equal
         return pa.array(rows, _CUTS)
 
     @staticmethod
@@ -302,48 +316,24 @@ class PieceLattice:
         return pa.array((text(c.as_buffer()) for c in coded), pa.binary())
 
 
-_models: dict[str, tuple[bytes | None, PieceLattice]] = {}
-
-
-def lattice(path: str, uses: bytes | None = None) -> PieceLattice:
-    """The model's pieces, scored by ``uses`` (a long for each id); a worker keeps one of a model."""
-    if path not in _models or _models[path][0] != uses:
-        _models[path] = (uses, PieceLattice.load(path, None if uses is None else np.frombuffer(uses, np.int64)))
-    return _models[path][1]
-
-
-def piece_uses(docs: DataFrame, text_column: str, model: str) -> bytes:
-    """How often the model's own cuts of all texts use each piece: a long for each id.
-
-    Every task adds up its texts; no more than one number for each id and task is moved.
-    """
+_models: dict[str, PieceLattice] = {}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = lattice(model)
-        uses = np.zeros(len(pieces.model))
-        for batch in batches:
-            for part in in_parts(batch.column("text")):
-                uses += pieces.own_uses(part)
-        used = np.flatnonzero(uses)
-        yield pa.RecordBatch.from_pydict({"id": used, "n": uses[used].astype(np.int64)})
 
-    texts = docs.select(F.coalesce(text_column, F.lit("")).alias("text"))
-    found = texts.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect()
-    uses = np.zeros(len(sentencepiece.SentencePieceProcessor(model_file=model)), np.int64)
-    for row in found:
-        uses[row["id"]] = row["n"]
-    return uses.tobytes()
+def lattice(path: str) -> PieceLattice:
+    if path not in _models:
+        _models[path] = PieceLattice.load(path)
+    return _models[path]
 
 
-def encode(text: Column, n: int, model: str, uses: bytes | None = None) -> Column:
+def encode(text: Column, n: int, model: str) -> Column:
     """The ``n`` best cuts of each text: ``ids`` (four little-endian bytes each) and ``score`` of
-    the best, ``model_ids`` of the model's own cut, and for each of the ``others`` its score and the
-    words (from 0, each with all spaces before it) that it cuts otherwise.  NULL counts as empty;
+    the best, ``model_ids`` of the model's own cut, ``same_text`` (whether decoding the best cut
+    gives the text again), and for each of the ``others`` its score and the words (from 0, each with all spaces before it) that it cuts otherwise.  NULL counts as empty;
     the best cut of an empty text is the piece of one space."""
 
     @F.arrow_udf(CUTS)
     def cuts(texts: pa.Array) -> pa.Array:
-        return by_parts(texts, lambda part: lattice(model, uses).encode_batch(part, n), _CUTS)
+        return by_parts(texts, lambda part: lattice(model).encode_batch(part, n), _CUTS)
 
     return cuts(F.coalesce(text, F.lit("")))
 
@@ -353,9 +343,7 @@ def decode(ids: Column, model: str) -> Column:
 
     @F.arrow_udf("binary")
     def text(coded: pa.Array) -> pa.Array:
-        # Any scores will do.
-        pieces = _models[model][1] if model in _models else lattice(model)
-        return by_parts(coded, pieces.decode_batch, pa.binary())
+        return by_parts(coded, lattice(model).decode_batch, pa.binary())
 
     return text(ids)
 
@@ -363,14 +351,10 @@ def decode(ids: Column, model: str) -> Column:
 def cut_documents(
     docs: DataFrame, n: int = BEST, id_column: str = "doc_id", text_column: str = "text", model: str | None = None
 ) -> DataFrame:
-    """The id column, the fields that :func:`encode` gives, and ``same_text``: whether decoding
-    the ids gives the text again."""
+    """The id column and the fields that :func:`encode` gives for every text."""
     python_workers_find_package(docs.sparkSession)
     path = model or default_model()
-    uses = piece_uses(docs, text_column, path)
-    cut = docs.select(F.col(id_column), F.coalesce(text_column, F.lit("")).alias("source"), encode(F.col(text_column), n, path, uses).alias("cuts"))
-    same = decode(F.col("cuts.ids"), path) == F.col("source").cast("binary")
-    return cut.select(F.col(id_column), "cuts.*", same.alias("same_text"))
+    return docs.select(F.col(id_column), encode(F.col(text_column), n, path).alias("cuts")).select(F.col(id_column), "cuts.*")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
