@@ -39,8 +39,11 @@ BEST = 3
 _REMEMBERED = 20_000
 """Most words a Python worker keeps with all their cuts (about 15 MB)."""
 
-_WORDS_KNOWN = 100_000
-"""A worker keeps the best cut of up to twice as many words (about 50 MB), the latest ones."""
+_WORDS_KNOWN = 300_000
+"""A worker keeps the best cut of up to twice as many words (about 150 MB), the latest ones."""
+
+_TEXT_AT_ONCE = 4 << 20
+"""Bytes of text cut at a time: the more, the more often a word is met again."""
 
 _LONG_WORD = 64
 """Longer words are searched one by one."""
@@ -333,7 +336,7 @@ def encode(text: Column, n: int, model: str) -> Column:
 
     @F.arrow_udf(CUTS)
     def cuts(texts: pa.Array) -> pa.Array:
-        return by_parts(texts, lambda part: lattice(model).encode_batch(part, n), _CUTS)
+        return by_parts(texts, lambda part: lattice(model).encode_batch(part, n), _CUTS, _TEXT_AT_ONCE)
 
     return cuts(F.coalesce(text, F.lit("")))
 

@@ -29,9 +29,9 @@ def split_words(texts: pa.Array, separator: str = " ") -> Words:
     return Words(start - start[0], coded.indices.to_numpy(), coded.dictionary.to_pylist())
 
 
-def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in slices of about 1 MB; a longer text is a slice of its own."""
-    size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // _TEXT_AT_ONCE
+def in_parts(texts: pa.Array, size_of_part: int = _TEXT_AT_ONCE) -> Iterator[pa.Array]:
+    """The texts in slices of about 1 MB (or another size); a longer text is a slice of its own."""
+    size = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size_of_part
     cuts = [0, *(np.flatnonzero(np.diff(size)) + 1).tolist(), len(texts)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
@@ -46,8 +46,10 @@ def gather(table: np.ndarray, start: np.ndarray, index: np.ndarray) -> np.ndarra
     return table[np.arange(end[-1] if len(end) else 0) + np.repeat(start[index] - (end - length), length)]
 
 
-def by_parts(texts: pa.Array, work: Callable[[pa.Array], pa.Array], result: pa.DataType) -> pa.Array:
+def by_parts(
+    texts: pa.Array, work: Callable[[pa.Array], pa.Array], result: pa.DataType, size_of_part: int = _TEXT_AT_ONCE
+) -> pa.Array:
     """``work`` done on one slice after the other, to need memory for one at a time."""
-    done = pa.concat_arrays([pa.array([], result), *(work(part) for part in in_parts(texts))])
+    done = pa.concat_arrays([pa.array([], result), *(work(part) for part in in_parts(texts, size_of_part))])
     pa.default_memory_pool().release_unused()
     return done
