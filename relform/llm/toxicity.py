@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -71,23 +72,31 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n)] if word else []
 
 
-def feature_hits(texts: pa.Array, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def feature_hits(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Which known features each text has: text numbers and feature numbers, each pair once."""
     words = _split(texts)
-    found = [[known[f] for f in word_features(w) if f in known] for w in words.distinct]
-    lengths = np.array([len(x) for x in found], np.int64)
+    own = [word_features(w) for w in words.distinct]
+    word = np.repeat(np.arange(len(own)), [len(x) for x in own])
+    table = _numbers(pa.array(chain.from_iterable(own), pa.string()), known)
+    word, table = word[table >= 0], table[table >= 0]
+    lengths = np.bincount(word, minlength=len(own))
     text = np.repeat(np.arange(len(texts)), np.diff(words.start))
     hit = lengths[words.index] > 0
     text, index = text[hit], words.index[hit]
-    table = np.array([f for x in found for f in x], np.int64)
     features = gather(table, np.append(0, np.cumsum(lengths)), index)
     pairs = np.unique(np.repeat(text, lengths[index]) * max(1, len(known)) + features)
     return pairs // max(1, len(known)), pairs % max(1, len(known))
 
 
+def _numbers(features: pa.Array, known: pa.Array) -> np.ndarray:
+    """The place of each feature among the known ones, or -1.  Workers hold these as one array,
+    which takes a small part of the memory of a dictionary."""
+    return pc.index_in(features, value_set=known).fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 @dataclass
 class ToxicityModel:
-    features: dict[str, int]
+    features: pa.Array
     weights: np.ndarray
     intercept: float
 
@@ -120,7 +129,7 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, features: dict[str, int], sw
             np.add.at(slope, old, -moved)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w -= 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return ToxicityModel(features, w[:-1], float(w[-1]))
+    return ToxicityModel(pa.array(features, pa.string()), w[:-1], float(w[-1]))
 
 
 def fit_toxicity(
@@ -172,18 +181,20 @@ def fit_toxicity(
     chosen = counts.select("feature", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
     # The sample bounds how many features there can be.
     chosen = chosen.orderBy(F.desc("evidence"), "feature").collect()
-    known = {r["feature"]: i for i, r in enumerate(chosen)}
+    known = pa.array([r["feature"] for r in chosen], pa.string())
 
     @F.arrow_udf("array<long>")
     def numbers(lists: pa.Array) -> pa.Array:
-        return pa.array([[known[f.as_py()] for f in x.values or () if f.as_py() in known] for x in lists], pa.list_(pa.int64()))
+        found = _numbers(lists.flatten(), known)
+        start = np.append(0, np.cumsum(found >= 0))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+        return pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(found[found >= 0])).cast(pa.list_(pa.int64()))
 
     named = F.array_intersect("features", F.array(*map(F.lit, terms))) if terms else F.array().cast("array<string>")
     rows = sample.select("toxic", numbers("features").alias("features"), named.alias("named")).collect()
     swaps = Counter(
         (old, new) for r in rows for old in r["named"] for kind in identity_terms if old in kind for new in kind if new != old
     )
-    return _fit([np.array(r["features"], np.int64) for r in rows], np.array([r["toxic"] for r in rows], float), known, swaps)
+    return _fit([np.array(r["features"], np.int64) for r in rows], np.array([r["toxic"] for r in rows], float), {f: i for i, f in enumerate(known.to_pylist())}, swaps)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
