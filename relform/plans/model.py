@@ -189,6 +189,19 @@ OPEN_REFERENCES = "open_references"
 """Order lines whose replacement item no drop file has brought yet, stored with a snapshot."""
 
 
+RENAMINGS = "address_renamings"
+"""Texts replaced in all addresses, in the order they were agreed; stored with every snapshot since."""
+
+
+def with_renamed_addresses(feed: DataFrame, renamings: DataFrame) -> DataFrame:
+    """``feed`` with each ``old_text`` in its addresses replaced by the ``new_text``, by ascending
+    ``position``.  The renamings are a short list made by hand."""
+    cells = {c: F.col(c) for c in ("address_text", "store_address")}
+    for rule in renamings.orderBy("position").collect():
+        cells = {c: F.replace(text, F.lit(rule["old_text"]), F.lit(rule["new_text"])) for c, text in cells.items()}
+    return feed.withColumns(cells)
+
+
 def _split(store: SnapshotStore, layout: Layout, key: str, rows_per_piece: int) -> Layout:
     """The layout with a range width, chosen once a table outgrows a piece."""
     if layout.width is not None or layout.rows <= rows_per_piece:
@@ -252,6 +265,9 @@ def apply_feed(
     such lines are stored with the snapshot and judged again by the next one.  ``extra`` tables
     are built from the merged ones and committed with them.
     """
+    stored = base.get("counts") or {}
+    if stored.get(RENAMINGS):
+        feed = with_renamed_addresses(feed, store.read(base, [RENAMINGS])[RENAMINGS])
     layouts = {n: store.layout(base, n) for n in tables}
     layouts |= {n: _split(store, layouts[n], SPLIT_BY[n], rows_per_piece) for n in tables if n in SPLIT_BY}
     touched = touched_ranges(feed, {n: lo.width for n, lo in layouts.items() if lo.width})
@@ -279,10 +295,12 @@ def apply_feed(
         return build
 
     left_open = None
-    if (base.get("counts") or {}).get(OPEN_REFERENCES):
+    if stored.get(OPEN_REFERENCES):
         left_open = store.read(base, [OPEN_REFERENCES])[OPEN_REFERENCES]
     can_check = "items" in tables and "order_items" in tables
     merged = {n: rewrite(n) for n in tables}
+    if RENAMINGS in stored:
+        merged[RENAMINGS] = store.layout(base, RENAMINGS)
     unresolved = lambda built: open_references(made["order_items"].written, built["items"], left_open)
     if more_to_come and can_check:
         merged[OPEN_REFERENCES] = unresolved

@@ -50,7 +50,8 @@ def spelling_variants(dictionary: DataFrame, id_column: str, text_column: str) -
     return found.select("merged_id", F.col("first.merged_id").alias("kept_id"), "merged_text", F.col("first.merged_text").alias("kept_text"))
 
 
-def _pointed_at_kept(table: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+def pointed_at_kept(table: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """``table`` with each ``merged_id`` in ``column`` replaced by its ``kept_id``."""
     moves = merged.select(F.col("merged_id").alias(column), "kept_id")
     moved = table.join(moves, column, "left").withColumn(column, F.coalesce("kept_id", column))
     return moved.select(table.columns)
@@ -65,7 +66,7 @@ def merge_variants(tables: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame
         out[name] = tables[name].join(merged.select(F.col("merged_id").alias(id_column)), id_column, "left_anti").select(tables[name].columns)
         held = None
         for child, column in references.items():
-            out[child] = _pointed_at_kept(tables[child], column, merged)
+            out[child] = pointed_at_kept(tables[child], column, merged)
             ids = tables[child].select(F.col(column).alias("merged_id"))
             held = ids if held is None else held.unionAll(ids)
         counts = held.groupBy("merged_id").agg(F.count(F.lit(1)).alias("moved_rows"))

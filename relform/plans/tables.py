@@ -63,10 +63,10 @@ def drivers_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _dictionary(
-    entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None, only_new: bool
+    entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None, only_new: bool, last_id: int | None = None
 ) -> DataFrame:
     new = insert_if_absent(known, entries, [value])
-    numbered = dense_ids(new, order, id_col, next_id(known, id_col)).select(id_col, value)
+    numbered = dense_ids(new, order, id_col, next_id(known, id_col) if last_id is None else last_id).select(id_col, value)
     return numbered if known is None or only_new else known.select(id_col, value).unionByName(numbered)
 
 
@@ -77,11 +77,14 @@ def address_entries(feed: DataFrame) -> DataFrame:
     return first_arrivals(cells, "address", [BATCH, "src_col", ROW])
 
 
-def addresses_table(feed: DataFrame, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
+def addresses_table(
+    feed: DataFrame, known: DataFrame | None = None, only_new: bool = False, last_id: int | None = None
+) -> DataFrame:
     """The address dictionary: known rows unchanged, unseen texts appended with the next
-    ids in arrival order.  With ``only_new`` just the rows to append."""
+    ids in arrival order.  With ``only_new`` just the rows to append.  New ids follow ``last_id``
+    if entries with higher ids than those of ``known`` were in use before."""
     entries = address_entries(feed)
-    return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known, only_new)
+    return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known, only_new, last_id)
 
 
 def category_entries(feed: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from relform.functions.frames import conform
-from relform.schema import STATE_NAMES, TABLES
-from relform.sources.feed import feed_from_table
+from relform.schema import SOURCE_FILE, STATE_NAMES, TABLES
+from relform.sources.feed import conform_columns, feed_from_table, read_feed_table
 
 FEED_TABLE = "delivery_feed"
 
@@ -30,6 +30,11 @@ def read_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed_from_table(spark, table_path(root, FEED_TABLE))
 
 
+def read_feed_values(spark: SparkSession, root: str) -> DataFrame:
+    """The typed feed with each row's drop file, for jobs that need no order of rows."""
+    return conform_columns(read_feed_table(spark, table_path(root, FEED_TABLE)), keep=(SOURCE_FILE,))
+
+
 def as_model(df: DataFrame, table: str) -> DataFrame:
     """``df`` with exactly the model table's columns and types."""
     return conform(df, TABLES[table].schema)

@@ -221,9 +221,15 @@ class SnapshotStore:
         self._append(sid, STARTED, tag)
         return sid
 
-    def write(self, snapshot_id: str, name: str, df: DataFrame | Rewrite) -> DataFrame:
-        """Write one table of an open snapshot and return it as read back."""
+    def write(self, snapshot_id: str, name: str, df: DataFrame | Rewrite | Layout) -> DataFrame:
+        """Write one table of an open snapshot and return it as read back.
+
+        A layout of an earlier snapshot is taken over by reference.
+        """
         path = self.path(snapshot_id, name)
+        if isinstance(df, Layout):
+            self._layouts.setdefault(snapshot_id, {})[name] = df
+            return self.read_pieces(df.pieces)
         if isinstance(df, Rewrite):
             pieces = self._write_pieces(path, df)
             self._layouts.setdefault(snapshot_id, {})[name] = Layout((*df.kept, *pieces), df.width)

@@ -5,9 +5,13 @@ import pytest
 
 import oracle
 from relform.operators.constraints import ConstraintViolation
-from relform.plans import audits, daily, feed_views, jobs, loads, reports, spelling_merge
+from relform.plans import attempts, audits, customers, daily, feed_views, jobs, loads, reports, spelling_merge, street_names
 
 PAIRS = [
+    (customers.items_ordered_together, customers.ITEMS_ORDERED_TOGETHER_SQL),
+    (attempts.store_courier_load, attempts.STORE_COURIER_LOAD_SQL),
+    (attempts.purge_stale_deliveries, attempts.STALE_DELIVERIES_SQL),
+    (street_names.rename_streets, street_names.RENAMED_STREETS_SQL),
     (daily.store_daily_sales, daily.STORE_DAILY_SALES_SQL),
     (daily.driver_daily_deliveries, daily.DRIVER_DAILY_DELIVERIES_SQL),
     (reports.order_history, reports.ORDER_HISTORY_SQL),
