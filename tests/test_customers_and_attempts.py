@@ -7,11 +7,11 @@ import pytest
 
 import feedrows
 import oracle
-from relform.plans import attempts, customers, loads, street_names
+from relform.plans import attempts, customers, erasure, loads, street_names
 from relform.plans.model import normalize, refresh
 from relform.schema import TABLE_NAMES
 from relform.sources.catalog import read_feed, read_feed_values
-from relform.sources.feed import scan_feed
+from relform.sources.feed import scan_feed, typed_feed
 from relform.sources.snapshot import SnapshotStore
 
 F0, F1, F2 = (f"export_2026010{i}_0000_z00.parquet" for i in range(1, 4))
@@ -110,3 +110,19 @@ def test_a_renaming_holds_for_later_drop_files(spark, tmp_path):
     assert store.read(store.latest(), ["addresses"])["addresses"].where("address = '1 Oak Road, A'").count() == 1
     with pytest.raises(ValueError):
         street_names.rename_addresses(store, "Road", "Road East")
+
+
+def test_erased_contacts_do_not_come_back_with_the_redacted_feed(spark, data_root, tmp_path, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    store = SnapshotStore(spark, str(tmp_path / "model"))
+    monkeypatch.setattr(erasure, "model_store", lambda _: store)
+    oracle.assert_same(erasure.erase_inactive_customers(spark, folder), oracle.connect(folder), erasure.ERASED_CONTACTS_SQL)
+    clean = store.read(store.latest())
+    feed = typed_feed(clean["delivery_feed"])
+    assert clean["delivery_feed"].count() == read_feed_values(spark, folder).count()
+    users = loads.t.users_table(feed, clean["users"])
+    assert oracle.rows_of_spark(users) == oracle.rows_of_spark(clean["users"])
+    texts = lambda table: {r["address"] for r in table.collect()}
+    addresses = loads.t.addresses_table(feed, clean["addresses"])
+    assert texts(addresses) == texts(clean["addresses"])
+    assert any(text.startswith("erased ") for text in texts(addresses) if text)
