@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relform.operators.position import position, position_parts
 from relform.schema import BATCH, ROW
 
 
@@ -26,29 +27,27 @@ def distinct_per_batch(df: DataFrame, cols: Sequence[str], batch: str = BATCH, r
     return df.groupBy(batch, *cols).agg(F.min(row).alias(row))
 
 
-def union_columns(df: DataFrame, cols: Sequence[str], name: str, index: str = "src_col") -> DataFrame:
-    """Stack several columns into one column ``name`` in a single scan.
+COLUMN_BITS = 38
+"""Rows of a drop file are numbered below two to this power, so two more bits can tell columns apart."""
 
-    Each value keeps its row position and gets ``index``, the position of the column
-    it came from, so that "all values of the first column, then all of the second"
-    is the order ``(src_batch, index, src_row)``.
+
+def union_columns(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
+    """Stack up to four columns into one column ``name`` in a single scan.
+
+    In ``src_row``, the values of each column follow all those of the column before it in the
+    same drop file.
     """
-    return df.select(BATCH, ROW, F.posexplode(F.array(*[F.col(c) for c in cols])).alias(index, name))
+    cells = df.select(BATCH, ROW, F.posexplode(F.array(*[F.col(c) for c in cols])).alias("_index", name))
+    return cells.select(BATCH, (F.shiftleft(F.col("_index").cast("long"), COLUMN_BITS) + F.col(ROW)).alias(ROW), name)
 
 
-def first_arrivals(
-    df: DataFrame,
-    value: str,
-    order: Sequence[str],
-    batch: str = BATCH,
-) -> DataFrame:
+def first_arrivals(df: DataFrame, value: str) -> DataFrame:
     """One row per distinct non-NULL ``value`` at its earliest position, plus one row per
     batch holding a NULL ``value``, at that batch's first NULL.
 
-    ``order`` lists the position columns, coarsest first; ``batch`` must be the first.
     NULL is not a value to a unique key, so each batch's NULL arrives anew.  One
     aggregation with a map-side partial step computes both kinds of rows.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order])).alias("_first")
-    null_batch = F.when(F.col(value).isNull(), F.col(batch)).alias("_null_batch")
-    return df.groupBy(F.col(value), null_batch).agg(first).select(value, *[F.col("_first." + c).alias(c) for c in order])
+    null_batch = F.when(F.col(value).isNull(), F.col(BATCH)).alias("_null_batch")
+    first = df.groupBy(F.col(value), null_batch).agg(F.min(position()).alias("_first"))
+    return first.select(value, *position_parts(F.col("_first")))

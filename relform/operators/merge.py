@@ -18,39 +18,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import any_null, not_null_all
+from relform.operators.position import position, position_parts
 from relform.schema import BATCH, POS, ROW, SOURCE_FILE
 
 
-def position(order: Sequence[str] = POS) -> Column:
-    return F.struct(*[F.col(c) for c in order])
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    order: Sequence[str] = POS,
+    order: Column | None = None,
     keep_first: bool = False,
     extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One row per key with ``values`` from the row at the latest position.
 
     NULL values win like any other value.  With ``keep_first`` the key's earliest
-    position is returned in the ``order`` columns, which is what surrogate keys are
-    numbered by.  ``extra`` maps names to further aggregate expressions.
+    position is returned in the position columns, which is what surrogate keys are
+    numbered by.  ``order`` is a number that replaces the position; rows of one key must
+    differ in it.  ``extra`` maps names to further aggregate expressions.
     """
-    pos = position(order)
-    aggs = [F.max_by(F.struct(*[F.col(v) for v in values]), pos).alias("_last")]
-    if keep_first:
-        aggs.append(F.min(pos).alias("_first"))
-    extra = extra or {}
-    aggs.extend(c.alias(n) for n, c in extra.items())
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col("_last." + v).alias(v) for v in values]
+    pos = position() if order is None else order
+    # One aggregate a value: buffers of fixed width let Spark aggregate by hash.
+    aggs = {v: F.max_by(v, pos) for v in values} | (extra or {})
     if keep_first:
-        cols += [F.col("_first." + o).alias(o) for o in order]
-    cols += [F.col(n) for n in extra]
-    return out.select(*cols)
+        aggs["_first"] = F.min(pos)
+    out = df.groupBy(*keys).agg(*[c.alias(n) for n, c in aggs.items()])
+    first = position_parts(F.col("_first")) if keep_first else []
+    return out.select(*keys, *values, *first, *(extra or {}))
 
 
 def single_per_batch(df: DataFrame, keys: Sequence[str], values: Sequence[str], label: str) -> DataFrame:

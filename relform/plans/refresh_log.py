@@ -29,7 +29,7 @@ LOG = "refresh_log"
 
 def _last_in_file(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per file and key, the values of the file's last row."""
-    return latest_per_key(rows, [BATCH, *keys], values, order=[ROW])
+    return latest_per_key(rows, [BATCH, *keys], values, order=F.col(ROW))
 
 
 def changes_by_file(versions: DataFrame, known: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -63,10 +63,10 @@ def drivers_table(feed: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def _dictionary(
-    entries: DataFrame, order: list[str], id_col: str, value: str, known: DataFrame | None, only_new: bool, last_id: int | None = None
+    entries: DataFrame, id_col: str, value: str, known: DataFrame | None, only_new: bool, last_id: int | None = None
 ) -> DataFrame:
     new = insert_if_absent(known, entries, [value])
-    numbered = dense_ids(new, order, id_col, next_id(known, id_col) if last_id is None else last_id).select(id_col, value)
+    numbered = dense_ids(new, POS, id_col, next_id(known, id_col) if last_id is None else last_id).select(id_col, value)
     return numbered if known is None or only_new else known.select(id_col, value).unionByName(numbered)
 
 
@@ -74,7 +74,7 @@ def address_entries(feed: DataFrame) -> DataFrame:
     """First arrival of every address text: delivery addresses of a file come before
     its store addresses; one NULL entry per file holding a NULL in either column."""
     cells = union_columns(feed, ["address_text", "store_address"], "address")
-    return first_arrivals(cells, "address", [BATCH, "src_col", ROW])
+    return first_arrivals(cells, "address")
 
 
 def addresses_table(
@@ -84,18 +84,18 @@ def addresses_table(
     ids in arrival order.  With ``only_new`` just the rows to append.  New ids follow ``last_id``
     if entries with higher ids than those of ``known`` were in use before."""
     entries = address_entries(feed)
-    return _dictionary(entries, [BATCH, "src_col", ROW], "address_id", "address", known, only_new, last_id)
+    return _dictionary(entries, "address_id", "address", known, only_new, last_id)
 
 
 def category_entries(feed: DataFrame) -> DataFrame:
     """First arrival of every category name, and one NULL entry per file holding a NULL."""
     cells = feed.select(BATCH, ROW, F.col("item_category").alias("category_name"))
-    return first_arrivals(cells, "category_name", [BATCH, ROW])
+    return first_arrivals(cells, "category_name")
 
 
 def categories_table(feed: DataFrame, known: DataFrame | None = None, only_new: bool = False) -> DataFrame:
     """The category dictionary of ``item_category``, like :func:`addresses_table`."""
-    return _dictionary(category_entries(feed), [BATCH, ROW], "category_id", "category_name", known, only_new)
+    return _dictionary(category_entries(feed), "category_id", "category_name", known, only_new)
 
 
 def store_addresses(feed: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def test_first_arrivals_keep_one_null_per_batch(spark):
         [(0, 0, "a"), (0, 1, None), (0, 2, None), (1, 0, None), (1, 1, "a"), (1, 2, "b")],
         "src_batch int, src_row long, v string",
     )
-    got = sorted(map(tuple, first_arrivals(df, "v", ["src_batch", "src_row"]).collect()), key=str)
+    got = sorted(map(tuple, first_arrivals(df, "v").collect()), key=str)
     assert got == sorted([("a", 0, 0), (None, 0, 1), (None, 1, 0), ("b", 1, 2)], key=str)
 
 
@@ -88,6 +88,13 @@ def test_tables_use_no_python_and_prune_the_scan(spark, data_root, capsys):
         text = _explain(build(feed), capsys)
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "ReadSchema" in text and "SinglePartition" not in text
+    for build in (tables.address_entries, tables.category_entries):
+        assert "SortAggregate" not in _explain(build(feed), capsys)
+    for rows, keys, values in (
+        (tables.line_rows(feed), ["order_id", "item_id"], tables.LINE_VALUES),
+        (tables.delivery_tuples(feed), tables.DELIVERY_KEY, ["finished_at", "cancelled_at"]),
+    ):
+        assert "SortAggregate" not in _explain(latest_per_key(rows, keys, values, keep_first=True), capsys)
     users = _explain(tables.users_table(feed), capsys)
     schemas = [line for line in users.splitlines() if line.strip().startswith("ReadSchema")]
     assert schemas and not any("item_title" in line or "address_text" in line for line in schemas)
