@@ -192,6 +192,9 @@ OPEN_REFERENCES = "open_references"
 RENAMINGS = "address_renamings"
 """Texts replaced in all addresses, in the order they were agreed; stored with every snapshot since."""
 
+WITHDRAWN = "withdrawn_files"
+"""Names of drop files taken back out of the model, which no refresh applies again."""
+
 
 def with_renamed_addresses(feed: DataFrame, renamings: DataFrame) -> DataFrame:
     """``feed`` with each ``old_text`` in its addresses replaced by the ``new_text``, by ascending
@@ -266,6 +269,8 @@ def apply_feed(
     are built from the merged ones and committed with them.
     """
     stored = base.get("counts") or {}
+    if stored.get(WITHDRAWN):
+        feed = feed.join(store.read(base, [WITHDRAWN])[WITHDRAWN], SOURCE_FILE, "left_anti")
     if stored.get(RENAMINGS):
         feed = with_renamed_addresses(feed, store.read(base, [RENAMINGS])[RENAMINGS])
     layouts = {n: store.layout(base, n) for n in tables}
@@ -299,8 +304,7 @@ def apply_feed(
         left_open = store.read(base, [OPEN_REFERENCES])[OPEN_REFERENCES]
     can_check = "items" in tables and "order_items" in tables
     merged = {n: rewrite(n) for n in tables}
-    if RENAMINGS in stored:
-        merged[RENAMINGS] = store.layout(base, RENAMINGS)
+    merged |= {n: store.layout(base, n) for n in (RENAMINGS, WITHDRAWN) if n in stored}
     unresolved = lambda built: open_references(made["order_items"].written, built["items"], left_open)
     if more_to_come and can_check:
         merged[OPEN_REFERENCES] = unresolved

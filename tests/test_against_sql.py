@@ -5,9 +5,10 @@ import pytest
 
 import oracle
 from relform.operators.constraints import ConstraintViolation
-from relform.plans import attempts, audits, customers, daily, feed_views, jobs, loads, reports, spelling_merge, street_names
+from relform.plans import attempts, audits, customers, daily, feed_views, jobs, loads, reports, spelling_merge, street_names, withdrawal
 
 PAIRS = [
+    (withdrawal.withdraw_drop_file, withdrawal.WITHDRAWN_FILE_SQL),
     (customers.items_ordered_together, customers.ITEMS_ORDERED_TOGETHER_SQL),
     (attempts.store_courier_load, attempts.STORE_COURIER_LOAD_SQL),
     (attempts.purge_stale_deliveries, attempts.STALE_DELIVERIES_SQL),
