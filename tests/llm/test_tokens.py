@@ -62,29 +62,44 @@ def test_places_are_a_permutation(end):
     assert sorted(training_order.places(np.arange(end), 7, end).tolist()) == list(range(end))
 
 
-def test_shards_hold_every_token_at_a_fixed_stride(spark, tmp_path):
-    spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").repartition(2).write.parquet(str(tmp_path / "docs"))
-    docs = spark.read.parquet(str(tmp_path / "docs"))
-    folder = str(tmp_path / "shards")
-    training_order.write_shards(training_order.training_records(docs, 3, 1, tokens=16), 3, folder)
-    stride = training_order.record_type(16).itemsize
-    files = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")]
-    assert files and all(os.path.getsize(f) % stride == 0 for f in files)
-    records = training_order.with_slots(training_order.read_shards(spark, folder, 16), folder, 16).collect()
-    assert sorted(r["slot"] for r in records) == list(range(len(records)))
-    found = Counter(i for r in records for i in np.frombuffer(r["ids"], "<u4").tolist())
-    coded = tokens.encoder(tokens.default_vocabulary()).encode_batch(pa.array(TEXTS)).to_pylist()
-    want = Counter(i for ids in coded for i in np.frombuffer(ids, "<u4").tolist())
-    found[tokens.END_OF_TEXT] = want[tokens.END_OF_TEXT] = 0
-    assert found == want
+def _write_order(docs, folder, size=4):
+    stored = training_order.stored_tokens(docs)
+    count = training_order.record_count(stored, 16)
+    training_order.write_shards(training_order.training_records(stored, count, 1, 16), count, folder, size)
+    return training_order.with_slots(training_order.read_shards(docs.sparkSession, folder, 16), folder, 16).orderBy("slot").collect()
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "2k"])
+def test_training_order_equals_a_permuted_stream(spark, tmp_path, split_bytes):
+    """However the files are split, records are the corpus in order, cut and permuted."""
+    texts = [*TEXTS, *(f"text number {i} " * (i % 9 * 7) for i in range(300)), None, "long " * 5000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartitionByRange(3, "doc_id")
+    rows.write.option("parquet.block.size", 2048).parquet(str(tmp_path / "docs"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        got = _write_order(spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / "shards"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    stored = spark.read.parquet(str(tmp_path / "docs")).select("doc_id", "_metadata.file_path", "_metadata.row_index").collect()
+    order = [r["doc_id"] for r in sorted(stored, key=lambda r: (r["file_path"], r["row_index"]))]
+    coded = tokens.encoder(tokens.default_vocabulary()).encode_batch(pa.array([t or "" for t in texts])).to_pylist()
+    stream = [(d, n, i) for d in order for n, i in enumerate([*np.frombuffer(coded[d], "<u4").tolist(), tokens.END_OF_TEXT])]
+    want = {}
+    for number, slot in enumerate(training_order.places(np.arange(-(-len(stream) // 16)), 1, -(-len(stream) // 16)).tolist()):
+        part = stream[number * 16 : number * 16 + 16]
+        want[slot] = (*part[0][:2], [i for *_, i in part] + [tokens.END_OF_TEXT] * (16 - len(part)))
+    assert [r["slot"] for r in got] == list(range(len(want)))
+    assert [(r["doc_id"], r["start"], np.frombuffer(r["ids"], "<u4").tolist()) for r in got] == [want[s] for s in range(len(want))]
+    assert all(r["slot"] == r["shard"] * 4 + r["position"] for r in got)
+    files = [os.path.join(d, f) for d, _, names in os.walk(tmp_path / "shards") for f in names if f.startswith("part-")]
+    assert len(files) == -(-len(want) // 4) and all(os.path.getsize(f) % training_order.record_type(16).itemsize == 0 for f in files)
 
 
 def test_training_can_go_on_from_any_slot(spark, tmp_path):
     docs = [(i, f"text number {i} " * (i % 9)) for i in range(60)]
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
     folder = str(tmp_path / "shards")
-    training_order.write_shards(training_order.training_records(spark.read.parquet(str(tmp_path / "docs")), 4, 1, tokens=16), 4, folder)
-    whole = training_order.with_slots(training_order.read_shards(spark, folder, 16), folder, 16).orderBy("slot").collect()
+    whole = _write_order(spark.read.parquet(str(tmp_path / "docs")), folder, 20)
     for slot, count in ((0, 3), (7, 20), (len(whole) - 2, 5), (len(whole), 5)):
         assert training_order.read_from(spark, folder, slot, count, 16).collect() == whole[slot : slot + count]
 
@@ -93,9 +108,10 @@ def test_ids_that_do_not_fit_stop_the_job(spark, tmp_path):
     spark.createDataFrame([(1, "a")], "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
     docs = spark.read.parquet(str(tmp_path / "docs"))
     with pytest.raises(Exception, match="does not fit 2 bytes"):
-        training_order.training_records(docs, 1, 1, end_id=70_000).collect()
-    record = training_order.training_records(docs, 1, 1, end_id=70_000, tokens=4, id_bytes=4).first()["record"]
-    assert np.frombuffer(bytes(record), training_order.record_type(4, 4))["ids"][0, -1] == 70_000
+        training_order.stored_tokens(docs, end_id=70_000)
+    stored = training_order.stored_tokens(docs, end_id=70_000, id_bytes=4)
+    record = training_order.training_records(stored, 1, 1, 4, 70_000, 4).first()["record"]
+    assert np.frombuffer(bytes(record) + b"\n", training_order.record_type(4, 4))["ids"][0, 1:].tolist() == [70_000] * 3
 
 
 def test_an_empty_table_has_an_empty_order(spark, tmp_path):
