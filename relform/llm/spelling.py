@@ -8,6 +8,9 @@ dictionary of the frequent grams says how far each one must grow.
 One edit changes at most the grams that cover one letter.  A word is therefore listed only
 under its rarest grams, as many as are needed for one of them to survive any edit.  The lists
 of a word's grams are merged with those of the words looked for, and every pair found is verified.
+
+All joins of words shuffle both sides: stored words take little space, but many times as much in
+memory, so they are not sent to the driver and from there to every worker.
 """
 
 from __future__ import annotations
@@ -155,7 +158,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # Of two words of equal length either finds the other; one of the two is enough.
     once = (F.length("one") > F.length("other")) | (F.col("one") < F.col("other"))
     near = once & (F.levenshtein("one", "other", 1) == 1)
-    pairs = listed.join(wanted, (listed["key"] == wanted["key"]) & near)
+    # A word gives many keys, so neither side is as small as the words it comes from: both are shuffled.
+    pairs = listed.hint("merge").join(wanted, (listed["key"] == wanted["key"]) & near)
     return pairs.select("one", "one_n", "other", "other_n").distinct()
 
 
@@ -167,7 +171,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = materialize(forms.where("form is not null").select("word", F.col("form").alias("root")), "word-roots")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        seen = materialize(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        seen = materialize(links.hint("merge").join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         links = seen.select("word", "root")
         if seen.where("moved").isEmpty():
             return links
@@ -195,8 +199,8 @@ def spelling_variants(
     best = sides.groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), F.min("near").alias("near"))
     best = best.select("word", "n_near", (-F.col("near")["col1"]).alias("near_n"), F.col("near")["other"].alias("near"))
     leads = F.col("near_n") >= F.col("n") * leads_by
-    forms = materialize(words.join(best, "word", "left").select(
+    forms = materialize(words.hint("merge").join(best, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(leads, F.col("near")).alias("form"), F.when(leads, F.col("near_n")).alias("form_n"),
     ), "word-forms")
-    return forms.join(_roots(forms), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.hint("merge").join(_roots(forms), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

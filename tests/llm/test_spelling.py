@@ -56,6 +56,12 @@ def test_equals_comparing_all_pairs(spark, monkeypatch, seed, least_frequent):
     assert {r["word"]: (r["form"], r["root"], r["n"], r["n_near"], r["form_n"]) for r in found} == want
 
 
+def test_keys_of_words_are_not_sent_whole_to_every_worker(spark):
+    words = spark.createDataFrame([("there", 5), ("where", 3)], "word string, n long")
+    plan = spelling.near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_runs_of_latin_letters():
     assert [w.decode("latin-1") for w in spelling.words_of("Ab1cÉ-xÿ中d×eĀf _g")] == ["ab", "cÉ", "xÿ", "d×e", "f", "g"]
 
