@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from relform.operators.dedup import distinct_per_batch, first_arrivals
 from relform.operators.keys import dense_ids
-from relform.operators.merge import latest_per_key, single_per_batch
+from relform.operators.merge import latest_per_key, latest_strict, single_per_batch
 from relform.plans import tables
 from relform.sources.catalog import read_feed
 
@@ -71,6 +71,23 @@ def test_first_arrivals_keep_one_null_per_batch(spark):
     assert got == sorted([("a", 0, 0), (None, 0, 1), (None, 1, 0), ("b", 1, 2)], key=str)
 
 
+def test_latest_strict_takes_the_last_batch_and_stops_at_two_tuples_in_one(spark):
+    schema = "src_batch int, src_row long, source_file string, k int, a string, b string"
+    once = [(0, 0, "f0", 1, "x", None), (0, 1, "f0", 1, "x", None), (1, 0, "f1", 1, None, "x"), (1, 1, "f1", 2, "y", "z")]
+    df = spark.createDataFrame(once, schema)
+    assert sorted(map(tuple, latest_strict(df, ["k"], ["a", "b"], "thing").collect())) == [(1, None, "x"), (2, "y", "z")]
+    # The same text in another column is another tuple, also in a file that a later one replaces.
+    twice = spark.createDataFrame([*once, (0, 2, "f0", 1, None, "x")], schema)
+    with pytest.raises(Exception, match="thing 1 has two different rows in file f0"):
+        latest_strict(twice, ["k"], ["a", "b"], "thing").count()
+
+
+def test_latest_strict_moves_rows_once(spark):
+    df = spark.createDataFrame([(0, 0, 1, "x")], "src_batch int, src_row long, k int, a string")
+    plan = latest_strict(df, ["k"], ["a"], "thing")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_single_per_batch_passes_equal_tuples_with_nulls(spark):
     df = spark.createDataFrame([(0, 1, None, "x"), (0, 1, None, "x")], "src_batch int, k int, a string, b string")
     assert single_per_batch(df, ["k"], ["a", "b"], "thing").count() == 1
