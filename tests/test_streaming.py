@@ -102,3 +102,27 @@ def test_a_stream_failing_inside_a_batch_resumes_with_the_same_tables(spark, tmp
     assert rows(got["users"]) == rows(t.users_table(whole))
     assert rows(got["deliveries"]) == rows(t.deliveries_table(whole))
     assert len([s for s in store.complete()]) == 1 + 3
+
+
+def test_files_that_wait_together_share_a_batch_with_the_result_of_one_at_a_time(spark, tmp_path):
+    drops, tables = str(tmp_path / "drops"), ["users", "addresses", "orders", "deliveries"]
+    feedrows.drop_files(drops, files(5))
+    got = []
+    for at_once in (1, 3):
+        store = SnapshotStore(spark, str(tmp_path / f"model{at_once}"))
+        apply_drop_files(spark, drops, store, str(tmp_path / f"checkpoint{at_once}"), tables=tables, files_per_trigger=at_once)
+        got.append({n: rows(df) for n, df in latest_tables(store, tables).items()})
+        assert len(store.complete()) == 1 + -(-5 // at_once)
+    assert got[0] == got[1]
+
+
+def test_a_file_whose_order_only_a_later_one_brings_stops_the_stream_after_the_files_before(spark, tmp_path):
+    drops = str(tmp_path / "drops")
+    order = lambda n, address: [{"order_id": n, "address_text": address}]
+    feedrows.drop_files(drops, {NAMES[0]: order(1, "A"), NAMES[1]: order(2, None), NAMES[2]: order(2, "B")})
+    store = SnapshotStore(spark, str(tmp_path / "model"))
+    tables = ["addresses", "orders", "deliveries"]
+    with pytest.raises(Exception, match="deliveries.order_id"):
+        apply_drop_files(spark, drops, store, str(tmp_path / "checkpoint"), tables=tables, files_per_trigger=3)
+    left = SnapshotStore(spark, store.root)
+    assert [r[0] for r in rows(latest_tables(left, ["orders"])["orders"])] == [1]
