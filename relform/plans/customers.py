@@ -57,22 +57,28 @@ def customer_households(spark: SparkSession, root: str) -> DataFrame:
     return households(ids[0].unionAll(ids[1]).unionAll(ids[2]).where("user_id IS NOT NULL"), contacts)
 
 
-def pairs_in_orders(lines: DataFrame) -> DataFrame:
+PAIRS_PER_TASK = 250_000
+"""About as many pairs of items a task counts, so that its memory does not grow with the orders."""
+
+
+def pairs_in_orders(lines: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """Each pair of items that an order of ``lines`` (``order_id``, ``item_id``) holds, with the
     number of such ``orders`` and their ``lift`` over chance.  Rows without an id count nowhere."""
     known = lines.select("order_id", "item_id").where("order_id IS NOT NULL AND item_id IS NOT NULL")
     baskets = materialize(known.distinct(), "baskets")
-    total = baskets.select("order_id").distinct().count()
-    other = baskets.withColumnRenamed("item_id", "other_item_id")
-    pairs = baskets.join(other, "order_id").where("item_id < other_item_id")
-    together = pairs.groupBy("item_id", "other_item_id").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = baskets.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
+    total, expected = sizes.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0))).first()
+    tasks = expected // pairs_per_task + 1
+    # Each line carries how many orders hold its item, as there are fewer lines than pairs.
     alone = baskets.groupBy("item_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    with_both = join_dimension(
-        join_dimension(together, alone, "item_id"),
-        alone.select(F.col("item_id").alias("other_item_id"), F.col("n").alias("other_n")), "other_item_id",
+    counted = join_dimension(baskets, alone, "item_id").repartition(tasks, "order_id")
+    other = counted.select("order_id", F.col("item_id").alias("other_item_id"), F.col("n").alias("other_n"))
+    pairs = counted.join(other, "order_id").where("item_id < other_item_id").repartition(tasks, "item_id", "other_item_id")
+    together = pairs.groupBy("item_id", "other_item_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.first("n").alias("n"), F.first("other_n").alias("other_n")
     )
     lift = F.col("orders") * F.lit(float(total)) / (F.col("n") * F.col("other_n"))
-    return with_both.select("item_id", "other_item_id", "orders", lift.alias("lift"))
+    return together.select("item_id", "other_item_id", "orders", lift.alias("lift"))
 
 
 def items_ordered_together(spark: SparkSession, root: str) -> DataFrame:

@@ -126,3 +126,13 @@ def test_erased_contacts_do_not_come_back_with_the_redacted_feed(spark, data_roo
     addresses = loads.t.addresses_table(feed, clean["addresses"])
     assert texts(addresses) == texts(clean["addresses"])
     assert any(text.startswith("erased ") for text in texts(addresses) if text)
+
+
+def test_pairs_of_items_are_spread_over_more_tasks_as_they_grow(spark):
+    lines = [(order, item) for order in (1, 2, 3) for item in range(order + 2)] + [(4, 9), (4, None), (None, 1), (1, 0)]
+    rows = spark.createDataFrame(lines, "order_id long, item_id long")
+    few, many = customers.pairs_in_orders(rows), customers.pairs_in_orders(rows, pairs_per_task=2)
+    assert (few.rdd.getNumPartitions(), many.rdd.getNumPartitions()) == (1, (3 + 6 + 10) // 2 + 1)
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in many.collect()}
+    assert got == {tuple(r)[:2]: tuple(r)[2:] for r in few.collect()} and len(got) == 10
+    assert got[0, 1] == (3, 3 * 4 / (3 * 3)) and got[3, 4] == (1, 1 * 4 / (2 * 1))
