@@ -116,6 +116,18 @@ def test_files_that_wait_together_share_a_batch_with_the_result_of_one_at_a_time
     assert got[0] == got[1]
 
 
+def test_a_batch_can_be_measured_by_size_instead_of_files(spark, tmp_path):
+    drops, tables = str(tmp_path / "drops"), ["users", "addresses", "orders", "deliveries"]
+    feedrows.drop_files(drops, files(5))
+    got = []
+    for size, batches in ((1, 5), (1 << 30, 1)):
+        store = SnapshotStore(spark, str(tmp_path / f"model{size}"))
+        apply_drop_files(spark, drops, store, str(tmp_path / f"checkpoint{size}"), tables=tables, bytes_per_trigger=size)
+        got.append({n: rows(df) for n, df in latest_tables(store, tables).items()})
+        assert len(store.complete()) == 1 + batches
+    assert got[0] == got[1]
+
+
 def test_a_file_whose_order_only_a_later_one_brings_stops_the_stream_after_the_files_before(spark, tmp_path):
     drops = str(tmp_path / "drops")
     order = lambda n, address: [{"order_id": n, "address_text": address}]
