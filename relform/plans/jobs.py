@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.functions.scalars import render
+from relform.operators.keys import next_id
 from relform.plans import loads
 from relform.plans.model import counts_frame, normalize, refresh
 from relform.schema import MODEL, STATE_NAMES, TABLE_NAMES, TABLES, TS, Table
@@ -48,26 +49,34 @@ def refresh_model(spark: SparkSession, root: str) -> DataFrame:
     return counts_frame(spark, counts)
 
 
+def _apart(old: DataFrame, new: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``new`` that ``old`` may hold, and those whose key is above all of ``old``.
+
+    Generated ids of inserted rows are, so most of these rows need no join to be told apart.
+    """
+    above = F.coalesce(F.col(key) > next_id(old, key), F.lit(False))
+    return new.where(~above), new.where(above)
+
+
 def change_counts(old: DataFrame, new: DataFrame, key: str, name: str) -> DataFrame:
     """Rows of ``new`` that are inserted, updated or unchanged against ``old`` by
     primary key, and rows of ``old`` that ``new`` lacks (deleted).  One full outer
-    join on the key; values compare NULL-safely."""
+    join on the key, without the rows whose key is above all of ``old``; values compare
+    NULL-safely."""
     values = [c for c in old.columns if c != key]
     o = old.select(key, F.struct(*values).alias("_old"), F.lit(True).alias("_in_old"))
-    n = new.select(key, F.struct(*values).alias("_new"), F.lit(True).alias("_in_new"))
+    shared, added = _apart(old, new, key)
+    n = shared.select(key, F.struct(*values).alias("_new"), F.lit(True).alias("_in_new"))
     both = o.join(n, key, "full_outer")
     in_old, in_new = F.col("_in_old").isNotNull(), F.col("_in_new").isNotNull()
     same = F.col("_old").eqNullSafe(F.col("_new"))
+    kind = F.when(~in_old, "inserted").when(~in_new, "deleted").when(same, "unchanged").otherwise("updated")
+    kinds = both.select(kind.alias("kind")).unionAll(added.select(F.lit("inserted")))
 
-    def count(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+    def count(kind):
+        return F.sum(F.when(F.col("kind") == kind, 1).otherwise(0)).cast("long").alias(kind)
 
-    return both.agg(
-        count(in_new & ~in_old).alias("inserted"),
-        count(in_new & in_old & ~same).alias("updated"),
-        count(in_new & in_old & same).alias("unchanged"),
-        count(in_old & ~in_new).alias("deleted"),
-    ).select(F.lit(name).alias("table_name"), "inserted", "updated", "unchanged", "deleted")
+    return kinds.agg(*map(count, ("inserted", "updated", "unchanged", "deleted"))).select(F.lit(name).alias("table_name"), "*")
 
 
 def _refreshed(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -101,7 +110,9 @@ def changed_values(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     key, values = table.primary_key, [c for c in table.columns if c != table.primary_key]
     types = {f.name: f.dataType for f in table.schema.fields}
     before = old.select(key, F.struct(*values).alias("_old"))
-    both = new.select(key, F.struct(*values).alias("_new")).join(before, key, "left")
+    shared, added = (rows.select(key, F.struct(*values).alias("_new")) for rows in _apart(old, new, key))
+    none = F.lit(None).cast(before.schema["_old"].dataType).alias("_old")
+    both = shared.join(before, key, "left").unionByName(added.select("*", none))
     inserted = F.col("_old").isNull()
     cells = F.array(*(
         F.struct(

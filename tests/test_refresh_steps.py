@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 import feedrows
 from relform.operators.constraints import ConstraintViolation
 from relform.plans import quarantine, refresh_log, spelling_merge
-from relform.plans.jobs import change_counts
+from relform.plans.jobs import change_counts, changed_values
 from relform.plans.model import check_all, normalize, refresh
-from relform.schema import MODEL, TABLE_NAMES
+from relform.schema import MODEL, TABLE_NAMES, USERS
 from relform.sources.feed import scan_feed
 from relform.sources.snapshot import SnapshotStore
 from relform.streaming.feed_stream import apply_drop_files
@@ -131,3 +131,26 @@ def test_references_move_to_the_kept_entry(spark):
     assert read("addresses") == [(1, "A b"), (3, "c")]
     assert read("stores") == [(1, 1), (2, 3)] and read("orders") == [(1, 1), (2, 1), (3, None)] and read("items") == [(1, 1), (2, None)]
     assert sorted(map(tuple, merged.select("dictionary", "merged_id", "kept_id", "moved_rows").collect())) == [("addresses", 2, 1, 2), ("categories", 2, 1, 1)]
+
+
+def test_only_keys_that_the_stored_table_may_hold_are_joined_to_find_changes(spark):
+    table = lambda rows: spark.createDataFrame(rows, "user_id long, user_phone string")
+    old = table([(1, "A"), (3, "B"), (5, None)])
+    new = table([(1, "A"), (2, "C"), (3, "D"), (5, None), (6, "E"), (7, None)])
+    counts, values = change_counts(old, new, "user_id", "users"), changed_values(old, new, USERS)
+    assert tuple(counts.first()) == ("users", 3, 1, 2, 0)
+    assert sorted(map(tuple, values.collect())) == [
+        ("users", 2, "user_phone", "insert", None, "C"),
+        ("users", 3, "user_phone", "update", "B", "D"),
+        ("users", 6, "user_phone", "insert", None, "E"),
+        ("users", 7, "user_phone", "insert", None, None),
+    ]
+    for df in (counts, values):
+        assert "user_id#" in (plan := df._jdf.queryExecution().optimizedPlan().toString()) and "> 5)" in plan
+
+
+def test_changes_against_an_empty_table_are_all_insertions(spark):
+    table = lambda rows: spark.createDataFrame(rows, "user_id long, user_phone string")
+    old, new = table([]), table([(-1, "A"), (2, "B")])
+    assert tuple(change_counts(old, new, "user_id", "users").first()) == ("users", 2, 0, 0, 0)
+    assert {r["change"] for r in changed_values(old, new, USERS).collect()} == {"insert"}
