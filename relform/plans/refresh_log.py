@@ -16,71 +16,93 @@ from pyspark.sql import functions as F
 
 from relform.functions.scalars import not_null_all
 from relform.operators.dedup import distinct_per_batch
-from relform.operators.joins import lookup_key
-from relform.operators.merge import insert_if_absent, latest_per_key, single_per_batch
+from relform.operators.merge import insert_if_absent
 from relform.plans import tables as t
 from relform.plans.jobs import model_store
 from relform.plans.model import apply_feed
-from relform.schema import BATCH, DELIVERIES, DRIVERS, ITEMS, ORDER_ITEMS, ORDERS, ROW, SOURCE_FILE, STORES, TABLE_NAMES, USERS
+from relform.schema import BATCH, ROW, SOURCE_FILE, TABLE_NAMES
 from relform.sources.catalog import read_feed, read_state, state_paths
 
 LOG = "refresh_log"
 
 
-def _last_in_file(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per file and key, the values of the file's last row."""
-    return latest_per_key(rows, [BATCH, *keys], values, order=F.col(ROW))
-
-
-def changes_by_file(versions: DataFrame, known: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def changes_by_file(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per file (``src_batch``), how many keys it ``inserted`` and ``updated``.
 
-    ``versions`` has one row per file and key, with the values the file leaves behind.
+    ``rows`` are the positioned rows of the files, after the stored ones at position -1; the last
+    row of a file and key gives the values that the file leaves behind.  Every step takes the rows
+    of a key in order, so they are shuffled once.
     """
-    columns = [*keys, *values]
-    before = known.select(F.lit(-1).cast("int").alias(BATCH), *columns)
-    order = Window.partitionBy(*keys).orderBy(BATCH)
+    order = Window.partitionBy(*keys).orderBy(BATCH, ROW)
     value = F.struct(*values)
-    rows = versions.select(BATCH, *columns).unionByName(before).select(
-        BATCH, value.alias("now"), F.lag(value).over(order).alias("earlier"), F.row_number().over(order).alias("nth")
+    left = rows.select(*keys, BATCH, ROW, value.alias("now"), F.lead(BATCH).over(order).alias("next"))
+    versions = left.where(F.col("next").isNull() | (F.col("next") > F.col(BATCH))).select(
+        BATCH, "now", F.lag("now").over(order).alias("earlier"), F.row_number().over(order).alias("nth")
     )
-    return rows.where(F.col(BATCH) >= 0).groupBy(BATCH).agg(
+    return versions.where(F.col(BATCH) >= 0).groupBy(BATCH).agg(
         F.count_if(F.col("nth") == 1).alias("inserted"),
         F.count_if((F.col("nth") > 1) & ~F.col("now").eqNullSafe(F.col("earlier"))).alias("updated"),
     )
 
 
+def _after(known: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The positioned ``rows`` and, before them all, the stored ones."""
+    stored = known.select(F.lit(-1).cast("int").alias(BATCH), F.lit(-1).cast("long").alias(ROW), *columns)
+    return stored.unionByName(rows.select(BATCH, ROW, *columns))
+
+
+def _one_per_file(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The different ``values`` of each file and key, for tables of which a file has one tuple a key.
+
+    They are combined before the shuffle, and come out partitioned by key as the next step needs them.
+    """
+    found = rows.groupBy(*keys).agg(F.collect_set(F.struct(BATCH, *values)).alias("found"))
+    return found.select(*keys, F.inline("found")).withColumn(ROW, F.lit(0))
+
+
+def _with_text(known: DataFrame, dictionary: DataFrame, id_col: str, text: str, parent: str, value: str) -> DataFrame:
+    """Stored rows with the text that their ``id_col`` means as column ``text``."""
+    texts = dictionary.select(F.col(parent).alias(id_col), F.col(value).alias(text))
+    return known.join(texts, id_col, "left")
+
+
 def _appended(entries: DataFrame) -> DataFrame:
     return entries.groupBy(BATCH).agg(F.count(F.lit(1)).alias("inserted"), F.lit(0).cast("long").alias("updated"))
 
 
 def _log_parts(feed: DataFrame, known: Mapping[str, DataFrame], merged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """:func:`changes_by_file` for each table; ``merged`` holds the dictionaries after the refresh."""
-    def keyed(versions, table, keys):
-        values = [c for c in table.columns if c not in keys and not (table.unique and c == table.primary_key)]
-        return changes_by_file(versions, known[table.name], keys, values)
+    """:func:`changes_by_file` for each table; ``merged`` holds the dictionaries after the refresh.
+
+    The refresh has failed before if a file has two tuples for one store, item or order.
+    """
+    def last(name, rows, keys, values):
+        return changes_by_file(_after(known[name], rows, [*keys, *values]), keys, values)
+
+    def single(stored, key, needed, values):
+        rows = _after(stored, feed.where(F.col(needed).isNotNull()), [key, *values])
+        return changes_by_file(_one_per_file(rows, [key], values), [key], values)
 
     users = distinct_per_batch(feed, ["user_id", "user_phone"])
     drivers = distinct_per_batch(feed.where("driver_id is not null"), ["driver_id", "driver_phone"])
-    stores = single_per_batch(feed.where("store_address is not null"), ["store_id"], ["store_address"], "store")
-    items = single_per_batch(feed.where("item_category is not null"), ["item_id"], ["item_title", "item_category"], "item")
-    orders = single_per_batch(feed.where("address_text is not null"), ["order_id"], t.ORDER_HEADER, "order")
-    lines = t.line_rows(feed)
+    # Dictionary texts are unique, so comparing them is comparing ids.
+    addresses, categories = (merged["addresses"], "address_id", "address"), (merged["categories"], "category_id", "category_name")
+    stores = _with_text(known["stores"], addresses[0], "store_address_id", "store_address", *addresses[1:])
+    items = _with_text(known["items"], categories[0], "category_id", "item_category", *categories[1:])
+    orders = _with_text(known["orders"], addresses[0], "address_id", "address_text", *addresses[1:])
     attempts = t.delivery_tuples(feed)
     complete = not_null_all(t.DELIVERY_KEY)
-    outcome = ["finished_at", "cancelled_at"]
-    deliveries = keyed(_last_in_file(attempts.where(complete), t.DELIVERY_KEY, outcome), DELIVERIES, t.DELIVERY_KEY)
+    deliveries = last("deliveries", attempts.where(complete), t.DELIVERY_KEY, ["finished_at", "cancelled_at"])
     # An attempt with an incomplete key never matches another one.
     both = deliveries.unionByName(_appended(attempts.where(~complete)))
     return {
-        "users": keyed(_last_in_file(users, ["user_id"], ["user_phone"]), USERS, ["user_id"]),
-        "drivers": keyed(_last_in_file(drivers, ["driver_id"], ["driver_phone"]), DRIVERS, ["driver_id"]),
+        "users": last("users", users, ["user_id"], ["user_phone"]),
+        "drivers": last("drivers", drivers, ["driver_id"], ["driver_phone"]),
         "addresses": _appended(insert_if_absent(known["addresses"], t.address_entries(feed), ["address"])),
         "categories": _appended(insert_if_absent(known["categories"], t.category_entries(feed), ["category_name"])),
-        "stores": keyed(lookup_key(stores, merged["addresses"], "store_address", "address", "address_id", "store_address_id"), STORES, ["store_id"]),
-        "items": keyed(lookup_key(items, merged["categories"], "item_category", "category_name", "category_id", "category_id"), ITEMS, ["item_id"]),
-        "orders": keyed(lookup_key(orders, merged["addresses"], "address_text", "address", "address_id", "address_id"), ORDERS, ["order_id"]),
-        "order_items": keyed(_last_in_file(lines, ["order_id", "item_id"], t.LINE_VALUES), ORDER_ITEMS, ["order_id", "item_id"]),
+        "stores": single(stores, "store_id", "store_address", ["store_address"]),
+        "items": single(items, "item_id", "item_category", ["item_title", "item_category"]),
+        "orders": single(orders, "order_id", "address_text", t.ORDER_HEADER),
+        "order_items": last("order_items", t.line_rows(feed), ["order_id", "item_id"], t.LINE_VALUES),
         "deliveries": both.groupBy(BATCH).agg(F.sum("inserted").alias("inserted"), F.sum("updated").alias("updated")),
     }
 
