@@ -53,19 +53,33 @@ def _entries(table: Table, text: str, entries: Callable, feed: DataFrame, batch:
     return brought.unionByName(unnamed), brought.join(others, text, "left_semi").select(now.columns)
 
 
+def _with_keys_of(file: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Picks the rows with ``keys`` that ``file`` holds.
+
+    The keys are stored: they are few against all rows, and only their measured size lets Spark
+    send them to the rows instead of shuffling the rows.
+    """
+    held = materialize(file.select(*keys).distinct(), "keys")
+    return lambda rows: rows.join(held, list(keys), "left_semi")
+
+
 def _keyed(key: str, build: Callable, feed: DataFrame, batch: int, known: DataFrame, now: DataFrame) -> Rows:
     """Rows of the file's keys, built again by ``build(feed, known)``."""
-    keys = feed.where(F.col(BATCH) == batch).select(key).distinct()
-    of_file = lambda rows: rows.join(keys, key, "left_semi")
+    of_file = _with_keys_of(feed.where(F.col(BATCH) == batch), [key])
     return of_file(now), build(of_file(feed.where(F.col(BATCH) != batch)), of_file(known))
 
 
-def _merged(table: Table, keys: list[str], values: list[str], arrivals: DataFrame, batch: int, known: DataFrame, now: DataFrame) -> Rows:
-    """Rows of a table with generated ids and a key that may have NULL parts."""
+def _merged(
+    table: Table, keys: list[str], values: list[str], arrivals: Callable, feed: DataFrame, batch: int, known: DataFrame, now: DataFrame
+) -> Rows:
+    """Rows of a table with generated ids and a key that may have NULL parts.  ``arrivals(feed)``
+    are the positioned rows that a feed brings to it."""
     complete, incomplete = split_on_null_key(now, keys)
-    arrived, appended = split_on_null_key(arrivals, keys)
-    touched = arrived.where(F.col(BATCH) == batch).select(*keys).distinct()
-    of_file = lambda rows: rows.join(touched, keys, "left_semi")
+    appended = split_on_null_key(arrivals(feed), keys)[1]
+    # Rows of other orders cannot share a key with the file.
+    of_orders = _with_keys_of(feed.where(F.col(BATCH) == batch), ["order_id"])
+    arrived = split_on_null_key(arrivals(of_orders(feed)), keys)[0]
+    of_file = _with_keys_of(arrived.where(F.col(BATCH) == batch), keys)
     merged = upsert_last_wins(of_file(known), of_file(arrived.where(F.col(BATCH) != batch)), keys, values)
     current, key = of_file(complete).select(now.columns), table.primary_key
     new = incomplete.where(F.col(key) > next_id(known, key))
@@ -91,9 +105,9 @@ def _touched(name: str, feed: DataFrame, batch: int, known: DataFrame, now: Data
         case "orders":
             return _keyed("order_id", lambda rows, old: t.orders_table(rows, built["addresses"], old), *at)
         case "order_items":
-            return _merged(ORDER_ITEMS, ["order_id", "item_id"], t.LINE_VALUES, t.line_rows(feed), *at[1:])
+            return _merged(ORDER_ITEMS, ["order_id", "item_id"], t.LINE_VALUES, t.line_rows, *at)
         case _:
-            return _merged(DELIVERIES, t.DELIVERY_KEY, ["finished_at", "cancelled_at"], t.delivery_tuples(feed), *at[1:])
+            return _merged(DELIVERIES, t.DELIVERY_KEY, ["finished_at", "cancelled_at"], t.delivery_tuples, *at)
 
 
 def _changes(table: Table, now: DataFrame, without: DataFrame) -> DataFrame:
