@@ -9,8 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from relform.operators.dedup import distinct_per_batch, first_arrivals
-from relform.operators.keys import dense_ids
-from relform.operators.merge import latest_per_key, latest_strict, single_per_batch
+from relform.operators.keys import arrival_ids, dense_ids
+from relform.operators.merge import latest_per_key, latest_strict, single_per_batch, upsert_rows
 from relform.plans import tables
 from relform.sources.catalog import read_feed
 
@@ -44,6 +44,31 @@ def test_dense_ids_do_not_depend_on_partitioning(spark, many_ranges):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())) == want
 
 
+def test_arrival_ids_count_the_positions_before_without_moving_rows(spark):
+    # File 1 has no new rows, and the rows of file 2 need several bitmaps.
+    positions = [(0, r) for r in (0, 3, 7, 8, 9, 32767, 32768)] + [(2, r) for r in range(5, 100_000, 37)]
+    random.Random(3).shuffle(positions)
+    df = spark.createDataFrame(positions, "src_batch int, src_row long")
+    numbered = arrival_ids(df, "id", start=100)
+    assert sorted(map(tuple, numbered.collect())) == [(b, r, 101 + i) for i, (b, r) in enumerate(sorted(positions))]
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_rows_that_share_a_position_get_ids_of_their_own(spark):
+    df = spark.createDataFrame([(0, 1), (0, 1), (0, 0), (1, 0)], "src_batch int, src_row long")
+    assert sorted(r["id"] for r in arrival_ids(df, "id").collect()) == [1, 2, 3, 4]
+
+
+def test_clustered_updates_replace_the_same_rows_in_one_shuffle(spark):
+    known = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (3, "e"), (3, "f")], "k int, v string")
+    updates = spark.createDataFrame([(2, "new"), (4, "new"), (None, "new")], "k int, v string")
+    clustered = upsert_rows(known, updates, ["k"], cluster="k")
+    plan = clustered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+    assert sorted(map(str, clustered.collect())) == sorted(map(str, upsert_rows(known, updates, ["k"]).collect()))
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.sampled_from(["A", "B", None])), min_size=1, max_size=40))
 def test_last_remaining_pair_wins(spark, cells):
